@@ -10,12 +10,13 @@ import time
 
 import pytest
 
+from gamelens.session import build_session
+from gamelens.sources import ALL_TABLES
+
+# Python renders collected timestamps in the process time zone; compare in UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from gamelens.session import build_session  # noqa: E402
-from gamelens.sources import ALL_TABLES  # noqa: E402
-
 
 def data_root() -> str | None:
     return os.environ.get("TEST_DATA_DIR") or None
