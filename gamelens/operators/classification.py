@@ -8,6 +8,7 @@ them), and neither is the player id.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -57,13 +58,25 @@ def split_train_test(df: DataFrame, key: str = "user_id", seed: int = 1, cut: st
     return df.withColumn("split", F.when(hash_split_flag(key, seed, cut), "train").otherwise("test"))
 
 
-def tree_pipeline(max_depth: int = 5, min_instances: int = 1, seed: int = 1) -> Pipeline:
+# Concurrent model fits; each is a distributed Spark job of its own.
+FIT_THREADS = 4
+
+
+def _prep_stages() -> list:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features")
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", predictionCol="_prediction",
+    return indexers + [assembler]
+
+
+def _tree(max_depth: int, min_instances: int, seed: int = 1) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(labelCol="label", featuresCol="features", predictionCol="_prediction",
                                   maxDepth=max_depth, minInstancesPerNode=min_instances, seed=seed)
-    return Pipeline(stages=indexers + [assembler, tree])
+
+
+def tree_pipeline(max_depth: int = 5, min_instances: int = 1, seed: int = 1) -> Pipeline:
+    """Platform indexed as a category, assembled with the counts, then a decision tree."""
+    return Pipeline(stages=_prep_stages() + [_tree(max_depth, min_instances, seed)])
 
 
 def fit_tree(train: DataFrame, max_depth: int = 5, min_instances: int = 1) -> PipelineModel:
@@ -99,21 +112,29 @@ def tune_tree(train: DataFrame, depths=GRID_DEPTHS, min_instances=GRID_MIN_INSTA
     best accuracy, then fewest nodes, then smaller depth, then larger leaf size.
 
     Validation rows are a seeded hash split of the train rows (seed 2), so the
-    test rows are never seen.
+    test rows are never seen. The feature preparation is fitted once on the fitting rows; the prepared
+    rows are cached and the grid's trees are fitted concurrently.
     """
     parts = train.withColumn("_validate", hash_split_flag("user_id", 2, VALIDATION_CUT))
-    fit_rows = parts.where(~F.col("_validate")).drop("_validate").persist()
-    val_rows = parts.where(F.col("_validate")).drop("_validate").persist()
-    rows = []
+    fit_rows = parts.where(~F.col("_validate")).drop("_validate")
+    if fit_rows.isEmpty():
+        raise ValueError("no rows to fit the tree on")
+    prep = Pipeline(stages=_prep_stages()).fit(fit_rows)
+    fit_vec = prep.transform(fit_rows).select("label", "features").persist()
+    val_vec = prep.transform(parts.where(F.col("_validate"))).select("label", "features").persist()
+
+    def one(point):
+        depth, leaf = point
+        tree = _tree(depth, leaf).fit(fit_vec)
+        scored = tree.transform(val_vec).select("label", F.col("_prediction").cast("int").alias("prediction"))
+        return (int(depth), int(leaf), int(tree.numNodes), accuracy(scored))
+
     try:
-        for depth in depths:
-            for leaf in min_instances:
-                model = fit_tree(fit_rows, depth, leaf)
-                acc = accuracy(score(model, val_rows))
-                rows.append((int(depth), int(leaf), int(model.stages[-1].numNodes), acc))
+        with ThreadPoolExecutor(FIT_THREADS) as pool:
+            rows = list(pool.map(one, [(d, m) for d in depths for m in min_instances]))
     finally:
-        fit_rows.unpersist()
-        val_rows.unpersist()
+        fit_vec.unpersist()
+        val_vec.unpersist()
     best = min(rows, key=lambda r: (-(r[3] if r[3] is not None else -1.0), r[2], r[0], -r[1]))
     out = [r + (r == best,) for r in rows]
     return train.sparkSession.createDataFrame(

@@ -26,7 +26,7 @@ def with_continent(users: DataFrame, lookup: DataFrame | None = None, keep_unmap
     the number of country codes. Unmapped users are dropped unless
     ``keep_unmapped``.
     """
-    base = dedup.users(users).select("user_id", normalise_country("country").alias("country"))
+    base = dedup.users(users, ["country"]).select("user_id", normalise_country("country").alias("country"))
     if lookup is None:
         code = continent_code(F.col("country"))
         out = base.select("user_id", "country", code.alias("continent_code"),

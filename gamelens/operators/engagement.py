@@ -51,7 +51,7 @@ def hit_ratio_by_level(clicks: DataFrame) -> DataFrame:
 
 def ad_category_by_platform(ads: DataFrame, sessions: DataFrame) -> DataFrame:
     """Ad clicks and distinct clickers per session platform and normalised ad category."""
-    clicks = (dedup.ad_clicks(ads)
+    clicks = (dedup.ad_clicks(ads, ["user_session_id", "user_id", "ad_category"])
               .select("user_session_id", "user_id", normalise_category("ad_category").alias("category"))
               .where(F.col("category").isNotNull()))
     joined = clicks.join(session_platforms(sessions), "user_session_id")

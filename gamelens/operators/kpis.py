@@ -56,16 +56,18 @@ def daily_kpis(clicks: DataFrame, sessions: DataFrame, buys: DataFrame, ads: Dat
 def main_platform(sessions: DataFrame) -> DataFrame:
     """Per player, the platform of most of their distinct sessions (ties to the smallest).
 
-    Chosen with an aggregate (the minimum of (-sessions, platform)) rather than
-    a ranking window, so a player with very many sessions is still reduced
-    map-side.
+    Sessions are first counted per player and platform (a hash aggregation
+    that reduces a player with very many sessions map-side); the best of a
+    player's few platform counts is then the minimum of (-sessions, platform).
+    The list collected per player holds one entry per platform value, so its
+    size is bounded by the number of platforms, whatever the player's activity.
     """
     per_platform = (sessions.where(F.col("platform").isNotNull())
                     .groupBy("user_id", "platform")
                     .agg(F.count_distinct("user_session_id").alias("n")))
     return (per_platform.groupBy("user_id")
-            .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("platform").alias("platform")))
-                 .alias("best"))
+            .agg(F.array_min(F.collect_list(
+                F.struct((-F.col("n")).alias("neg_n"), F.col("platform").alias("platform")))).alias("best"))
             .select("user_id", F.col("best.platform").alias("platform")))
 
 
@@ -98,7 +100,7 @@ def player_activity(clicks: DataFrame, buys: DataFrame, ads: DataFrame, items: D
 def user_activity_profile(users: DataFrame, sessions: DataFrame, clicks: DataFrame, buys: DataFrame,
                           ads: DataFrame, items: DataFrame) -> DataFrame:
     """One wide row per player in ``users``; activity counts and spend are 0 when none."""
-    base = dedup.users(users).select(
+    base = dedup.users(users, ["ts", "dob", "country"]).select(
         "user_id",
         F.when(F.col("dob").isNotNull(), age_years("ts", "dob")).alias("age"),
         normalise_country("country").alias("country"))

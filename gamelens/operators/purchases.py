@@ -133,10 +133,20 @@ def revenue_by_item(buys: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(usable_price("price")), F.lit(0.0)).alias("revenue")))
 
 
+def smallest_platform(platform="platform"):
+    """Aggregate: the smallest non-null platform of a group.
+
+    Taken as the minimum of the group's set of platforms, which Spark
+    aggregates with hashing (a plain minimum of strings needs a sort); the set
+    is bounded by the handful of platform values.
+    """
+    return F.array_min(F.collect_set(platform))
+
+
 def session_platforms(sessions: DataFrame) -> DataFrame:
     """One row per game session with a platform: the smallest non-null one of its rows."""
     return (sessions.where(F.col("platform").isNotNull())
-            .groupBy("user_session_id").agg(F.min("platform").alias("platform")))
+            .groupBy("user_session_id").agg(smallest_platform().alias("platform")))
 
 
 def avg_price_by_platform(buys: DataFrame, sessions: DataFrame) -> DataFrame:

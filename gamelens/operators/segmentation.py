@@ -11,6 +11,7 @@ numbering independent of the initialisation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,8 @@ from gamelens.operators.engagement import ad_clicks_per_user
 from gamelens.operators.purchases import total_spent
 
 FEATURES = ("age", "total_spent", "ad_clicks")
+# Concurrent k-means fits in a sweep; each is a distributed Spark job of its own.
+FIT_THREADS = 4
 
 
 def user_features(users: DataFrame, buys: DataFrame, ads: DataFrame) -> DataFrame:
@@ -98,10 +101,10 @@ class Segments:
 
 def fit_segments(features: DataFrame, cols=FEATURES, k: int = 3, seed: int = 1) -> Segments:
     """Fit scaler and k-means on the features (cached for the iterations, released after)."""
-    if features.isEmpty():
-        raise ValueError("no player has all segmentation features")
     cached = features.select("user_id", *cols).persist()
     try:
+        if cached.isEmpty():
+            raise ValueError("no player has all segmentation features")
         pipeline = Pipeline(stages=scaler_pipeline(cols).getStages() + [
             KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed)])
         model = pipeline.fit(cached)
@@ -181,17 +184,21 @@ def feature_density(features: DataFrame, cols=FEATURES, bins: int = 10) -> DataF
 def sweep_k(features: DataFrame, ks=(2, 3, 4, 5, 6, 7, 8), cols=FEATURES, seed: int = 1) -> DataFrame:
     """k-means cost and silhouette (squared Euclidean, on z-scores) for each k.
 
-    The scaled features are cached once and shared by every fit.
+    The scaled features are cached once and shared by every fit; the fits run
+    concurrently, each as distributed jobs of its own.
     """
     scaled = scaler_pipeline(cols).fit(features).transform(features).select("_scaled").persist()
-    rows = []
+    evaluator = ClusteringEvaluator(featuresCol="_scaled", predictionCol="_cluster",
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+
+    def one(k):
+        model = KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed).fit(scaled)
+        silhouette = evaluator.evaluate(model.transform(scaled))
+        return (int(k), float(model.summary.trainingCost), float(silhouette))
+
     try:
-        evaluator = ClusteringEvaluator(featuresCol="_scaled", predictionCol="_cluster",
-                                        metricName="silhouette", distanceMeasure="squaredEuclidean")
-        for k in ks:
-            model = KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed).fit(scaled)
-            silhouette = evaluator.evaluate(model.transform(scaled))
-            rows.append((int(k), float(model.summary.trainingCost), float(silhouette)))
+        with ThreadPoolExecutor(FIT_THREADS) as pool:
+            rows = list(pool.map(one, ks))
     finally:
         scaled.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, cost double, silhouette double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions import usable_price
 from gamelens.operators import dedup
+from gamelens.operators.purchases import smallest_platform
 
 
 def whole_seconds_between(start, end):
@@ -24,7 +25,7 @@ def session_bounds(sessions: DataFrame) -> DataFrame:
     aggregation takes minima, so no separate deduplication pass is needed."""
     return (sessions.groupBy("user_session_id")
             .agg(F.min("user_id").alias("user_id"),
-                 F.min("platform").alias("platform"),
+                 smallest_platform().alias("platform"),
                  F.min(F.when(F.col("session_type") == "start", F.col("ts"))).alias("start_ts"),
                  F.min(F.when(F.col("session_type") == "end", F.col("ts"))).alias("end_ts"))
             .withColumn("duration_seconds", whole_seconds_between("start_ts", "end_ts")))

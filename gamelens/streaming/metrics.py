@@ -3,10 +3,8 @@ matching ``*_result`` turns its change table into the current result."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gamelens.functions import normalise_category, ratio_half_up, usable_price, utc_date
 from gamelens.streaming.runner import latest_rows
@@ -80,59 +78,40 @@ def chat_activity_result(spark: SparkSession, changes: str) -> DataFrame:
             .agg(F.sum("messages").cast("bigint").alias("messages"), F.count("user_id").alias("authors")))
 
 
-_SESSION_OUT = ("user_session_id long, user_id long, platform string, start_us long, end_us long")
-_SESSION_STATE = "user_id long, platform string, start_us long, end_us long, last_us long"
-_DAY_MS = 86_400_000
+# Markers are kept in state per session and UTC day of this length.
+SESSION_SLICE = "1 day"
 
 
-def _min_opt(a, b):
-    vals = [v for v in (a, b) if v is not None and not pd.isna(v)]
-    return min(vals) if vals else None
-
-
-def _as_int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _merge_session(key, batches, state):
-    """Fold a session's start and end markers into its state and emit the session row.
+def session_durations(sessions: DataFrame) -> DataFrame:
+    """Per session: player, platform and the times of its start and end markers.
 
-    The row is emitted whenever it changes, so a session without an end row is
-    already in the change table when the stream ends. State is dropped once the
-    watermark passes three days after the session's newest marker.
+    Markers are grouped by session id and UTC day, so a session's state is
+    dropped once the watermark passes the end of its day. Every change is
+    emitted, so a session without an end row is already in the change table
+    when the stream ends. A session that runs past midnight has a row for each
+    day; the result merges them.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    user_id, platform, start_us, end_us, last_us = state.get if state.exists else (None,) * 5
-    for pdf in batches:
-        micros = pdf["ts_us"]
-        user_id = _as_int(_min_opt(user_id, pdf["user_id"].min()))
-        plat = pdf["platform"].dropna()
-        platform = _min_opt(platform, plat.min() if len(plat) else None)
-        starts = micros[pdf["session_type"] == "start"]
-        ends = micros[pdf["session_type"] == "end"]
-        start_us = _min_opt(start_us, int(starts.min()) if len(starts) else None)
-        end_us = _min_opt(end_us, int(ends.min()) if len(ends) else None)
-        last_us = int(max(v for v in (last_us, int(micros.max())) if v is not None))
-    state.update((user_id, platform, start_us, end_us, last_us))
-    state.setTimeoutTimestamp(int(max(last_us // 1000 + 3 * _DAY_MS, state.getCurrentWatermarkMs() + 1)))
-    yield pd.DataFrame({"user_session_id": [key[0]], "user_id": [user_id], "platform": [platform],
-                        "start_us": [start_us], "end_us": [end_us]})
-
-
-def session_durations(sessions: DataFrame) -> DataFrame:
-    """Per session: player, platform, start and end marker times, kept as event-time state."""
-    marked = sessions.withWatermark("ts", LATENESS).select(
-        "user_session_id", "ts", F.unix_micros("ts").alias("ts_us"), "user_id", "platform", "session_type")
-    return marked.groupBy("user_session_id").applyInPandasWithState(
-        _merge_session, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    marked = sessions.withWatermark("ts", LATENESS)
+    return (marked.groupBy("user_session_id", F.window("ts", SESSION_SLICE).alias("w"))
+            .agg(F.min("user_id").alias("user_id"), F.min("platform").alias("platform"),
+                 F.min(F.when(F.col("session_type") == "start", F.col("ts"))).alias("start_ts"),
+                 F.min(F.when(F.col("session_type") == "end", F.col("ts"))).alias("end_ts"))
+            .select("user_session_id", F.col("w.start").alias("window_start"), "user_id", "platform",
+                    "start_ts", "end_ts"))
 
 
 def session_durations_result(spark: SparkSession, changes: str) -> DataFrame:
-    out = latest_rows(spark, changes, ["user_session_id"], ["user_id", "platform", "start_us", "end_us"],
-                      "user_session_id bigint, user_id bigint, platform string, start_us bigint, end_us bigint")
-    start, end = F.timestamp_micros("start_us"), F.timestamp_micros("end_us")
-    return out.select("user_session_id", "user_id", "platform", start.alias("start_ts"), end.alias("end_ts"),
-                      F.floor((F.col("end_us") - F.col("start_us")) / 1_000_000).cast("bigint")
-                      .alias("duration_seconds"))
+    """Minima over every emitted version of a session's windows: each version
+    only narrows them, so these are the final values."""
+    try:
+        rows = spark.read.parquet(changes)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        rows = spark.createDataFrame([], "user_session_id bigint, user_id bigint, platform string, "
+                                         "start_ts timestamp, end_ts timestamp")
+    out = rows.groupBy("user_session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("platform").alias("platform"),
+        F.min("start_ts").alias("start_ts"), F.min("end_ts").alias("end_ts"))
+    return out.withColumn("duration_seconds", F.floor(
+        (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / 1_000_000).cast("bigint"))
