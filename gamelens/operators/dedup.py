@@ -19,12 +19,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+_UNIQUE_MARK = "_gamelens_once_per_id"
+
+
+def mark_unique(df: DataFrame) -> DataFrame:
+    """Declare ``df`` already once per id (say, a cached or written clean copy),
+    so that the metrics use it as it is instead of deduplicating it again."""
+    setattr(df, _UNIQUE_MARK, True)
+    return df
+
+
 def once_per_id(df: DataFrame, ids, columns=None) -> DataFrame:
     """``df`` once per id; with ``columns``, only the ids and those columns."""
     ids = [ids] if isinstance(ids, str) else list(ids)
-    if columns is None:
+    keep = None if columns is None else ids + [c for c in columns if c not in ids]
+    if getattr(df, _UNIQUE_MARK, False):
+        return df if keep is None else df.select(*keep)
+    if keep is None:
         return df.dropDuplicates(ids)
-    return df.select(*ids, *[c for c in columns if c not in ids]).distinct()
+    return df.select(*keep).distinct()
 
 
 def purchases(buys: DataFrame, columns=None) -> DataFrame:

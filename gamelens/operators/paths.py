@@ -100,19 +100,28 @@ def chain_participants(responses: DataFrame, items: DataFrame, length: int = 9)
 def longest_paths(responses: DataFrame, max_length: int | None = None) -> tuple[DataFrame, int]:
     """Node sequences of the longest paths and their length L (0 without edges).
 
-    Grows paths hop by hop until none can be extended. Each hop ends with one
-    emptiness check, the loop's only driver-side action. ``max_length`` is a
-    guard: exceeding it raises instead of returning a shorter "longest".
+    Grows paths hop by hop until none can be extended. Each hop is cached and
+    counted (the loop's only driver-side action, also its termination check);
+    every few hops the frontier is checkpointed, so a lost executor recomputes
+    at most those hops. ``max_length`` is a guard: exceeding it raises instead
+    of returning a shorter "longest".
     """
     edges = _cut(folded_edges(responses))
-    frontier = _cut(_first_hop(edges))
-    if frontier.isEmpty():
+    frontier = _first_hop(edges).persist()
+    if frontier.count() == 0:
         return frontier.select("items", "mult"), 0
-    length = 1
+    length, since_cut = 1, 0
     while True:
-        nxt = _cut(_hop(frontier, edges))
-        if nxt.isEmpty():
+        nxt = _hop(frontier, edges).persist()
+        if nxt.count() == 0:
+            nxt.unpersist()
             return frontier.select("items", "mult"), length
+        since_cut += 1
+        if since_cut >= CHECKPOINT_EVERY:
+            cut = _cut(nxt)
+            nxt.unpersist()
+            nxt, since_cut = cut, 0
+        frontier.unpersist()
         frontier, length = nxt, length + 1
         if max_length is not None and length > max_length:
             raise RuntimeError(f"paths longer than {max_length} edges exist")

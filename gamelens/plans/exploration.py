@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import demographics, engagement, profiling, purchases
+from gamelens.operators import dedup, demographics, engagement, profiling, purchases
 from gamelens.session import scratch_dir
 from gamelens.sources import GAME_TABLES, read_tables, write_table
 
 
-def exploration_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every exploratory result, by report name."""
-    buys, ads, clicks, users = (tables["buy_clicks"], tables["ad_clicks"], tables["game_clicks"],
-                                tables["users"])
+# Reports are independent jobs; this many are written at the same time.
+WRITE_THREADS = 4
+
+
+def exploration_reports(tables: dict[str, DataFrame], buys: DataFrame | None = None,
+                        ads: DataFrame | None = None, clicks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every exploratory result, by report name.
+
+    ``buys``, ``ads`` and ``clicks`` may be once-per-id copies of the raw
+    tables; the profiles always read the raw tables.
+    """
+    buys = tables["buy_clicks"] if buys is None else buys
+    ads = tables["ad_clicks"] if ads is None else ads
+    clicks = tables["game_clicks"] if clicks is None else clicks
+    users = tables["users"]
     return {
         "table_shapes": profiling.table_shapes(tables),
         "column_profiles": profiling.profile_tables(tables),
@@ -46,12 +58,27 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each result is written to ``out_dir/<report>`` (default: a new folder under
     the session's checkpoint folder). Returns one row per report: report,
     n_rows (rows written) and path.
+
+    The click tables are deduplicated once and cached for the job, and the
+    metrics are told so (``mark_unique``), so no report deduplicates again.
+    Reports are written concurrently.
     """
     out_dir = out_dir or scratch_dir(spark, "exploration")
-    frames = []
-    for name, df in exploration_reports(read_tables(spark, data_dir, GAME_TABLES)).items():
+    tables = read_tables(spark, data_dir, GAME_TABLES)
+    once = {"buys": dedup.mark_unique(dedup.purchases(tables["buy_clicks"]).persist()),
+            "ads": dedup.mark_unique(dedup.ad_clicks(tables["ad_clicks"]).persist()),
+            "clicks": dedup.mark_unique(dedup.game_clicks(tables["game_clicks"]).persist())}
+    def write(item):
+        name, df = item
         path = os.path.join(out_dir, name)
         write_table(df, path)
-        frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias("report"), "n_rows", F.lit(path).alias("path")))
+        return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(name).alias("report"), "n_rows", F.lit(path).alias("path")))
+
+    try:
+        with ThreadPoolExecutor(WRITE_THREADS) as pool:
+            frames = list(pool.map(write, exploration_reports(tables, **once).items()))
+    finally:
+        for df in once.values():
+            df.unpersist()
     return reduce(lambda a, b: a.unionByName(b), frames)
