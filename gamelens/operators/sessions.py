@@ -79,14 +79,33 @@ def level_durations(level_events: DataFrame) -> DataFrame:
             .withColumn("duration_seconds", whole_seconds_between("start_ts", "end_ts")))
 
 
-def team_membership_history(assignments: DataFrame) -> DataFrame:
-    """Membership intervals: each assignment is valid until the same player's next one.
-
-    The next assignment is found with ``lead`` over the player's assignments
-    ordered by time, then id. The window is partitioned by player; a player
-    has a handful of assignments, so no window partition grows with the data.
+def next_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: ``value`` of the next row of the same ``key`` in ``order``
+    (null for a key's last row).
+
+    A ranking window partitioned by ``key`` would sort all rows of a key in one
+    task. Instead the rows are range-partitioned on (key, order), which splits
+    a hot key across several partitions, and the next row is found within
+    each (key, partition) slice. A slice's last row takes the first value of
+    the key's next slice; that lookup table has one row per slice, at most
+    one per partition for any key.
     """
-    w = Window.partitionBy("user_id").orderBy("ts", "assignment_id")
-    return assignments.select("assignment_id", "user_id", "team_id",
-                              F.col("ts").alias("valid_from"),
-                              F.lead("ts").over(w).alias("valid_to"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    rows = ranged.withColumn(out, F.lead(value).over(in_slice))
+    first = F.min(value) if value == order[0] else F.min_by(value, F.struct(*order))
+    slices = ranged.groupBy(key, "_slice").agg(first.alias("_first"))
+    next_slice = (slices.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")))
+                  .select(key, "_slice", "_next_first"))
+    return (rows.join(next_slice, [key, "_slice"], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_next_first")))
+            .drop("_slice", "_next_first"))
+
+
+def team_membership_history(assignments: DataFrame) -> DataFrame:
+    """Membership intervals: each assignment is valid until the same player's next
+    one, ordered by time, then id; the last is open (null)."""
+    out = next_in_order(assignments, "user_id", ["ts", "assignment_id"], "ts", "valid_to")
+    return out.select("assignment_id", "user_id", "team_id", F.col("ts").alias("valid_from"), "valid_to")

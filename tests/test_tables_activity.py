@@ -32,3 +32,14 @@ def test_matches_sql(spark, sf_dir, duck, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd_dir), duck_odd, sql)
+
+
+def test_next_in_order_splits_a_hot_key(spark):
+    from gamelens.operators.sessions import next_in_order
+    # Made-up rows: key 1 holds most rows and spans several range partitions.
+    rows = [(1, t, t) for t in range(200)] + [(2, 5, 1000), (2, 3, 1001), (3, 7, 1002)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, id bigint")
+    got = {r.id: r.nxt for r in next_in_order(df, "k", ["t", "id"], "t", "nxt", partitions=7).collect()}
+    expected = {t: (t + 1 if t < 199 else None) for t in range(200)}
+    expected.update({1000: None, 1001: 5, 1002: None})
+    assert got == expected
