@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamelens.sources.schemas import SCHEMAS
@@ -29,18 +30,55 @@ def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFram
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+# Timestamps in CSV keep their microseconds and zone offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV with a header line.
 
     With a schema the file is read once; without one, Spark infers the types
     in an extra pass, which is only sensible for small exploratory files.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table as CSV with a header, timestamps to the microsecond."""
+    df.write.mode(mode).option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table as Parquet. Overwrite replaces an earlier copy as a whole."""
     df.write.mode(mode).parquet(path)
+
+
+def snake_case(name: str) -> str:
+    """userSessionId -> user_session_id; a bare ``timestamp`` column becomes ``ts``."""
+    if name == "timestamp":
+        return "ts"
+    out = []
+    for ch in name.strip():
+        if ch.isupper() and out and out[-1] != "_":
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out).replace("-", "_").replace(" ", "_")
+
+
+def read_game_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of a game table whose header uses camelCase names.
+
+    Headers are mapped to the table's snake_case names and every known column
+    is cast to its declared type by name, so the export's column order does not
+    matter and no inference pass is run. Columns the schema does not know are
+    passed through as text, after the known ones.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
+    known = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    typed = [F.col(c).cast(known[c]).alias(c) for c in known if c in renamed.columns]
+    extra = [F.col(c) for c in renamed.columns if c not in known]
+    return renamed.select(*typed, *extra)
