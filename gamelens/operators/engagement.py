@@ -57,3 +57,30 @@ def ad_category_by_platform(ads: DataFrame, sessions: DataFrame) -> DataFrame:
     joined = clicks.join(session_platforms(sessions), "user_session_id")
     return (joined.groupBy("platform", "category")
             .agg(F.count(F.lit(1)).alias("ad_clicks"), F.count_distinct("user_id").alias("users")))
+
+
+def ad_to_purchase_sessions(ads: DataFrame, buys: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per platform: sessions, sessions with an ad click, those of them with a
+    purchase, and the purchase rate of sessions with and without an ad click.
+
+    Each session's two flags come from one aggregation over the stacked
+    session ids of both tables (a distinct set needs no deduplication of
+    copies), matched to the session platforms.
+    """
+    flags = (ads.select("user_session_id", F.lit(1).alias("ad"), F.lit(0).alias("buy"))
+             .unionByName(buys.select("user_session_id", F.lit(0).alias("ad"), F.lit(1).alias("buy")))
+             .groupBy("user_session_id").agg(F.max("ad").alias("ad"), F.max("buy").alias("buy")))
+    per_session = session_platforms(sessions).join(flags, "user_session_id", "left") \
+        .select("platform", F.coalesce("ad", F.lit(0)).alias("ad"), F.coalesce("buy", F.lit(0)).alias("buy"))
+    out = per_session.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("ad") == 1).alias("ad_sessions"),
+        F.count_if((F.col("ad") == 1) & (F.col("buy") == 1)).alias("ad_sessions_with_purchase"),
+        F.count_if(F.col("ad") == 0).alias("other_sessions"),
+        F.count_if((F.col("ad") == 0) & (F.col("buy") == 1)).alias("other_sessions_with_purchase"))
+    return out.select(
+        "platform", "sessions", "ad_sessions", "ad_sessions_with_purchase",
+        F.try_divide(F.col("ad_sessions_with_purchase").cast("double"), F.col("ad_sessions"))
+        .alias("purchase_rate_with_ad"),
+        F.try_divide(F.col("other_sessions_with_purchase").cast("double"), F.col("other_sessions"))
+        .alias("purchase_rate_without_ad"))

@@ -109,3 +109,22 @@ def team_membership_history(assignments: DataFrame) -> DataFrame:
     one, ordered by time, then id; the last is open (null)."""
     out = next_in_order(assignments, "user_id", ["ts", "assignment_id"], "ts", "valid_to")
     return out.select("assignment_id", "user_id", "team_id", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def team_level_progress(level_events: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team in ``teams``: strength, levels started, levels finished and the
+    median seconds of a finished level.
+
+    The median is exact: it is taken over a team's per-level durations, at
+    most one per level, so no group grows with the event volume.
+    """
+    per_level = level_durations(level_events)
+    per_team = per_level.groupBy("team_id").agg(
+        F.count("start_ts").alias("levels_started"),
+        F.count("end_ts").alias("levels_finished"),
+        F.percentile(F.col("duration_seconds").cast("double"), F.lit(0.5)).alias("median_level_seconds"))
+    out = teams.select("team_id", "strength").dropDuplicates(["team_id"]).join(per_team, "team_id", "left")
+    return out.select("team_id", "strength",
+                      F.coalesce("levels_started", F.lit(0)).cast("bigint").alias("levels_started"),
+                      F.coalesce("levels_finished", F.lit(0)).cast("bigint").alias("levels_finished"),
+                      "median_level_seconds")

@@ -155,3 +155,21 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_clickers(_t(spark, data_dir, "game_clicks"))
+
+
+def team_level_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels started and finished and median level time per team, beside its strength."""
+    return sessions.team_level_progress(_t(spark, data_dir, "level_events"), _t(spark, data_dir, "teams"))
+
+
+TEAM_LEVEL_PROGRESS_SQL = """
+WITH l AS (SELECT team_id, team_level, min(ts) FILTER (WHERE event_type = 'start') AS start_ts,
+                  min(ts) FILTER (WHERE event_type = 'end') AS end_ts
+           FROM level_events GROUP BY 1, 2),
+d AS (SELECT team_id, count(start_ts) AS levels_started, count(end_ts) AS levels_finished,
+             quantile_cont(floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000), 0.5) AS median_level_seconds
+      FROM l GROUP BY 1)
+SELECT t.team_id, t.strength, coalesce(d.levels_started, 0) AS levels_started,
+       coalesce(d.levels_finished, 0) AS levels_finished, d.median_level_seconds
+FROM (SELECT DISTINCT ON (team_id) team_id, strength FROM teams) t LEFT JOIN d USING (team_id)
+"""

@@ -82,3 +82,26 @@ FROM a JOIN sp USING (user_session_id)
 WHERE a.ad_category IS NOT NULL AND trim(a.ad_category) <> ''
 GROUP BY 1, 2
 """
+
+
+def ad_to_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sessions with an ad click also hold a purchase, per platform."""
+    return ops.ad_to_purchase_sessions(read_table(spark, data_dir, "ad_clicks"),
+                                       read_table(spark, data_dir, "buy_clicks"),
+                                       read_table(spark, data_dir, "user_sessions"))
+
+
+AD_TO_PURCHASE_SESSIONS_SQL = """
+WITH sp AS (SELECT user_session_id, min(platform) AS platform FROM user_sessions
+            WHERE platform IS NOT NULL GROUP BY user_session_id),
+f AS (SELECT sp.platform,
+             user_session_id IN (SELECT user_session_id FROM ad_clicks) AS ad,
+             user_session_id IN (SELECT user_session_id FROM buy_clicks) AS buy
+      FROM sp)
+SELECT platform, count(*) AS sessions, count(*) FILTER (WHERE ad) AS ad_sessions,
+       count(*) FILTER (WHERE ad AND buy) AS ad_sessions_with_purchase,
+       (count(*) FILTER (WHERE ad AND buy)) / nullif(count(*) FILTER (WHERE ad), 0) AS purchase_rate_with_ad,
+       (count(*) FILTER (WHERE NOT ad AND buy)) / nullif(count(*) FILTER (WHERE NOT ad), 0)
+         AS purchase_rate_without_ad
+FROM f GROUP BY platform
+"""

@@ -166,3 +166,16 @@ sp AS (SELECT user_session_id, min(platform) AS platform FROM user_sessions
 SELECT sp.platform, count(*) AS purchases, avg({_USABLE}) AS avg_price
 FROM p JOIN sp USING (user_session_id) GROUP BY sp.platform
 """
+
+
+def purchases_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per UTC calendar date with the year kept."""
+    return ops.purchases_per_day(_buys(spark, data_dir), by_year=True)
+
+
+PURCHASES_PER_DATE_SQL = f"""
+WITH {_PURCHASES}
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, CAST(day(ts) AS INT) AS day,
+       count(*) AS purchases
+FROM p GROUP BY 1, 2, 3
+"""

@@ -28,6 +28,8 @@ CASES = [
     (engagement.hit_ratio, engagement.HIT_RATIO_SQL),
     (engagement.hit_ratio_by_level, engagement.HIT_RATIO_BY_LEVEL_SQL),
     (engagement.ad_category_by_platform, engagement.AD_CATEGORY_BY_PLATFORM_SQL),
+    (purchases.purchases_per_date, purchases.PURCHASES_PER_DATE_SQL),
+    (engagement.ad_to_purchase_sessions, engagement.AD_TO_PURCHASE_SESSIONS_SQL),
 ]
 
 

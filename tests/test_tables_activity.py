@@ -21,6 +21,7 @@ CASES = [
     (activity.daily_kpis, activity.DAILY_KPIS_SQL),
     (activity.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
     (activity.hot_key_report, activity.HOT_KEY_REPORT_SQL),
+    (activity.team_level_progress, activity.TEAM_LEVEL_PROGRESS_SQL),
 ]
 
 
