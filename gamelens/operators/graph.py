@@ -111,10 +111,17 @@ def interaction_strength(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- neighbourhoods
 
-def neighbourhood_sizes(edges: DataFrame) -> DataFrame:
+def _from_seeds(edges: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    if seeds is None:
+        return edges
+    return edges.join(seeds.select(F.col("user_id").alias("src")).distinct(), "src", "left_semi")
+
+
+def neighbourhood_sizes(edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Per player with an edge to someone else: k (such edges, parallel counted)
-    and n_neighbours (distinct targets). Self-loops are ignored."""
-    return (edges.where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("user_id"))
+    and n_neighbours (distinct targets). Self-loops are ignored. With ``seeds``
+    (a DataFrame of user_id), only those players."""
+    return (_from_seeds(edges, seeds).where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("user_id"))
             .agg(F.count(F.lit(1)).alias("k"), F.count_distinct("dst").alias("n_neighbours")))
 
 
@@ -190,7 +197,8 @@ def _links_all(simple: DataFrame) -> DataFrame:
             .agg(F.sum("c").cast("bigint").alias("links")))
 
 
-def clustering_coefficients(edges: DataFrame, seeds: DataFrame | None = None, n: int | None = None) -> DataFrame:
+def clustering_coefficients(edges: DataFrame, seeds: DataFrame | None = None, n: int | None = None,
+                            simple: bool = False) -> DataFrame:
     """Directed local clustering coefficient per player: links / (k (k - 1)).
 
     k counts the player's edges to other players (parallel edges counted);
@@ -198,14 +206,21 @@ def clustering_coefficients(edges: DataFrame, seeds: DataFrame | None = None, n:
     with an edge a -> b. Players with no link get no row. With ``seeds``
     (a DataFrame of user_id), only those players are scored; with ``n``, the
     n highest coefficients are kept, ties to the smaller id.
+
+    With ``simple``, k is the number of distinct out-neighbours and every
+    player with a neighbour gets a row, 0.0 when there is no link.
     """
-    simple = _simple_edges(edges)
-    links = _links_all(simple) if seeds is None else _links_for_seeds(simple, seeds)
-    k = edges.where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("user_id")) \
-        .agg(F.count(F.lit(1)).alias("k"))
-    out = (links.join(k, "user_id")
-           .select("user_id", "k", "links",
-                   (F.col("links").cast("double") / (F.col("k") * (F.col("k") - 1)).cast("double")).alias("coef")))
+    distinct_edges = _simple_edges(edges)
+    links = _links_all(distinct_edges) if seeds is None else _links_for_seeds(distinct_edges, seeds)
+    sizes = neighbourhood_sizes(edges, seeds)
+    if simple:
+        out = (sizes.join(links, "user_id", "left")
+               .select("user_id", F.col("n_neighbours").alias("k"),
+                       F.coalesce("links", F.lit(0)).cast("bigint").alias("links")))
+    else:
+        out = links.join(sizes.select("user_id", "k"), "user_id").select("user_id", "k", "links")
+    ratio = F.try_divide(F.col("links").cast("double"), (F.col("k") * (F.col("k") - 1)).cast("double"))
+    out = out.withColumn("coef", F.when(F.col("links") == 0, F.lit(0.0)).otherwise(ratio))
     if n is not None:
         out = out.orderBy(F.col("coef").desc(), F.col("user_id").asc()).limit(n)
     return out

@@ -120,6 +120,12 @@ def test_clustering_coefficients_fixed(spark):
     assert seeded == got
 
 
+def test_simple_clustering_coefficients_fixed(spark):
+    edges = _edges(spark, COEF_EDGES)
+    got = {r.user_id: (r.k, r.links, r.coef) for r in graph.clustering_coefficients(edges, simple=True).collect()}
+    assert got == {1: (3, 3, 0.5), 2: (1, 0, 0.0), 3: (2, 0, 0.0), 4: (1, 0, 0.0), 5: (2, 2, 1.0)}
+
+
 def test_neighbourhood_sizes_fixed(spark):
     got = {r.user_id: (r.k, r.n_neighbours)
            for r in graph.neighbourhood_sizes(_edges(spark, COEF_EDGES)).collect()}
