@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.operators.graph import create_chat
-from gamelens.session import checkpoint_dir
+from gamelens.session import cut_lineage
 
 CHECKPOINT_EVERY = 3
 
@@ -36,8 +36,7 @@ def folded_edges(responses: DataFrame, partitions: int | None = None) -> DataFra
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 _USES_SO_FAR = ("aggregate(sequence(1, size(items) - 1), 0, (acc, i) -> "

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gamelens.functions import usable_price
 from gamelens.operators import dedup
 from gamelens.operators.purchases import smallest_platform
+from gamelens.session import cut_lineage
 
 
 def whole_seconds_between(start, end):
@@ -89,10 +90,11 @@ def next_in_order(df: DataFrame, key: str, order: list[str], value: str, out: st
     a hot key across several partitions, and the next row is found within
     each (key, partition) slice. A slice's last row takes the first value of
     the key's next slice; that lookup table has one row per slice, at most
-    one per partition for any key.
+    one per partition for any key. The slice numbers come from partition ids,
+    so the sliced rows are checkpointed once and both uses read the same copy.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     rows = ranged.withColumn(out, F.lead(value).over(in_slice))
     first = F.min(value) if value == order[0] else F.min_by(value, F.struct(*order))

@@ -75,3 +75,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise grow with every iteration, and where a
+    non-deterministic step (such as a range partitioning's partition ids)
+    must be computed once and read consistently.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
