@@ -1,9 +1,10 @@
 """Country code to continent, by the ISO 3166-1 alpha-2 country list.
 
-The mapping is a literal map expression: it is evaluated inside the scan's
-generated code, with no join and no broadcast. Callers with a different
-assignment (transcontinental states, territories) pass their own lookup
-DataFrame to ``gamelens.operators.demographics.with_continent``.
+``continent_lookup`` gives the assignment as a small table (about 250 rows)
+for a broadcast hash join; ``continent_code`` and ``continent_name`` give it
+as column expressions. Callers with a different assignment (transcontinental
+states, territories) pass their own lookup table to
+``gamelens.operators.demographics.with_continent``.
 """
 
 from __future__ import annotations

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.functions import age_years, normalise_country, usable_price
-from gamelens.functions.geo import continent_code, continent_name
+from gamelens.functions.geo import continent_lookup
 from gamelens.operators import dedup
 from gamelens.operators.purchases import player_purchases
 
 
+# A caller's country lookup up to this many rows is broadcast to the join.
+LOOKUP_BROADCAST_ROWS = 100_000
+
+
 def user_age(users: DataFrame) -> DataFrame:
     """Age in whole years (half up) at the sign-up timestamp; users without dob left out."""
     return (dedup.users(users).where(F.col("dob").isNotNull())
@@ -20,24 +24,21 @@ def user_age(users: DataFrame) -> DataFrame:
 def with_continent(users: DataFrame, lookup: DataFrame | None = None, keep_unmapped: bool = False) -> DataFrame:
     """Attach country (trimmed, upper-case), continent_code and continent.
 
-    By default the ISO 3166-1 assignment is applied as a literal map inside
-    the projection. A caller's ``lookup`` (country, continent_code, continent)
-    is joined instead; it is broadcast because a country list is bounded by
-    the number of country codes. Unmapped users are dropped unless
-    ``keep_unmapped``.
+    The country table (by default the ISO 3166-1 assignment, about 250 rows)
+    is broadcast to a hash join with the players. A caller's ``lookup``
+    (country, continent_code, continent) replaces it and is broadcast when its
+    row count is within ``LOOKUP_BROADCAST_ROWS``, else left to the planner.
+    Unmapped users are dropped unless ``keep_unmapped``.
     """
     base = dedup.users(users, ["country"]).select("user_id", normalise_country("country").alias("country"))
     if lookup is None:
-        code = continent_code(F.col("country"))
-        out = base.select("user_id", "country", code.alias("continent_code"),
-                          continent_name(code).alias("continent"))
+        table = F.broadcast(continent_lookup(users.sparkSession))
     else:
-        how = "left" if keep_unmapped else "inner"
-        out = base.join(F.broadcast(lookup.select("country", "continent_code", "continent")),
-                        "country", how).select("user_id", "country", "continent_code", "continent")
-    if not keep_unmapped:
-        out = out.where(F.col("continent_code").isNotNull())
-    return out
+        table = lookup.select("country", "continent_code", "continent")
+        if table.count() <= LOOKUP_BROADCAST_ROWS:
+            table = F.broadcast(table)
+    how = "left" if keep_unmapped else "inner"
+    return base.join(table, "country", how).select("user_id", "country", "continent_code", "continent")
 
 
 def users_per_continent(users: DataFrame) -> DataFrame:

@@ -44,3 +44,16 @@ def test_next_in_order_splits_a_hot_key(spark):
     expected = {t: (t + 1 if t < 199 else None) for t in range(200)}
     expected.update({1000: None, 1001: 5, 1002: None})
     assert got == expected
+
+
+def test_caller_lookup_replaces_the_built_in_map(spark):
+    from gamelens.operators.demographics import with_continent
+    from gamelens.functions.geo import continent_lookup
+    # Made-up players; the caller's lookup moves Turkey to Europe.
+    users = spark.createDataFrame([(1, None, "n", None, None, " tr"), (2, None, "n", None, None, "ZZ")],
+                                  "user_id bigint, ts timestamp, nick string, twitter string, dob date, country string")
+    lookup = continent_lookup(spark).where("country <> 'TR'").unionByName(
+        spark.createDataFrame([("TR", "EU", "Europe")], "country string, continent_code string, continent string"))
+    got = [tuple(r) for r in with_continent(users, lookup).collect()]
+    assert got == [(1, "TR", "EU", "Europe")]
+    assert [tuple(r) for r in with_continent(users).collect()] == [(1, "TR", "AS", "Asia")]
