@@ -164,3 +164,28 @@ def test_coefficients_match_brute_force(spark, pairs):
     seeded = {r.user_id: (r.k, r.links, r.coef)
               for r in graph.clustering_coefficients(_edges(spark, pairs), seeds=seeds).collect()}
     assert seeded == {u: v for u, v in expected.items() if u in (1, 2, 3)}
+
+
+def brute_roots(parents, nodes):
+    out = {}
+    for n in nodes:
+        cur, depth, seen = n, 0, {n}
+        while cur in parents:
+            cur = parents[cur]
+            depth += 1
+            if cur in seen:
+                cur, depth = None, None
+                break
+            seen.add(cur)
+        out[n] = (cur, depth)
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.integers(1, 12), st.integers(1, 12), max_size=10), st.sets(st.integers(1, 15), max_size=5))
+def test_thread_roots_match_brute_force(spark, parents, loose):
+    edges = list(parents.items()) + list(parents.items())[:2]
+    nodes = set(loose) | set(parents) | set(parents.values())
+    got = {r.item_id: (r.root_item, r.depth)
+           for r in paths.thread_roots(_items(spark, {i: 1 for i in loose}), _responses(spark, edges)).collect()}
+    assert got == brute_roots(parents, nodes)
