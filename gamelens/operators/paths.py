@@ -5,14 +5,20 @@ A reply edge runs from a reply (item_id) to the message it answers
 edges from reply to parent, may revisit a message but never uses the same
 edge twice, and its length is its number of edges.
 
-Parallel edges are folded into one edge with a multiplicity ``m``. Paths are
-grown as node sequences, one hop per join with the edge table, which is
-hash-partitioned on the reply id once so that each hop shuffles only the
-frontier. A hop over an edge already used c times on the path has m - c
-unused copies to choose from, so the number of edge-level paths behind a node
-sequence is carried as a running product and the sequence is dropped when no
-copy is left. Lineage is cut by checkpointing into the session's checkpoint
-folder every few hops.
+Parallel edges are folded into one edge with a multiplicity ``m``. A path is
+kept as its node sequence ``items`` with the multiplicity of each step
+(``ms``); the number of distinct edge-level paths behind a sequence is
+recomputed whenever two paths are joined end to start: a step over an edge
+already used c times on the path has m - c unused copies left, and a
+sequence with no copy left is dropped.
+
+Paths of length L are built by path doubling: paths of length 1, 2, 4, ...
+are each the join of the previous length with itself, and L is assembled
+from its binary digits, so L edges take about 2 log2(L) joins instead of L.
+The longest length is found by doubling until no path is left, then binary
+search. Every intermediate length is checkpointed into the session's
+checkpoint folder, which bounds lineage and recomputation after a lost
+executor.
 """
 
 from __future__ import annotations
@@ -23,37 +29,44 @@ from pyspark.sql import functions as F
 from gamelens.operators.graph import create_chat
 from gamelens.session import cut_lineage
 
-CHECKPOINT_EVERY = 3
 
-
-def folded_edges(responses: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct reply edges with their multiplicity, partitioned on the reply id."""
-    spark = responses.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def folded_edges(responses: DataFrame) -> DataFrame:
+    """Distinct reply edges with their multiplicity."""
     return (responses.groupBy(F.col("item_id").alias("src"), F.col("parent_item_id").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("m"))
-            .repartition(n, "src"))
+            .agg(F.count(F.lit(1)).alias("m")))
 
 
 def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-_USES_SO_FAR = ("aggregate(sequence(1, size(items) - 1), 0, (acc, i) -> "
-                "acc + IF(items[i - 1] = src AND items[i] = dst, 1, 0))")
+# Product over the steps of the copies still unused when the step is taken
+# (0 when some step has none left).
+_EDGE_PATHS = ("aggregate(sequence(0, size(ms) - 1), CAST(1 AS BIGINT), (acc, i) -> "
+               "acc * greatest(ms[i] - IF(i = 0, 0, size(filter(sequence(0, i - 1), "
+               "j -> items[j] = items[i] AND items[j + 1] = items[i + 1]))), 0))")
 
 
-def _first_hop(edges: DataFrame) -> DataFrame:
-    return edges.select(F.array("src", "dst").alias("items"), F.col("dst").alias("end"),
+def _single_edges(edges: DataFrame) -> DataFrame:
+    return edges.select(F.array("src", "dst").alias("items"), F.array(F.col("m").cast("bigint")).alias("ms"),
+                        F.col("src").alias("start"), F.col("dst").alias("end"),
                         F.col("m").cast("bigint").alias("mult"))
 
 
-def _hop(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    joined = frontier.join(edges, frontier["end"] == edges["src"])
-    free = F.col("m") - F.expr(_USES_SO_FAR)
-    return (joined.withColumn("free", free).where(F.col("free") > 0)
-            .select(F.concat("items", F.array("dst")).alias("items"), F.col("dst").alias("end"),
-                    (F.col("mult") * F.col("free")).alias("mult")))
+def _join_paths(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every path made of a path of ``first`` followed by a path of ``second``.
+
+    A much-replied message is a hot join key on the side of paths ending
+    there only; adaptive execution splits that skewed partition.
+    """
+    a = first.select(F.col("items").alias("a_items"), F.col("ms").alias("a_ms"), "start",
+                     F.col("end").alias("mid"))
+    b = second.select(F.col("items").alias("b_items"), F.col("ms").alias("b_ms"),
+                      F.col("start").alias("mid"), "end")
+    joined = a.join(b, "mid").select(
+        F.concat("a_items", F.slice("b_items", 2, F.size("b_items") - 1)).alias("items"),
+        F.concat("a_ms", "b_ms").alias("ms"), "start", "end")
+    return joined.withColumn("mult", F.expr(_EDGE_PATHS)).where(F.col("mult") > 0)
 
 
 def paths_of_length(responses: DataFrame, length: int) -> DataFrame:
@@ -61,13 +74,18 @@ def paths_of_length(responses: DataFrame, length: int) -> DataFrame:
     the number of distinct edge-level paths behind each sequence."""
     if length < 1:
         raise ValueError("length must be at least 1")
-    edges = _cut(folded_edges(responses))
-    frontier = _first_hop(edges)
-    for hop in range(2, length + 1):
-        frontier = _hop(frontier, edges)
-        if hop % CHECKPOINT_EVERY == 0 and hop < length:
-            frontier = _cut(frontier)
-    return frontier.select("items", "mult")
+    power = _cut(_single_edges(folded_edges(responses)))
+    result, remaining = None, length
+    while True:
+        if remaining & 1:
+            result = power if result is None else _cut(_join_paths(result, power))
+        remaining >>= 1
+        if not remaining or power.isEmpty():
+            break
+        power = _cut(_join_paths(power, power))
+    if remaining:
+        result = power.limit(0)
+    return result.select("items", "mult")
 
 
 def _expand(paths: DataFrame) -> DataFrame:
@@ -99,31 +117,29 @@ def chain_participants(responses: DataFrame, items: DataFrame, length: int = 9)
 def longest_paths(responses: DataFrame, max_length: int | None = None) -> tuple[DataFrame, int]:
     """Node sequences of the longest paths and their length L (0 without edges).
 
-    Grows paths hop by hop until none can be extended. Each hop is cached and
-    counted (the loop's only driver-side action, also its termination check);
-    every few hops the frontier is checkpointed, so a lost executor recomputes
-    at most those hops. ``max_length`` is a guard: exceeding it raises instead
-    of returning a shorter "longest".
+    Doubles the path length until no path is left, then fixes the remaining
+    binary digits of L from the largest down. Each step ends with one
+    emptiness check, the loop's only driver-side action. ``max_length`` is a
+    guard: paths longer than it raise instead of returning a shorter "longest".
     """
-    edges = _cut(folded_edges(responses))
-    frontier = _first_hop(edges).persist()
-    if frontier.count() == 0:
-        return frontier.select("items", "mult"), 0
-    length, since_cut = 1, 0
+    powers = [_cut(_single_edges(folded_edges(responses)))]
+    if powers[0].isEmpty():
+        return powers[0].select("items", "mult"), 0
     while True:
-        nxt = _hop(frontier, edges).persist()
-        if nxt.count() == 0:
-            nxt.unpersist()
-            return frontier.select("items", "mult"), length
-        since_cut += 1
-        if since_cut >= CHECKPOINT_EVERY:
-            cut = _cut(nxt)
-            nxt.unpersist()
-            nxt, since_cut = cut, 0
-        frontier.unpersist()
-        frontier, length = nxt, length + 1
-        if max_length is not None and length > max_length:
+        if max_length is not None and 2 ** len(powers) > 2 * max_length:
             raise RuntimeError(f"paths longer than {max_length} edges exist")
+        nxt = _cut(_join_paths(powers[-1], powers[-1]))
+        if nxt.isEmpty():
+            break
+        powers.append(nxt)
+    best, length = powers[-1], 2 ** (len(powers) - 1)
+    for j in range(len(powers) - 2, -1, -1):
+        candidate = _cut(_join_paths(best, powers[j]))
+        if not candidate.isEmpty():
+            best, length = candidate, length + 2 ** j
+    if max_length is not None and length > max_length:
+        raise RuntimeError(f"paths longer than {max_length} edges exist")
+    return best.select("items", "mult"), length
 
 
 def longest_chains(responses: DataFrame, items: DataFrame, max_length: int | None = None) -> DataFrame:
