@@ -19,13 +19,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions import utc_month_start
 from gamelens.operators import dedup
 from gamelens.operators.demographics import user_age
 from gamelens.operators.engagement import ad_clicks_per_user
-from gamelens.operators.purchases import total_spent
+from gamelens.operators.purchases import spend_by_period, total_spent
 
 FEATURES = ("age", "total_spent", "ad_clicks")
 # Concurrent k-means fits in a sweep; each is a distributed Spark job of its own.
@@ -45,6 +46,23 @@ def user_features(users: DataFrame, buys: DataFrame, ads: DataFrame) -> DataFram
             .select("user_id", "age", "total_spent", "ad_clicks"))
 
 
+def monthly_features(users: DataFrame, buys: DataFrame, ads: DataFrame) -> DataFrame:
+    """user_id, month, age, total_spent, ad_clicks: one row per player and UTC calendar
+    month in which the player bought and clicked an ad, for players with a dob.
+
+    The same three features as ``user_features``, with spend and ad clicks
+    counted within the month. Both monthly aggregates are keyed by
+    (user_id, month) and join without a further shuffle; the age (one row per
+    player) joins last.
+    """
+    month = utc_month_start("ts").alias("month")
+    spend = spend_by_period(buys, "month").withColumnRenamed("period_start", "month")
+    clicks = (dedup.ad_clicks(ads).where(F.col("user_id").isNotNull()).groupBy("user_id", month)
+              .agg(F.count(F.lit(1)).alias("ad_clicks")))
+    return (spend.join(clicks, ["user_id", "month"]).join(user_age(users), "user_id")
+            .select("user_id", "month", "age", "total_spent", "ad_clicks"))
+
+
 def _z(name: str) -> str:
     return f"{name}_z"
 
@@ -120,6 +138,33 @@ def segment_users(features: DataFrame, segments: Segments) -> DataFrame:
     return segments.assign(features).select("user_id", *segments.cols, "cluster")
 
 
+def segment_transitions(monthly: DataFrame, segments: Segments) -> DataFrame:
+    """month, next_month, from_cluster, to_cluster, n_players, share.
+
+    Each player-month of ``monthly`` is assigned to its segment; a player seen
+    in a month and in the calendar month after it counts once for the pair
+    (segment then, segment next), staying in the same segment included.
+    ``share`` is the part of the month's from_cluster players who went to
+    to_cluster.
+
+    The next month of a player is a ``lead`` over the player's rows: one
+    shuffle on user_id, and a player holds at most one row per month, so even
+    the most active player is a handful of rows in its partition.
+    """
+    assigned = segments.assign(monthly).select("user_id", "month", "cluster")
+    by_player = Window.partitionBy("user_id").orderBy("month")
+    moves = (assigned
+             .select("month", F.col("cluster").alias("from_cluster"),
+                     F.lead("month").over(by_player).alias("next_month"),
+                     F.lead("cluster").over(by_player).alias("to_cluster"))
+             .where(F.col("next_month") == F.add_months("month", 1))
+             .groupBy("month", "next_month", "from_cluster", "to_cluster")
+             .agg(F.count(F.lit(1)).alias("n_players")))
+    # This window runs over the aggregated moves: months x k x k rows.
+    leaving = F.sum("n_players").over(Window.partitionBy("month", "from_cluster"))
+    return moves.withColumn("share", F.col("n_players") / leaving)
+
+
 def cluster_points(features: DataFrame, segments: Segments) -> DataFrame:
     """user_id, the z-scores and cluster: the data of the cluster scatter plots."""
     return segments.assign(features).select("user_id", *[_z(c) for c in segments.cols], "cluster")

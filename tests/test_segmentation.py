@@ -12,6 +12,7 @@ CASES = [
     (plans.user_features, plans.USER_FEATURES_SQL),
     (plans.scale_features, plans.SCALE_FEATURES_SQL),
     (plans.feature_density, plans.FEATURE_DENSITY_SQL),
+    (plans.monthly_features, plans.MONTHLY_FEATURES_SQL),
 ]
 
 
@@ -90,3 +91,55 @@ def test_player_segmentation_writes_tables(spark, sf_dir, tmp_path):
     from pyspark.ml import PipelineModel
     model = PipelineModel.load(str(tmp_path / "seg" / "model"))
     assert len(model.stages) == 3
+
+
+def _brute_transitions(assigned_rows):
+    """(month, next_month, from, to) -> players, from (user_id, month, cluster) rows."""
+    import datetime as dt
+    by_user = {}
+    for r in assigned_rows:
+        by_user.setdefault(r.user_id, {})[r.month] = r.cluster
+    counts = {}
+    for months in by_user.values():
+        for m, c in months.items():
+            nxt = dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
+            if nxt in months:
+                key = (m, nxt, c, months[nxt])
+                counts[key] = counts.get(key, 0) + 1
+    return counts
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_segment_transitions_against_brute_force(spark, scale):
+    from tests.conftest import scale_dir
+    folder = scale_dir(scale)
+    monthly = plans.monthly_features(spark, folder)
+    segments = seg.fit_segments(monthly)
+    assigned = segments.assign(monthly).select("user_id", "month", "cluster").collect()
+    expected = _brute_transitions(assigned)
+    got = seg.segment_transitions(monthly, segments).collect()
+    assert {(r.month, r.next_month, r.from_cluster, r.to_cluster): r.n_players for r in got} == expected
+    leaving = {}
+    for r in got:
+        leaving[(r.month, r.from_cluster)] = leaving.get((r.month, r.from_cluster), 0) + r.share
+    assert all(math.isclose(v, 1.0) for v in leaving.values())
+
+
+def test_segment_transitions_small_case(spark):
+    import datetime as dt
+    may, jun, jul = dt.date(2025, 5, 1), dt.date(2025, 6, 1), dt.date(2025, 7, 1)
+    # Made-up player-months in three far-apart groups around 0, 100 and 1000.
+    rows = []
+    for i, base in enumerate((0.0, 100.0, 1000.0)):
+        for j in range(4):
+            rows.append((100 + 10 * i + j, may, base + j, base + j, float(base + j)))
+    # Player 1 stays low, player 2 climbs from the middle to the top group,
+    # player 3 skips June, so May and July are no pair of consecutive months.
+    rows += [(1, may, 1.0, 1.0, 1.0), (1, jun, 2.0, 2.0, 2.0),
+             (2, may, 101.0, 101.0, 101.0), (2, jun, 1001.0, 1001.0, 1001.0),
+             (3, may, 0.5, 0.5, 0.5), (3, jul, 0.5, 0.5, 0.5)]
+    monthly = spark.createDataFrame(rows, "user_id bigint, month date, age double, total_spent double, ad_clicks double")
+    segments = seg.fit_segments(monthly)
+    got = {(r.month, r.next_month, r.from_cluster, r.to_cluster): (r.n_players, r.share)
+           for r in seg.segment_transitions(monthly, segments).collect()}
+    assert got == {(may, jun, 0, 0): (1, 1.0), (may, jun, 1, 2): (1, 1.0)}
