@@ -29,6 +29,11 @@ def utc_month_start(ts) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def utc_week_start(ts) -> Column:
+    """The Monday that starts the timestamp's UTC week."""
+    return F.trunc(utc_date(ts), "week")
+
+
 def utc_hour_start(ts) -> Column:
     """The timestamp truncated to its UTC hour."""
     micros = F.unix_micros(_col(ts))

@@ -1,4 +1,4 @@
-"""Dashboard figures: daily KPIs, the wide per-player profile, hot-key shares."""
+"""Dashboard figures: daily KPIs, weekly cohort retention, the wide per-player profile, hot-key shares."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.functions import age_years, normalise_country, usable_price, utc_date
+from gamelens.functions import age_years, normalise_country, usable_price, utc_date, utc_week_start
 from gamelens.operators import dedup
 
 _DAILY = ("active_users", "sessions", "purchases", "revenue", "ad_clicks", "chat_messages")
@@ -53,6 +53,36 @@ def daily_kpis(clicks: DataFrame, sessions: DataFrame, buys: DataFrame, ads: Dat
         for m in _DAILY])
 
 
+def weekly_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """cohort_week, week_offset, cohort_players, active_players, retention.
+
+    A cohort is the players who signed up in one UTC week (weeks start on
+    Monday). A player is active in a week when one of their game sessions
+    starts in it; week_offset counts whole weeks from the sign-up week (0 is
+    the sign-up week itself, activity before the sign-up week is left out).
+    Each cohort gets a row for every offset with at least one active player;
+    retention is active_players / cohort_players.
+
+    Activity is first reduced to distinct (player, week) pairs, a hash
+    aggregation whose partial step absorbs a player with very many sessions;
+    the join with the one-row-per-player sign-ups then carries at most one row
+    per player and week. The sign-ups are deduplicated on user_id, so they are
+    already partitioned for that join. Cohort sizes are one row per week.
+    """
+    signed = dedup.users(users.select("user_id", "ts")).select("user_id", utc_week_start("ts").alias("cohort_week"))
+    active = (sessions.where(F.col("session_type") == "start")
+              .select("user_id", utc_week_start("ts").alias("week")).distinct())
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    per_offset = (active.join(signed, "user_id")
+                  .where(F.col("week") >= F.col("cohort_week"))
+                  .groupBy("cohort_week", offset.alias("week_offset"))
+                  .agg(F.count(F.lit(1)).alias("active_players")))
+    sizes = signed.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_players"))
+    return (per_offset.join(sizes, "cohort_week")
+            .select("cohort_week", "week_offset", "cohort_players", "active_players",
+                    (F.col("active_players") / F.col("cohort_players")).alias("retention")))
+
+
 def main_platform(sessions: DataFrame) -> DataFrame:
     """Per player, the platform of most of their distinct sessions (ties to the smallest).
 

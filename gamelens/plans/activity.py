@@ -128,6 +128,24 @@ LEFT JOIN gu USING (user_id) LEFT JOIN cu USING (user_id)
 """
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.weekly_retention(_t(spark, data_dir, "users"), _t(spark, data_dir, "user_sessions"))
+
+
+WEEKLY_RETENTION_SQL = f"""
+WITH {USERS},
+s AS (SELECT user_id, CAST(date_trunc('week', ts) AS DATE) AS cohort_week FROM u),
+w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week
+      FROM user_sessions WHERE session_type = 'start'),
+c AS (SELECT cohort_week, count(*) AS cohort_players FROM s GROUP BY 1),
+a AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_players
+      FROM w JOIN s USING (user_id) WHERE week >= cohort_week GROUP BY 1, 2)
+SELECT cohort_week, week_offset, cohort_players, active_players,
+       active_players / cohort_players AS retention
+FROM a JOIN c USING (cohort_week)
+"""
+
+
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.hot_key_report(*[_t(spark, data_dir, n) for n in (
         "game_clicks", "buy_clicks", "ad_clicks", "chat_items")])

@@ -17,7 +17,8 @@ PLANS = [
     chat.chattiest_teams, chat.interaction_edges, chat.neighbourhood_sizes, chat.interaction_strength,
     chat.clustering_coefficients, chat.clustering_coefficients_all, chat.chat_session_summary,
     chat.reply_chains, chat.chain_participants, segmentation.user_features, segmentation.feature_density,
-    classification.prepare_training, classification.split_train_test,
+    classification.prepare_training, classification.split_train_test, activity.weekly_retention,
+    segmentation.monthly_features,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -22,6 +22,7 @@ CASES = [
     (activity.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
     (activity.hot_key_report, activity.HOT_KEY_REPORT_SQL),
     (activity.team_level_progress, activity.TEAM_LEVEL_PROGRESS_SQL),
+    (activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
 ]
 
 
@@ -57,3 +58,25 @@ def test_caller_lookup_replaces_the_built_in_map(spark):
     got = [tuple(r) for r in with_continent(users, lookup).collect()]
     assert got == [(1, "TR", "EU", "Europe")]
     assert [tuple(r) for r in with_continent(users).collect()] == [(1, "TR", "AS", "Asia")]
+
+
+def test_weekly_retention_small_case(spark):
+    from gamelens.operators.kpis import weekly_retention
+    import datetime as dt
+    t = dt.datetime
+    # Made-up players: 1 and 2 sign up in the week of Monday 2025-05-05, 3 a week later.
+    users = spark.createDataFrame(
+        [(1, t(2025, 5, 5, 9)), (2, t(2025, 5, 11, 23)), (2, t(2025, 5, 11, 23)), (3, t(2025, 5, 12, 0))],
+        "user_id bigint, ts timestamp")
+    # Player 1 plays twice in the sign-up week and once two weeks later; player 2
+    # only has an end marker; player 3 starts a session before signing up and
+    # two in its sign-up week.
+    sessions = spark.createDataFrame(
+        [(1, "start", t(2025, 5, 5, 10)), (1, "start", t(2025, 5, 6, 10)), (1, "end", t(2025, 5, 13, 1)),
+         (1, "start", t(2025, 5, 19, 0)), (2, "end", t(2025, 5, 12, 1)),
+         (3, "start", t(2025, 5, 4, 12)), (3, "start", t(2025, 5, 12, 1)), (3, "start", t(2025, 5, 18, 23))],
+        "user_id bigint, session_type string, ts timestamp")
+    got = {(r.cohort_week, r.week_offset): (r.cohort_players, r.active_players, r.retention)
+           for r in weekly_retention(users, sessions).collect()}
+    assert got == {(dt.date(2025, 5, 5), 0): (2, 1, 0.5), (dt.date(2025, 5, 5), 2): (2, 1, 0.5),
+                   (dt.date(2025, 5, 12), 0): (1, 1, 1.0)}
