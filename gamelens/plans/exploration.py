@@ -59,15 +59,23 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     the session's checkpoint folder). Returns one row per report: report,
     n_rows (rows written) and path.
 
-    The click tables are deduplicated once and cached for the job, and the
-    metrics are told so (``mark_unique``), so no report deduplicates again.
-    Reports are written concurrently.
+    The click tables are deduplicated once and written to ``out_dir/clean/``;
+    the metrics read those copies and are told that they are once per id
+    (``mark_unique``), so no report deduplicates again. A written copy, unlike
+    a cache, needs no executor memory, survives the loss of an executor, and
+    lets each report read only its own columns. Writes run concurrently.
     """
     out_dir = out_dir or scratch_dir(spark, "exploration")
     tables = read_tables(spark, data_dir, GAME_TABLES)
-    once = {"buys": dedup.mark_unique(dedup.purchases(tables["buy_clicks"]).persist()),
-            "ads": dedup.mark_unique(dedup.ad_clicks(tables["ad_clicks"]).persist()),
-            "clicks": dedup.mark_unique(dedup.game_clicks(tables["game_clicks"]).persist())}
+    clean = {"buys": ("buy_clicks", dedup.purchases), "ads": ("ad_clicks", dedup.ad_clicks),
+             "clicks": ("game_clicks", dedup.game_clicks)}
+
+    def write_clean(item):
+        key, (table, once_per_id) = item
+        path = os.path.join(out_dir, "clean", table)
+        write_table(once_per_id(tables[table]), path)
+        return key, dedup.mark_unique(spark.read.parquet(path))
+
     def write(item):
         name, df = item
         path = os.path.join(out_dir, name)
@@ -75,10 +83,7 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
                 .select(F.lit(name).alias("report"), "n_rows", F.lit(path).alias("path")))
 
-    try:
-        with ThreadPoolExecutor(WRITE_THREADS) as pool:
-            frames = list(pool.map(write, exploration_reports(tables, **once).items()))
-    finally:
-        for df in once.values():
-            df.unpersist()
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        once = dict(pool.map(write_clean, clean.items()))
+        frames = list(pool.map(write, exploration_reports(tables, **once).items()))
     return reduce(lambda a, b: a.unionByName(b), frames)
