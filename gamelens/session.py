@@ -23,18 +23,22 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "gamelens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "gamelens",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
-    On a cluster, pass ``master=None`` so that spark-submit decides, and size
-    ``shuffle_partitions`` to the data (roughly input bytes / 128 MB).
+    On a cluster, pass ``master=None`` so that spark-submit decides. The shuffle
+    partition count is left to the cluster's configuration unless
+    ``shuffle_partitions`` is given; size it to the data (roughly shuffled
+    bytes / 128 MB) and adaptive execution coalesces the small partitions.
+    Local runs and tests pass a small number.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
