@@ -1,4 +1,5 @@
-"""Dashboard figures: daily KPIs, weekly cohort retention, the wide per-player profile, hot-key shares."""
+"""Dashboard figures: daily KPIs, weekly cohort retention, time to first purchase, the wide
+per-player profile, hot-key shares."""
 
 from __future__ import annotations
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from gamelens.functions import age_years, normalise_country, usable_price, utc_date, utc_week_start
 from gamelens.operators import dedup
+from gamelens.operators.purchases import player_purchases
+from gamelens.operators.sessions import whole_seconds_between
 
 _DAILY = ("active_users", "sessions", "purchases", "revenue", "ad_clicks", "chat_messages")
 
@@ -53,6 +56,24 @@ def daily_kpis(clicks: DataFrame, sessions: DataFrame, buys: DataFrame, ads: Dat
         for m in _DAILY])
 
 
+def time_to_first_purchase(users: DataFrame, buys: DataFrame) -> DataFrame:
+    """user_id, signup_ts, first_purchase_ts, seconds_to_first_purchase,
+    days_to_first_purchase, purchases: for every player with a user row and a purchase.
+
+    The delay is in whole seconds (and whole days, rounded down) from sign-up
+    to the earliest purchase; a purchase stamped before the sign-up gives a
+    negative delay, kept as it is. Purchases are reduced to one row per player
+    (a partial minimum and count) before the join with the sign-ups.
+    """
+    first = (player_purchases(buys).groupBy("user_id")
+             .agg(F.min("ts").alias("first_purchase_ts"), F.count(F.lit(1)).alias("purchases")))
+    signed = dedup.users(users.select("user_id", "ts")).select("user_id", F.col("ts").alias("signup_ts"))
+    seconds = whole_seconds_between("signup_ts", "first_purchase_ts")
+    return (signed.join(first, "user_id")
+            .select("user_id", "signup_ts", "first_purchase_ts", seconds.alias("seconds_to_first_purchase"),
+                    F.floor(seconds / 86_400).cast("bigint").alias("days_to_first_purchase"), "purchases"))
+
+
 def weekly_retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """cohort_week, week_offset, cohort_players, active_players, retention.
 

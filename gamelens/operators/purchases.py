@@ -172,3 +172,27 @@ def avg_price_by_platform(buys: DataFrame, sessions: DataFrame) -> DataFrame:
     return (joined.groupBy("platform")
             .agg(F.sum("n").alias("purchases"),
                  F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price")))
+
+
+def revenue_by_team_level(buys: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per team level of the game session: sessions, sessions with a purchase,
+    purchases, revenue, distinct paying players and revenue per session.
+
+    A session's level and player are the smallest over its marker rows. A
+    purchase belongs to its session whether or not its own player column is
+    set; purchases of sessions without markers have no level and are left out.
+    Purchases are reduced to one row per session before the join, and both
+    sides of the join are one row per session.
+    """
+    per_session = (dedup.purchases(buys).groupBy("user_session_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(usable_price("price")).alias("s")))
+    levels = (sessions.groupBy("user_session_id")
+              .agg(F.min("team_level").alias("team_level"), F.min("user_id").alias("user_id")))
+    joined = levels.join(per_session, "user_session_id", "left")
+    out = joined.groupBy("team_level").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("n").alias("paying_sessions"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(F.sum("s"), F.lit(0.0)).alias("revenue"),
+        F.count_distinct(F.when(F.col("n").isNotNull(), F.col("user_id"))).alias("buyers"))
+    return out.withColumn("revenue_per_session", F.col("revenue") / F.col("sessions"))

@@ -128,6 +128,23 @@ LEFT JOIN gu USING (user_id) LEFT JOIN cu USING (user_id)
 """
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.time_to_first_purchase(_t(spark, data_dir, "users"), _t(spark, data_dir, "buy_clicks"))
+
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH {USERS}, {PURCHASES},
+f AS (SELECT user_id, min(ts) AS first_purchase_ts, count(*) AS purchases FROM p
+      WHERE user_id IS NOT NULL GROUP BY 1),
+j AS (SELECT u.user_id, u.ts AS signup_ts, f.first_purchase_ts, f.purchases,
+             {seconds_between('u.ts', 'f.first_purchase_ts')} AS seconds_to_first_purchase
+      FROM u JOIN f USING (user_id))
+SELECT user_id, signup_ts, first_purchase_ts, seconds_to_first_purchase,
+       CAST(floor(seconds_to_first_purchase / 86400) AS BIGINT) AS days_to_first_purchase, purchases
+FROM j
+"""
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.weekly_retention(_t(spark, data_dir, "users"), _t(spark, data_dir, "user_sessions"))
 

@@ -168,6 +168,22 @@ FROM p JOIN sp USING (user_session_id) GROUP BY sp.platform
 """
 
 
+def revenue_by_team_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.revenue_by_team_level(_buys(spark, data_dir), read_table(spark, data_dir, "user_sessions"))
+
+
+REVENUE_BY_TEAM_LEVEL_SQL = f"""
+WITH {_PURCHASES},
+ps AS (SELECT user_session_id, count(*) AS n, sum({_USABLE}) AS s FROM p GROUP BY 1),
+lv AS (SELECT user_session_id, min(team_level) AS team_level, min(user_id) AS user_id
+       FROM user_sessions GROUP BY 1)
+SELECT team_level, count(*) AS sessions, count(n) AS paying_sessions, coalesce(sum(n), 0) AS purchases,
+       coalesce(sum(s), 0.0) AS revenue, count(DISTINCT CASE WHEN n IS NOT NULL THEN user_id END) AS buyers,
+       coalesce(sum(s), 0.0) / count(*) AS revenue_per_session
+FROM lv LEFT JOIN ps USING (user_session_id) GROUP BY team_level
+"""
+
+
 def purchases_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per UTC calendar date with the year kept."""
     return ops.purchases_per_day(_buys(spark, data_dir), by_year=True)

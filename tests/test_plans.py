@@ -18,7 +18,7 @@ PLANS = [
     chat.clustering_coefficients, chat.clustering_coefficients_all, chat.chat_session_summary,
     chat.reply_chains, chat.chain_participants, segmentation.user_features, segmentation.feature_density,
     classification.prepare_training, classification.split_train_test, activity.weekly_retention,
-    segmentation.monthly_features,
+    segmentation.monthly_features, activity.time_to_first_purchase, purchases.revenue_by_team_level,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -21,6 +21,7 @@ CASES = [
     (purchases.purchase_frequency, purchases.PURCHASE_FREQUENCY_SQL),
     (purchases.revenue_by_item, purchases.REVENUE_BY_ITEM_SQL),
     (purchases.avg_price_by_platform, purchases.AVG_PRICE_BY_PLATFORM_SQL),
+    (purchases.revenue_by_team_level, purchases.REVENUE_BY_TEAM_LEVEL_SQL),
     (engagement.ad_clicks_per_user, engagement.AD_CLICKS_PER_USER_SQL),
     (engagement.ad_clicks_per_session, engagement.AD_CLICKS_PER_SESSION_SQL),
     (engagement.top_ad_clickers, engagement.TOP_AD_CLICKERS_SQL),

@@ -23,6 +23,7 @@ CASES = [
     (activity.hot_key_report, activity.HOT_KEY_REPORT_SQL),
     (activity.team_level_progress, activity.TEAM_LEVEL_PROGRESS_SQL),
     (activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
+    (activity.time_to_first_purchase, activity.TIME_TO_FIRST_PURCHASE_SQL),
 ]
 
 
