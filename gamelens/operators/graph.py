@@ -100,6 +100,37 @@ def chat_session_summary(chat_sessions: DataFrame, items: DataFrame, responses:
                       "first_ts", "last_ts")
 
 
+def reply_delays(chat_sessions: DataFrame, items: DataFrame, responses: DataFrame,
+                 accuracy: int = 10_000) -> DataFrame:
+    """Per team: replies, mean, approximate median and 90th percentile of the
+    seconds from a message to a reply to it.
+
+    A reply counts once per reply message; its delay is the reply's message
+    time minus the parent's message time (microsecond precision, negative
+    when the clocks disagree), and its team owns the reply's room. Replies
+    whose message, parent or room is unknown are left out.
+
+    The quantiles come from ``percentile_approx``: a mergeable summary built
+    map-side, with a rank error of at most 1 / ``accuracy`` of a team's
+    replies, so a team that writes most messages never has its delays
+    gathered in one place. The mean is exact.
+    """
+    msgs = dedup.messages(items, ["session_id", "ts"])
+    reply = msgs.select("item_id", "session_id", F.col("ts").alias("reply_ts"))
+    parent = msgs.select(F.col("item_id").alias("parent_item_id"), F.col("ts").alias("parent_ts"))
+    delays = (responses.select("item_id", "parent_item_id").dropDuplicates(["item_id"])
+              .join(reply, "item_id").join(parent, "parent_item_id")
+              .join(owned_by(chat_sessions), "session_id")
+              .select("team_id", ((F.unix_micros("reply_ts") - F.unix_micros("parent_ts")) / 1e6)
+                      .alias("seconds")))
+    quantiles = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
+    return (delays.groupBy("team_id")
+            .agg(F.count(F.lit(1)).alias("replies"), F.avg("seconds").alias("avg_reply_seconds"),
+                 quantiles.alias("q"))
+            .select("team_id", "replies", "avg_reply_seconds", F.col("q")[0].alias("p50_reply_seconds"),
+                    F.col("q")[1].alias("p90_reply_seconds")))
+
+
 def interaction_strength(edges: DataFrame) -> DataFrame:
     """Per unordered pair of different players: edges each way and in total."""
     e = edges.where(F.col("src") != F.col("dst"))

@@ -113,6 +113,11 @@ SELECT cs.session_id, cs.team_id, coalesce(pr.messages, 0) AS messages, coalesce
 FROM chat_sessions cs LEFT JOIN pr USING (session_id)"""
 
 
+def reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.reply_delays(read_table(spark, data_dir, "chat_sessions"), _items(spark, data_dir),
+                              _responses(spark, data_dir))
+
+
 def reply_chains(spark: SparkSession, data_dir: str, length: int = 9) -> DataFrame:
     return paths.reply_chains(_responses(spark, data_dir), length)
 
