@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamelens.functions import utc_date
 from gamelens.operators import dedup
 from gamelens.operators.purchases import total_spent
+from gamelens.session import cut_lineage
 
 
 def approx_daily_active_users(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,10 +38,13 @@ def approx_top_clickers(clicks: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per player are exact (partial aggregation makes them cheap); the
     cut is placed at three quarters of ``share``, so every player at or above
-    ``share`` is kept and none below half of it can appear.
+    ``share`` is kept and none below half of it can appear. The per-player
+    counts are written once to the checkpoint folder, so the total and the
+    filter both read that small table instead of reading and deduplicating
+    the click table twice.
     """
     once = dedup.game_clicks(clicks)
-    per_user = once.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    per_user = cut_lineage(once.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks")))
     n_all = per_user.agg(F.sum("clicks")).scalar()
     return (per_user.where(F.col("user_id").isNotNull())
             .where(F.col("clicks") >= n_all * (0.75 * share))
