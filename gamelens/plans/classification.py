@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamelens.operators import classification as clf
 from gamelens.plans.sql_parts import ADS, CLICKS, PURCHASES, USABLE
-from gamelens.session import scratch_dir
+from gamelens.session import cut_lineage, scratch_dir
 from gamelens.sources import read_table, write_table
 
 
@@ -22,6 +22,15 @@ def _training(spark, data_dir):
                                 read_table(spark, data_dir, "game_clicks"), read_table(spark, data_dir, "ad_clicks"))
 
 
+def _written_training(spark, data_dir):
+    """The training table, written once to the checkpoint folder.
+
+    Fitting, validating and scoring each read the table again; it holds one
+    row per labelled buyer, far less than the click tables it is built from.
+    """
+    return cut_lineage(_training(spark, data_dir))
+
+
 def label_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labels(spark, data_dir)
 
@@ -60,15 +69,15 @@ SELECT user_id, label, CASE WHEN substr(md5('1:' || CAST(user_id AS VARCHAR)), 1
 
 
 def classify_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.classify_spenders(_training(spark, data_dir))
+    return clf.classify_spenders(_written_training(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.confusion_matrix(clf.classify_spenders(_training(spark, data_dir)))
+    return clf.confusion_matrix(clf.classify_spenders(_written_training(spark, data_dir)))
 
 
 def _train_rows(spark, data_dir):
-    split = clf.split_train_test(_training(spark, data_dir))
+    split = clf.split_train_test(_written_training(spark, data_dir))
     return split.where(F.col("split") == "train").drop("split")
 
 
