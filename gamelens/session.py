@@ -51,8 +51,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that lineage cuts are written to.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always used
-    when present. Only when it is unset (a local session, a test) is a fresh
-    folder made and registered.
+    when present. Only a local session (a test, a laptop run) with the setting
+    unset gets a fresh temporary folder of its own; on a cluster, a folder on
+    the driver's disk would be invisible to the executors, so the setting is
+    required there.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
@@ -62,6 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     folder = tempfile.mkdtemp(prefix="gamelens-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
