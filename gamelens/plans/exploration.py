@@ -15,7 +15,7 @@ from gamelens.sources import GAME_TABLES, read_tables, write_table
 
 
 # Reports are independent jobs; this many are written at the same time.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 def exploration_reports(tables: dict[str, DataFrame], buys: DataFrame | None = None,
