@@ -30,7 +30,7 @@ from gamelens.operators.purchases import spend_by_period, total_spent
 
 FEATURES = ("age", "total_spent", "ad_clicks")
 # Concurrent k-means fits in a sweep; each is a distributed Spark job of its own.
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def user_features(users: DataFrame, buys: DataFrame, ads: DataFrame) -> DataFrame:
