@@ -144,8 +144,8 @@ def segment_transitions(monthly: DataFrame, segments: Segments) -> DataFrame:
     Each player-month of ``monthly`` is assigned to its segment; a player seen
     in a month and in the calendar month after it counts once for the pair
     (segment then, segment next), staying in the same segment included.
-    ``share`` is the part of the month's from_cluster players who went to
-    to_cluster.
+    ``share`` is the part of the month's from_cluster players seen again in
+    the next month who are then in to_cluster.
 
     The next month of a player is a ``lead`` over the player's rows: one
     shuffle on user_id, and a player holds at most one row per month, so even
