@@ -10,6 +10,7 @@ counts are read back from the written tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from gamelens.sources import GAME_TABLES, SCHEMAS, read_table, write_table
 from gamelens.streaming.runner import table_stream
 
 CLICK_TABLES = (("game_clicks", "click_id"), ("buy_clicks", "tx_id"), ("ad_clicks", "tx_id"))
+# Independent table writes run this many at a time; each is a distributed job of its own.
+WRITE_THREADS = 8
 
 
 def _stack(frames):
@@ -32,16 +35,19 @@ def _stack(frames):
 
 def load_game_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the eight game tables with their declared schemas and write each, unchanged,
-    to ``out_dir/<table>``. Reports table_name, n_rows and n_columns of the written tables."""
+    to ``out_dir/<table>``. Reports table_name, n_rows and n_columns of the written tables.
+    The tables are written concurrently."""
     out_dir = out_dir or scratch_dir(spark, "tables")
-    frames = []
-    for name in GAME_TABLES:
+
+    def load(name):
         path = os.path.join(out_dir, name)
         write_table(read_table(spark, data_dir, name), path)
         written = spark.read.parquet(path)
-        frames.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(len(written.columns)).cast("int").alias("n_columns")))
-    return _stack(frames)
+        return written.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(written.columns)).cast("int").alias("n_columns"))
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        return _stack(list(pool.map(load, GAME_TABLES)))
 
 
 LOAD_GAME_TABLES_SQL = " UNION ALL ".join(
@@ -53,22 +59,26 @@ def ingest_click_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     """Split each click table into a clean table (complete rows, once per id) at
     ``out_dir/clean/<table>`` and a quarantine table (incomplete rows as they
     came, repeats kept) at ``out_dir/quarantine/<table>``.
-    Reports n_read, n_loaded and n_quarantined per table."""
+    Reports n_read, n_loaded and n_quarantined per table; the tables are
+    processed concurrently."""
     out_dir = out_dir or scratch_dir(spark, "ingest")
-    frames = []
-    for name, key in CLICK_TABLES:
+
+    def ingest(table):
+        name, key = table
         raw = read_table(spark, data_dir, name)
         ok = complete_row(raw)
         clean_path = os.path.join(out_dir, "clean", name)
         quarantine_path = os.path.join(out_dir, "quarantine", name)
         write_table(raw.where(ok).dropDuplicates([key]), clean_path)
         write_table(raw.where(~ok), quarantine_path)
-        frames.append(spark.range(1).select(
+        return spark.range(1).select(
             F.lit(name).alias("table_name"),
             raw.agg(F.count(F.lit(1))).scalar().alias("n_read"),
             spark.read.parquet(clean_path).agg(F.count(F.lit(1))).scalar().alias("n_loaded"),
-            spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar().alias("n_quarantined")))
-    return _stack(frames)
+            spark.read.parquet(quarantine_path).agg(F.count(F.lit(1))).scalar().alias("n_quarantined"))
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        return _stack(list(pool.map(ingest, CLICK_TABLES)))
 
 
 INGEST_CLICK_TABLES_SQL = " UNION ALL ".join(
@@ -90,18 +100,22 @@ def chat_edge_tables(items: DataFrame, chat_sessions: DataFrame, responses: Data
 
 def ingest_chat_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five relationship tables of the chat graph to ``out_dir/<relationship>``
-    (parallel reply edges kept) and report the edges of each."""
+    (parallel reply edges kept) and report the edges of each. The tables are
+    written concurrently."""
     out_dir = out_dir or scratch_dir(spark, "chat_graph")
     tables = chat_edge_tables(read_table(spark, data_dir, "chat_items"),
                               read_table(spark, data_dir, "chat_sessions"),
                               read_table(spark, data_dir, "chat_responses"))
-    frames = []
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         path = os.path.join(out_dir, name)
         write_table(df, path)
-        frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_edges"))
-                      .select(F.lit(name).alias("relationship"), "n_edges"))
-    return _stack(frames)
+        return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_edges"))
+                .select(F.lit(name).alias("relationship"), "n_edges"))
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        return _stack(list(pool.map(write, tables.items())))
 
 
 INGEST_CHAT_GRAPH_SQL = """WITH m AS (SELECT DISTINCT ON (item_id) * FROM chat_items),
