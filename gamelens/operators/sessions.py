@@ -80,6 +80,30 @@ def level_durations(level_events: DataFrame) -> DataFrame:
             .withColumn("duration_seconds", whole_seconds_between("start_ts", "end_ts")))
 
 
+def level_funnel(level_events: DataFrame) -> DataFrame:
+    """Per team level: teams_started (a start event at the level), teams_finished
+    (an end event), teams_started_next (started the level and also the level
+    after it) and finish_rate (finished / started).
+
+    Events are first reduced to one row per team and level; the next level is
+    an equi-join on (team, level), so the work grows with the team-levels and a
+    team with very many events is one row per level.
+    """
+    per_level = (level_events.groupBy("team_id", "team_level")
+                 .agg(F.max(F.col("event_type") == "start").alias("started"),
+                      F.max(F.col("event_type") == "end").alias("finished")))
+    next_started = (per_level.where(F.col("started"))
+                    .select("team_id", (F.col("team_level") - 1).alias("team_level"),
+                            F.lit(True).alias("started_next")))
+    joined = per_level.join(next_started, ["team_id", "team_level"], "left")
+    out = joined.groupBy("team_level").agg(
+        F.count_if(F.col("started")).alias("teams_started"),
+        F.count_if(F.col("finished")).alias("teams_finished"),
+        F.count_if(F.col("started") & F.col("started_next")).alias("teams_started_next"))
+    return out.withColumn("finish_rate", F.try_divide(F.col("teams_finished").cast("double"),
+                                                      F.col("teams_started").cast("double")))
+
+
 def next_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str,
                   partitions: int | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same ``key`` in ``order``

@@ -128,6 +128,24 @@ LEFT JOIN gu USING (user_id) LEFT JOIN cu USING (user_id)
 """
 
 
+def level_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.level_funnel(_t(spark, data_dir, "level_events"))
+
+
+LEVEL_FUNNEL_SQL = """
+WITH pl AS (SELECT team_id, team_level, bool_or(event_type = 'start') AS started,
+                   bool_or(event_type = 'end') AS finished
+            FROM level_events GROUP BY 1, 2),
+j AS (SELECT a.*, b.team_id IS NOT NULL AS started_next FROM pl a
+      LEFT JOIN pl b ON b.team_id = a.team_id AND b.team_level = a.team_level + 1 AND b.started)
+SELECT team_level, count(*) FILTER (WHERE started) AS teams_started,
+       count(*) FILTER (WHERE finished) AS teams_finished,
+       count(*) FILTER (WHERE started AND started_next) AS teams_started_next,
+       CAST(count(*) FILTER (WHERE finished) AS DOUBLE) / nullif(count(*) FILTER (WHERE started), 0) AS finish_rate
+FROM j GROUP BY team_level
+"""
+
+
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.time_to_first_purchase(_t(spark, data_dir, "users"), _t(spark, data_dir, "buy_clicks"))
 

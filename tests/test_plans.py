@@ -19,7 +19,7 @@ PLANS = [
     chat.reply_chains, chat.chain_participants, segmentation.user_features, segmentation.feature_density,
     classification.prepare_training, classification.split_train_test, activity.weekly_retention,
     segmentation.monthly_features, activity.time_to_first_purchase, purchases.revenue_by_team_level,
-    chat.reply_delays,
+    chat.reply_delays, activity.level_funnel,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -24,6 +24,7 @@ CASES = [
     (activity.team_level_progress, activity.TEAM_LEVEL_PROGRESS_SQL),
     (activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     (activity.time_to_first_purchase, activity.TIME_TO_FIRST_PURCHASE_SQL),
+    (activity.level_funnel, activity.LEVEL_FUNNEL_SQL),
 ]
 
 
@@ -81,3 +82,19 @@ def test_weekly_retention_small_case(spark):
            for r in weekly_retention(users, sessions).collect()}
     assert got == {(dt.date(2025, 5, 5), 0): (2, 1, 0.5), (dt.date(2025, 5, 5), 2): (2, 1, 0.5),
                    (dt.date(2025, 5, 12), 0): (1, 1, 1.0)}
+
+
+def test_level_funnel_small_case(spark):
+    import datetime as dt
+    from gamelens.operators.sessions import level_funnel
+    t = dt.datetime(2025, 5, 5)
+    # Made-up level events: team 1 starts level 1 twice, finishes it and starts
+    # level 2; team 2 starts level 1 only and has an end row at level 3 without a
+    # start; team 3 starts level 1 and then level 3, skipping level 2.
+    rows = [(1, 1, "start"), (1, 1, "start"), (1, 1, "end"), (1, 2, "start"),
+            (2, 1, "start"), (2, 3, "end"), (3, 1, "start"), (3, 3, "start")]
+    events = spark.createDataFrame([(i, t, team, level, kind) for i, (team, level, kind) in enumerate(rows)],
+                                   "event_id bigint, ts timestamp, team_id bigint, team_level int, event_type string")
+    got = {r.team_level: (r.teams_started, r.teams_finished, r.teams_started_next, r.finish_rate)
+           for r in level_funnel(events).collect()}
+    assert got == {1: (3, 1, 1, 1 / 3), 2: (1, 0, 0, 0.0), 3: (1, 1, 0, 1.0)}
