@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lineage cuts are written to the shared checkpoint folder; Spark deletes
+    # a cut's files once no DataFrame refers to it, so a long session does not
+    # pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
