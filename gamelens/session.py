@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import shutil
 import tempfile
+import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic and adaptive execution
 # (partition coalescing after small shuffles, splitting of skewed join partitions).
@@ -20,10 +23,6 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Lineage cuts are written to the shared checkpoint folder; Spark deletes
-    # a cut's files once no DataFrame refers to it, so a long session does not
-    # pile them up.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,7 +51,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "gamelens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder that lineage cuts are written to.
+    """The shared folder that intermediate tables are written to.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always used
     when present. Only a local session (a test, a laptop run) with the setting
@@ -63,38 +62,58 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     folder = tempfile.mkdtemp(prefix="gamelens-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    return folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty sub-folder of the checkpoint folder for a job's written tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        # Remote file systems: a unique child path; Spark creates it on write.
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and continue from the written copy.
-
-    Used where a plan would otherwise grow with every iteration, and where a
-    non-deterministic step (such as a range partitioning's partition ids)
-    must be computed once and read consistently.
+    """A new path in the checkpoint folder for a job's written tables; Spark creates it on write."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+# Folders of the cuts that are still in use, by the DataFrame that reads them.
+_cuts: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and continue from the written copy.
+
+    Used where a plan would otherwise grow with every iteration, where several
+    passes read the same rows, and where a non-deterministic step must be
+    computed once. The planner sees the true size of the copy, and a lost
+    executor costs nothing that was written. Loops pass the previous cut as
+    ``replaces``; its files are deleted once the new copy is written. The
+    others go when the process ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "cut")
+    df.write.parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _cuts[copy] = path
+    atexit.register(_delete, spark, path)
+    if replaces is not None:
+        release(replaces)
+    return copy
+
+
+def release(cut: DataFrame) -> None:
+    """Delete the files of a lineage cut that nothing reads any more."""
+    path = _cuts.pop(cut, None)
+    if path is not None:
+        _delete(cut.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
+    if context._jsc is None:
+        # The session has ended. A local one wrote to this machine; of a cluster's
+        # shared folder, what is left is for its own clean-up.
+        if context.master.startswith("local"):
+            shutil.rmtree(path, ignore_errors=True)
+        return
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,9 +1,12 @@
 """Where lineage cuts and job outputs go: the configured shared folder, a
 temporary folder for a local session, and an error on a cluster without one."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
-from gamelens.session import checkpoint_dir
+from gamelens.session import checkpoint_dir, cut_lineage, scratch_dir
 
 
 class _Conf:
@@ -20,17 +23,10 @@ class _Conf:
 class _Context:
     def __init__(self, master):
         self.master = master
-        self.folder = None
 
     def getConf(self):
         return _Conf({})
 
-    def setCheckpointDir(self, folder):
-        self.folder = folder
-
-    def getCheckpointDir(self):
-        return self.folder
-
 
 class _Session:
     """Stands in for a SparkSession: only the settings checkpoint_dir reads."""
@@ -43,7 +39,7 @@ class _Session:
 def test_configured_folder_is_used():
     session = _Session("spark://cluster:7077", {"spark.checkpoint.dir": "hdfs:///shared/ck"})
     assert checkpoint_dir(session) == "hdfs:///shared/ck"
-    assert session.sparkContext.folder == "hdfs:///shared/ck"
+    assert scratch_dir(session, "job").startswith("hdfs:///shared/ck/job-")
 
 
 def test_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
@@ -57,3 +53,15 @@ def test_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
 def test_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_dir(_Session("yarn"))
+
+
+def test_loops_leave_no_stale_cuts_and_keep_true_size_estimates(spark):
+    folder = checkpoint_dir(spark)
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    rows = cut_lineage(spark.range(1000).select("id", (F.col("id") + 1).alias("next")))
+    for _ in range(30):
+        other = rows.select(F.col("id").alias("next"), F.col("next").alias("after"))
+        rows = cut_lineage(rows.join(other, "next", "left").select("id", "next"), replaces=rows)
+    assert len(set(os.listdir(folder)) - before) == 1
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert rows.count() == 1000 and estimate < 200_000
