@@ -1,9 +1,13 @@
-"""Views of Arrow text columns as NumPy bytes, shared by the operators that scan bytes."""
+"""Work on whole Arrow batches: text columns as NumPy bytes, and columns added by Python."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,3 +31,30 @@ def words_at(data: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     data = np.ascontiguousarray(data)
     return np.ndarray((len(data) - 7,), np.uint64, data, strides=(1,))
+
+
+def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+    """Add columns that Python works out from whole Arrow batches, keeping every row and its other columns.
+
+    ``begin`` runs once per task and returns the function that turns a batch into
+    the new columns, declared in ``new`` as "name type, ...". As with withColumn,
+    a column of the same name is replaced.
+    """
+    added = StructType.fromDDL(new)
+    kept = [f for f in df.schema.fields if f.name.lower() not in {a.name.lower() for a in added}]
+    names = [f.name for f in kept]
+    schema = StructType(kept + added.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = begin()
+        for batch in batches:
+            columns = [batch[n] for n in names] + [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text of a batch; a null is empty."""
+    for text in batch["text"].cast(pa.binary()):
+        yield text.as_py() or b""

@@ -280,30 +280,31 @@ def _cutter(length: int):
                 removed.append(int((end - first).sum()))
                 spans.append([{"first": a, "end": b} for a, b in zip(first.tolist(), end.tolist())])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["tag"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                [batch["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
-                names=["doc_id", "tag", "kept", "n_removed", "spans"])
+                names=["row", "kept", "n_removed", "spans"])
     return run
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Cut every string of ``length`` bytes that also starts earlier out of ``text``.
 
-    Takes doc_id and text; other columns are ignored. Returns doc_id, tag (a hash
-    of the text, which tells apart rows of equal id), kept (the bytes left,
-    possibly part of a character at a cut), n_removed, and spans, the maximal
-    removed runs as byte offsets. One row per input row:
+    Takes doc_id, text and any other columns. Returns, for each input row, ``row``
+    (a struct of all its columns but the text), kept (the bytes left, possibly
+    part of a character at a cut), n_removed, and spans, the maximal removed runs
+    as byte offsets:
 
     * a null text is empty; a null id comes before all others;
     * rows with equal id and text get equal results and don't remove each other;
-      rows with equal id and other texts are separate documents in the order of tag;
+      rows with equal id and other texts are separate documents in the order of a hash;
     * texts under ``length`` bytes stay whole.
     """
-    spark = docs.sparkSession
     texts = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
         F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << TAG_BITS)).alias("tag"))
+    row_type = texts.schema["row"].dataType.simpleString()
     samples = (texts.select("doc", "tag", "text")
                .mapInArrow(_sampler(length), "opening long, around long, doc long, place long"))
     same_opening = Window.partitionBy("opening")
@@ -318,7 +319,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("tag")
     to_sort = (repeated.where("not later").groupBy("doc", tag)
                .agg(F.collect_list(F.struct("opening", "place")).alias("samples")))
-    tuples = (by_doc.join(to_sort, ["doc", "tag"]).select("doc", "text", "samples")
+    # Both joins read the whole rows, so that the texts are shuffled once.
+    tuples = (by_doc.join(to_sort, ["doc", "tag"])
               .mapInArrow(_surroundings(length), "opening long, doc long, place long, suffix binary, before binary"))
     induced = (tuples.repartition("opening").sortWithinPartitions("opening", "suffix")
                .mapInArrow(_inducer(length), "doc long, tag long, first long, more long"))
@@ -327,6 +329,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         F.shiftright("place", TAG_BITS).bitwiseAND((1 << SPAN_BITS) - 1).alias("more"))
     ranges = (induced.unionByName(copied).groupBy("doc", "tag")
               .agg(F.collect_list(F.struct("first", "more")).alias("ranges")))
-    return (by_doc.join(ranges, ["doc", "tag"], "left").select("doc_id", "tag", "text", "ranges")
-            .mapInArrow(_cutter(length), "doc_id long, tag long, kept binary, n_removed long, "
+    return (by_doc.join(ranges, ["doc", "tag"], "left")
+            .mapInArrow(_cutter(length), f"row {row_type}, kept binary, n_removed long, "
                                          "spans array<struct<first: long, end: long>>"))
