@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from gamelens.llm.buffers import add_columns, texts
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 LONG = 2048  # bytes of a word from which it is encoded by parts
 LEAF = 512  # symbols that are merged in one go
 # Visible ASCII and Latin letters: composed, and lower-cased one by one, so that a

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number of well-spread bits, for multiplicative hashing
+
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes back to back, and the n + 1 offsets that cut them into rows.
@@ -58,3 +60,20 @@ def texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of a batch; a null is empty."""
     for text in batch["text"].cast(pa.binary()):
         yield text.as_py() or b""
+
+
+class SpanHashes:
+    """Hashes of any spans of a byte array, from running sums; equal bytes have equal hashes wherever they stand."""
+
+    BASE = 0xD6E8FEB86659FD93
+
+    def __init__(self, longest: int):
+        numbers = np.arange(1, 257, dtype=np.uint64) * MIX
+        numbers ^= numbers >> np.uint64(29)
+        self.numbers = numbers * np.uint64(0xBF58476D1CE4E5B9)
+        self.up, self.down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(longest, base, np.uint64)))
+                              for base in (self.BASE, pow(self.BASE, -1, 1 << 64)))
+
+    def of(self, data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        sums = np.append(np.uint64(0), np.cumsum(self.numbers[data] * self.up[:len(data)]))
+        return (sums[end] - sums[first]) * self.down[first]

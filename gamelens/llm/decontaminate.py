@@ -21,7 +21,7 @@ from gamelens.llm.buffers import add_columns, texts
 
 BASE = np.uint64(0x100000001B3)
 BLOCK_BYTES = 32 << 20  # text of benchmark items that is broadcast at a time
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 SKIPPED = -1
 _NOT_TEXT = re.compile(r"[\W_]+")
 

@@ -21,7 +21,7 @@ from gamelens.llm.buffers import add_columns, texts
 
 BUCKETS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 1 << 19  # distinct words kept per task before the cache starts anew
+CACHED_WORDS = 1 << 18  # distinct words kept per task before the cache starts anew
 # The outline of a word: letters, capitals and digits as a, A and 0, runs of one character as one.
 _KINDS = bytes(97 if chr(b).islower() or b > 127 else 65 if chr(b).isupper() else 48 if chr(b).isdigit() else b
                for b in range(256))

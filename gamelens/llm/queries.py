@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import bpe, decontaminate, quality_classifier, simhash, suffix_dedup
+from gamelens.llm import (bpe, chunk_dedup, decontaminate, extraction, language_id, quality_classifier, quality_rules,
+                          simhash, suffix_dedup)
 
 GOOD = 0.3  # score from which a text passes for good
 
@@ -70,3 +71,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.find_leaks(docs, table(spark, data_dir, "benchmark"))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"),
                         F.col("leaks.item_id").alias("item_ids"), F.array_max("leaks.coverage").alias("coverage"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, by its text, markup and address."""
+    languages = language_id.learn_languages(table(spark, data_dir, "documents"))
+    return language_id.identify(table(spark, data_dir, "pages").select("page_id", "url", "html"), *languages)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes of it are passages that earlier documents have, and a digest of the rest."""
+    found = chunk_dedup.remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_removed", F.octet_length("text").cast("long").alias("n_kept"),
+                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition figures of every document, and whether it passes."""
+    return quality_rules.repetition(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

@@ -29,10 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelens.llm.buffers import byte_view, words_at
+from gamelens.llm.buffers import MIX, SpanHashes, byte_view, words_at
 from gamelens.session import cut_lineage
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
 OPENING = 32  # bytes that two samples must share before their surroundings are compared
 CHUNK = 1 << 20  # bytes hashed at a time, so that temporary arrays stay small
 ROWS = 50_000  # sorted tuples taken into one induction, more only if they share an opening
@@ -42,19 +41,6 @@ ROWS = 50_000  # sorted tuples taken into one induction, more only if they share
 AT_BITS, LEFT_BITS, SPAN_BITS, TAG_BITS = 32, 8, 8, 15
 
 
-def _byte_numbers() -> np.ndarray:
-    """A well-mixed number for each byte value."""
-    x = (np.arange(1, 257, dtype=np.uint64)) * MIX
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
-
-
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values, by doubling."""
     size = 1
@@ -72,10 +58,7 @@ def sample_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[
     the first, a hash of its opening and one of all bytes of the strings it serves.
     """
     width = length - OPENING + 1
-    numbers = _byte_numbers()
-    base = np.uint64(0xD6E8FEB86659FD93)
-    inverse = np.uint64(pow(int(base), -1, 1 << 64))
-    up, down = _powers(base, CHUNK + 2 * length), _powers(inverse, CHUNK + 2 * length)
+    hashes = SpanHashes(CHUNK + 2 * length)
     out: dict[str, list[np.ndarray]] = {k: [] for k in ("row", "at", "left", "span", "opening", "around")}
     for start in range(0, max(0, len(data) - length + 1), CHUNK):
         part = data[start:start + CHUNK + length - 1]
@@ -99,8 +82,7 @@ def sample_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[
             for k in range(0, OPENING, 8):
                 opening = (opening ^ eight[sample + k]) * MIX
                 opening ^= opening >> np.uint64(31)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(numbers[part] * up[:len(part)])])
-            around = (sums[last + length] - sums[first]) * down[first]
+            around = hashes.of(part, first, last + length)
             around = (around ^ (last - first).astype(np.uint64)) * MIX
         for key, value in zip(out, (row, first + start - offsets[row], sample - first, last - first,
                                     opening.view(np.int64), around.view(np.int64))):
@@ -115,8 +97,18 @@ def _sampler(length: int):
             place = ((s["at"] << LEFT_BITS | s["left"]) << SPAN_BITS | s["span"]) << TAG_BITS
             place |= batch["tag"].to_numpy()[s["row"]]
             doc = batch["doc"].to_numpy()[s["row"]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (s["opening"], s["around"], doc, place)],
-                                             names=["opening", "around", "doc", "place"])
+            opening, around = s["opening"], s["around"]
+            # Members of a class that follow another in this batch are settled, so
+            # they need not meet the others: deal them out evenly.
+            order = np.lexsort((place, doc, around, opening))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(opening[order]) != 0) | (np.diff(around[order]) != 0)
+            first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
+            settled = np.zeros(len(order), bool)
+            settled[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+            opening[settled] = ((doc ^ place).view(np.uint64) * MIX).view(np.int64)[settled]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (opening, around, doc, place, settled)],
+                                             names=["opening", "around", "doc", "place", "settled"])
     return run
 
 
@@ -306,12 +298,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << TAG_BITS)).alias("tag"))
     row_type = texts.schema["row"].dataType.simpleString()
     samples = (texts.select("doc", "tag", "text")
-               .mapInArrow(_sampler(length), "opening long, around long, doc long, place long"))
+               .mapInArrow(_sampler(length), "opening long, around long, doc long, place long, settled boolean"))
     same_opening = Window.partitionBy("opening")
     same_class = Window.partitionBy("opening", "around").orderBy("doc", "place")
     repeated = (samples.repartition("opening").sortWithinPartitions("opening", "around", "doc", "place")
                 .withColumn("others", F.min("around").over(same_opening) != F.max("around").over(same_opening))
-                .withColumn("later", F.rank().over(same_class) > 1)
+                .withColumn("later", F.col("settled") | (F.rank().over(same_class) > 1))
                 .where("later or others"))
     repeated = cut_lineage(repeated)
 
