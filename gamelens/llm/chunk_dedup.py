@@ -18,6 +18,7 @@ from gamelens.llm.buffers import MIX, SpanHashes, add_columns, texts
 from gamelens.session import cut_lineage
 
 PART = 1 << 20  # bytes hashed at a time; longer texts are also cut here
+SIZE_BITS = 21  # a chunk's place is its first byte and, in the lower bits, its size
 GEAR = (np.arange(1, 257, dtype=np.uint64) * MIX * MIX >> np.uint64(32)).astype(np.uint32)
 
 
@@ -39,33 +40,33 @@ def cut_points(data: np.ndarray, bits: int) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, bits: int) -> DataFrame:
-    """digest, doc, first and size of every chunk, and whether an earlier one of its batch is equal."""
+    """digest, doc and place of every chunk, and whether an earlier one of its batch is equal."""
     def run(batches):
         hashes = SpanHashes(PART)
         for batch in batches:
-            found = [[np.zeros(0, np.int64)] * 4]
+            found = [[np.zeros(0, np.int64)] * 3]
             for doc, text in zip(batch["doc"].to_pylist(), texts(batch)):
                 for start in range(0, len(text), PART):
                     data = np.frombuffer(text, np.uint8)[start:start + PART]
                     end = cut_points(data, bits)
                     first = np.append(0, end[:-1])
                     digest = (hashes.of(data, first, end) ^ (end - first).astype(np.uint64)) * MIX
-                    found.append([digest.view(np.int64), np.full(len(end), doc), first + start, end - first])
-            digest, doc, first, size = (np.concatenate(c) for c in zip(*found))
+                    found.append([digest.view(np.int64), np.full(len(end), doc),
+                                  first + start << SIZE_BITS | end - first])
+            digest, doc, place = (np.concatenate(c) for c in zip(*found))
             # Copies of an earlier chunk of this batch are settled and dealt out evenly.
-            order = np.lexsort((first, doc, digest))
+            order = np.lexsort((place, doc, digest))
             new = np.append(True, np.diff(digest[order]) != 0)[:len(order)]
             head = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
             settled = np.zeros(len(order), bool)
-            settled[order] = (doc[order] != doc[head]) | (first[order] != first[head])
-            digest[settled] = ((doc + first * 31).view(np.uint64) * MIX).view(np.int64)[settled]
+            settled[order] = (doc[order] != doc[head]) | (place[order] != place[head])
+            digest[settled] = ((doc ^ place * 31).view(np.uint64) * MIX).view(np.int64)[settled]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest), pa.array(doc), pa.array(first), pa.array(size), pa.array(settled)],
-                names=["digest", "doc", "first", "size", "settled"])
-    return docs.mapInArrow(run, "digest long, doc long, first long, size long, settled boolean")
+                [pa.array(x) for x in (digest, doc, place, settled)], names=["digest", "doc", "place", "settled"])
+    return docs.mapInArrow(run, "digest long, doc long, place long, settled boolean")
 
 
-def remove_repeated_chunks(docs: DataFrame, bits: int = 5, shortest: int = 120) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, bits: int = 4, shortest: int = 100) -> DataFrame:
     """Replace ``text`` by what is left of it, and add n_removed (bytes) for every row.
 
     Chunks average 2**bits bytes; copies go in runs of ``shortest`` bytes or more.
@@ -76,9 +77,9 @@ def remove_repeated_chunks(docs: DataFrame, bits: int = 5, shortest: int = 120)
     keyed = docs.withColumns({"text": F.coalesce("text", F.lit("")),
                               "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))})
     found = chunks(keyed.select("doc", "text"), bits)
-    equal = Window.partitionBy("digest").orderBy("doc", "first")
+    equal = Window.partitionBy("digest").orderBy("doc", "place")
     copies = (found.withColumn("later", F.col("settled") | (F.rank().over(equal) > 1)).where("later")
-              .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("first", "size"))).alias("copies")))
+              .groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("copies")))
     joined = keyed.join(cut_lineage(copies), "doc", "left")
 
     def work(batch):
@@ -88,7 +89,8 @@ def remove_repeated_chunks(docs: DataFrame, bits: int = 5, shortest: int = 120)
                 kept.append(text.decode())
                 removed.append(0)
                 continue
-            first, size = (copied.values.field(c).to_numpy() for c in ("first", "size"))
+            place = copied.values.to_numpy()
+            first, size = place >> SIZE_BITS, place & (1 << SIZE_BITS) - 1
             new = np.append(True, first[1:] != (first + size)[:-1])
             first, end = first[new], (first + size)[np.append(new[1:], True)]
             long = end - first >= shortest
