@@ -34,9 +34,8 @@ def normalise_country(country="country") -> Column:
 
 
 def normalise_category(category="ad_category") -> Column:
-    """Trimmed, lower-case ad category; null when empty."""
-    c = F.lower(F.trim(_col(category)))
-    return F.when(c != "", c)
+    """Trimmed, lower-case ad category."""
+    return F.lower(F.trim(_col(category)))
 
 
 def complete_row(df: DataFrame, subset=None) -> Column:

@@ -12,12 +12,12 @@ from gamelens.session import cut_lineage
 
 
 def approx_daily_active_users(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct active players per UTC day by HyperLogLog++ (relative error ``rsd``).
+    """Distinct active players per UTC day with a click, by HyperLogLog++ (relative error ``rsd``).
 
     Sketches merge map-side, so neither repeats nor a hot day need a shuffle
     of raw rows.
     """
-    return (clicks.where(F.col("user_id").isNotNull()).groupBy(utc_date("ts").alias("day"))
+    return (clicks.groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("active_users")))
 
 

@@ -11,10 +11,6 @@ from gamelens.operators import dedup
 from gamelens.operators.purchases import player_purchases
 
 
-# A caller's country lookup up to this many rows is broadcast to the join.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
 def user_age(users: DataFrame) -> DataFrame:
     """Age in whole years (half up) at the sign-up timestamp; users without dob left out."""
     return (dedup.users(users).where(F.col("dob").isNotNull())
@@ -26,8 +22,8 @@ def with_continent(users: DataFrame, lookup: DataFrame | None = None, keep_unmap
 
     The country table (by default the ISO 3166-1 assignment, about 250 rows)
     is broadcast to a hash join with the players. A caller's ``lookup``
-    (country, continent_code, continent) replaces it and is broadcast when its
-    row count is within ``LOOKUP_BROADCAST_ROWS``, else left to the planner.
+    (country, continent_code, continent) replaces it; how to join it is left to
+    the planner.
     Unmapped users are dropped unless ``keep_unmapped``.
     """
     base = dedup.users(users, ["country"]).select("user_id", normalise_country("country").alias("country"))
@@ -35,8 +31,6 @@ def with_continent(users: DataFrame, lookup: DataFrame | None = None, keep_unmap
         table = F.broadcast(continent_lookup(users.sparkSession))
     else:
         table = lookup.select("country", "continent_code", "continent")
-        if table.count() <= LOOKUP_BROADCAST_ROWS:
-            table = F.broadcast(table)
     how = "left" if keep_unmapped else "inner"
     return base.join(table, "country", how).select("user_id", "country", "continent_code", "continent")
 

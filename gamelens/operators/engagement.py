@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.functions import normalise_category, ratio_half_up
+from gamelens.functions import normalise_category, ratio_half_up, usable_price
 from gamelens.operators import dedup
 from gamelens.operators.purchases import session_platforms
 from gamelens.operators.ranking import top_n
+from gamelens.session import cut_lineage
 
 
 def ad_clicks_per_user(ads: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def ad_category_by_platform(ads: DataFrame, sessions: DataFrame) -> DataFrame:
     clicks = (dedup.ad_clicks(ads, ["user_session_id", "user_id", "ad_category"])
               .select("user_session_id", "user_id", normalise_category("ad_category").alias("category"))
               .where(F.col("category").isNotNull()))
-    joined = clicks.join(session_platforms(sessions), "user_session_id")
+    # Both sides are written, so that a session with very many clicks can be split.
+    joined = cut_lineage(clicks).join(cut_lineage(session_platforms(sessions)), "user_session_id")
     return (joined.groupBy("platform", "category")
             .agg(F.count(F.lit(1)).alias("ad_clicks"), F.count_distinct("user_id").alias("users")))
 
@@ -84,3 +86,30 @@ def ad_to_purchase_sessions(ads: DataFrame, buys: DataFrame, sessions: DataFrame
         .alias("purchase_rate_with_ad"),
         F.try_divide(F.col("other_sessions_with_purchase").cast("double"), F.col("other_sessions"))
         .alias("purchase_rate_without_ad"))
+
+
+def spend_after_ad_click(buys: DataFrame, ads: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per player, purchases and spend within ``minutes`` after an ad click, and all others.
+
+    Time is cut into windows of that length. A purchase follows an ad if the
+    first ad click of its window isn't later, or the last one of the window
+    before is recent enough. So a player's ad clicks are first summed up to one
+    row per window, and no click is paired with every purchase.
+    """
+    length = minutes * 60_000_000
+    window = F.floor(F.unix_micros("ts") / length)
+    clicks = ads.where("user_id is not null").select("user_id", window.alias("window"), F.unix_micros("ts").alias("at"))
+    near = (clicks.groupBy("user_id", "window").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .select("user_id", F.inline(F.array(
+                F.struct("window", "first", F.lit(None).cast("bigint").alias("last")),
+                F.struct((F.col("window") + 1).alias("window"), F.lit(None).cast("bigint").alias("first"), "last"))))
+            .groupBy("user_id", "window").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    bought = (dedup.purchases(buys, ["user_id", "ts", "price"]).where("user_id is not null")
+              .select("user_id", window.alias("window"), F.unix_micros("ts").alias("at"), usable_price("price").alias("price")))
+    follows = F.coalesce(F.col("first") <= F.col("at"), F.lit(False)) | F.coalesce(
+        F.col("last") >= F.col("at") - length, F.lit(False))
+    spend = lambda on: F.coalesce(F.sum(F.when(on, F.col("price"))), F.lit(0.0))
+    return (cut_lineage(bought).join(cut_lineage(near), ["user_id", "window"], "left").withColumn("follows", follows)
+            .groupBy("user_id").agg(
+                F.count_if("follows").alias("purchases_after_ad"), spend(F.col("follows")).alias("spend_after_ad"),
+                F.count_if(~F.col("follows")).alias("other_purchases"), spend(~F.col("follows")).alias("other_spend")))

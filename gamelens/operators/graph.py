@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gamelens.operators import dedup
 from gamelens.operators.ranking import top_n
+from gamelens.session import cut_lineage
 
 
 # ---------------------------------------------------------------- relationships
@@ -45,10 +46,11 @@ def interaction_edges(responses: DataFrame, items: DataFrame) -> DataFrame:
     parent author. Self-loops are kept; parallel replies give parallel edges.
 
     Two equi-joins with the author table. A much-replied message is a hot key
-    on the reply side only (the author side has one row per message), which
-    adaptive execution splits as a skewed join partition.
+    on the reply side only (the author side has one row per message). The author
+    table is written first: adaptive execution splits a skewed partition only
+    where the join's stage does nothing else with it.
     """
-    authors = create_chat(items)
+    authors = cut_lineage(create_chat(items))
     src = authors.select(F.col("item_id").alias("a_item"), F.col("user_id").alias("src"))
     dst = authors.select(F.col("item_id").alias("b_item"), F.col("user_id").alias("dst"))
     return (response_to(responses)
@@ -115,7 +117,8 @@ def reply_delays(chat_sessions: DataFrame, items: DataFrame, responses: DataFram
     replies, so a team that writes most messages never has its delays
     gathered in one place. The mean is exact.
     """
-    msgs = dedup.messages(items, ["session_id", "ts"])
+    # Written once, so that the replies to one popular message can be split.
+    msgs = cut_lineage(dedup.messages(items, ["session_id", "ts"]))
     reply = msgs.select("item_id", "session_id", F.col("ts").alias("reply_ts"))
     parent = msgs.select(F.col("item_id").alias("parent_item_id"), F.col("ts").alias("parent_ts"))
     delays = (responses.select("item_id", "parent_item_id").dropDuplicates(["item_id"])
@@ -191,8 +194,9 @@ def _links_all(simple: DataFrame) -> DataFrame:
     lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
     und = (simple.groupBy(lo.alias("x"), hi.alias("y"))
            .agg(F.max(F.col("src") == lo).alias("xy"), F.max(F.col("src") == hi).alias("yx")))
+    und = cut_lineage(und)
     ends = und.select(F.col("x").alias("v")).unionAll(und.select(F.col("y").alias("v")))
-    degree = ends.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
+    degree = cut_lineage(ends.groupBy("v").agg(F.count(F.lit(1)).alias("d")))
     ranked = (und.join(degree.select(F.col("v").alias("x"), F.col("d").alias("dx")), "x")
               .join(degree.select(F.col("v").alias("y"), F.col("d").alias("dy")), "y"))
     x_first = F.struct("dx", "x") < F.struct("dy", "y")

@@ -172,7 +172,7 @@ def hot_key_share(df: DataFrame, id_col: str, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"),
                     F.col("top.user_id").alias("top_user_id"),
                     (-F.col("top.neg_n")).alias("top_rows"),
-                    F.col("n_rows"),
+                    F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                     F.try_divide((-F.col("top.neg_n")).cast("double"), F.col("n_rows")).alias("share")))
 
 

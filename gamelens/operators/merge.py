@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch with at most this many distinct keys is broadcast to probe the target,
-# so the target is scanned, not shuffled.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 def _existing(spark, target_path: str):
     try:
@@ -33,12 +29,7 @@ def merge_batch(batch: DataFrame, batch_id: int, target_path: str, key: str) ->
     fresh = batch.dropDuplicates([key])
     target = _existing(spark, target_path)
     if target is not None:
-        earlier = target.where(F.col("_batch") < batch_id).select(key)
-        keys = fresh.select(key)
-        n_keys = keys.count()
-        if n_keys <= BROADCAST_KEYS_LIMIT:
-            earlier = earlier.join(F.broadcast(keys), key, "left_semi")
-        fresh = fresh.join(earlier, key, "left_anti")
+        fresh = fresh.join(target.where(F.col("_batch") < batch_id).select(key), key, "left_anti")
     fresh.write.mode("overwrite").parquet(f"{target_path}/_batch={batch_id}")
 
 

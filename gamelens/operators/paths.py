@@ -104,8 +104,9 @@ def reply_chains(responses: DataFrame, length: int = 9) -> DataFrame:
 
 def _authored(paths: DataFrame, items: DataFrame) -> DataFrame:
     """One row per node sequence and distinct authored message on it."""
-    on_path = paths.select("items", "mult", F.explode(F.array_distinct("items")).alias("item_id"))
-    return on_path.join(create_chat(items), "item_id")
+    on_path = paths.select("*", F.explode(F.array_distinct("items")).alias("item_id"))
+    # A root lies on very many paths; against written authors its rows can be split.
+    return on_path.join(cut_lineage(create_chat(items)), "item_id")
 
 
 def chain_participants(responses: DataFrame, items: DataFrame, length: int = 9) -> DataFrame:
@@ -114,20 +115,17 @@ def chain_participants(responses: DataFrame, items: DataFrame, length: int = 9)
     return _expand(authored).select("items", "item_id", "user_id")
 
 
-def longest_paths(responses: DataFrame, max_length: int | None = None) -> tuple[DataFrame, int]:
+def longest_paths(responses: DataFrame) -> tuple[DataFrame, int]:
     """Node sequences of the longest paths and their length L (0 without edges).
 
     Doubles the path length until no path is left, then fixes the remaining
     binary digits of L from the largest down. Each step ends with one
-    emptiness check, the loop's only driver-side action. ``max_length`` is a
-    guard: paths longer than it raise instead of returning a shorter "longest".
+    emptiness check, the loop's only driver-side action.
     """
     powers = [_cut(_single_edges(folded_edges(responses)))]
     if powers[0].isEmpty():
         return powers[0].select("items", "mult"), 0
     while True:
-        if max_length is not None and 2 ** len(powers) > 2 * max_length:
-            raise RuntimeError(f"paths longer than {max_length} edges exist")
         nxt = _cut(_join_paths(powers[-1], powers[-1]))
         if nxt.isEmpty():
             break
@@ -137,17 +135,15 @@ def longest_paths(responses: DataFrame, max_length: int | None = None) -> tuple[
         candidate = _cut(_join_paths(best, powers[j]))
         if not candidate.isEmpty():
             best, length = candidate, length + 2 ** j
-    if max_length is not None and length > max_length:
-        raise RuntimeError(f"paths longer than {max_length} edges exist")
     return best.select("items", "mult"), length
 
 
-def longest_chains(responses: DataFrame, items: DataFrame, max_length: int | None = None) -> DataFrame:
+def longest_chains(responses: DataFrame, items: DataFrame) -> DataFrame:
     """The longest reply paths: items, length, n_users (distinct authors on the path)."""
-    paths, length = longest_paths(responses, max_length)
-    users = (_authored(paths, items).groupBy("items")
-             .agg(F.count_distinct("user_id").alias("n_users")))
-    scored = (paths.join(users, "items", "left")
+    paths, length = longest_paths(responses)
+    paths = _cut(paths.withColumn("path", F.monotonically_increasing_id()))
+    users = _authored(paths, items).groupBy("path").agg(F.count_distinct("user_id").alias("n_users"))
+    scored = (paths.join(users, "path", "left")
               .select("items", "mult", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users")))
     return _expand(scored).select("items", F.lit(length).cast("int").alias("length"), "n_users")
 
@@ -155,38 +151,28 @@ def longest_chains(responses: DataFrame, items: DataFrame, max_length: int | Non
 def thread_roots(items: DataFrame, responses: DataFrame) -> DataFrame:
     """For every message, the root of its reply thread and its depth below it.
 
-    Pointer doubling: every message points to an ancestor at a known
-    distance, and each round replaces that pointer by the ancestor's own
-    pointer, doubling the distance covered. Rounds stop when every pointer
-    has reached a message without parent; a thread of depth d needs about
-    log2(d) rounds. Messages whose parents run into a cycle never reach a
-    root; once the distance covered exceeds the number of messages they are
-    given null root and depth.
+    Pointer doubling: every message points to an ancestor at a known distance,
+    and each round adds the ancestor's own pointer to it. Messages that reach a
+    root are written once; only the others go on, for about log2(depth) rounds.
+
+    After a round the unfinished messages are those deeper than the distance
+    covered. A message of some depth has ancestors of every smaller depth, so
+    a round that finishes none leaves only messages whose parents run into a
+    cycle. These get a null root and depth.
     """
-    parent = responses.groupBy("item_id").agg(F.min("parent_item_id").alias("parent"))
-    nodes = (items.select("item_id").unionAll(responses.select("item_id"))
-             .unionAll(responses.select(F.col("parent_item_id").alias("item_id"))).distinct())
-    has_parent = parent.select(F.col("item_id").alias("anc"), F.lit(False).alias("anc_is_root"))
-    state = (nodes.join(parent, "item_id", "left")
-             .select("item_id", F.coalesce("parent", "item_id").alias("anc"),
-                     F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")))
-    state = _cut(state.join(has_parent, "anc", "left")
-                 .select("item_id", "anc", "depth", F.coalesce("anc_is_root", F.lit(True)).alias("done")))
-    n_nodes = state.count()
-    covered = 1
+    parent = cut_lineage(responses.groupBy("item_id").agg(F.min("parent_item_id").alias("anc")))
+    roots = cut_lineage(items.select("item_id").unionAll(responses.select(F.col("parent_item_id").alias("item_id")))
+                        .distinct().join(parent, "item_id", "left_anti")
+                        .select("item_id", F.col("item_id").alias("anc"), F.lit(0).cast("bigint").alias("depth")))
+    done, active = roots, cut_lineage(parent.withColumn("depth", F.lit(1).cast("bigint")))
     while True:
-        active = state.where(~F.col("done"))
-        if active.isEmpty():
-            break
-        if covered > n_nodes:
-            state = state.select("item_id", F.when(F.col("done"), F.col("anc")).alias("anc"),
-                                 F.when(F.col("done"), F.col("depth")).alias("depth"), "done")
+        reached = done.withColumn("done", F.lit(True)).unionAll(active.withColumn("done", F.lit(False)))
+        step = reached.select(F.col("item_id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("more"), "done")
+        moved = cut_lineage(active.join(step, "anc").select(
+            "item_id", F.col("next").alias("anc"), (F.col("depth") + F.col("more")).alias("depth"), "done"))
+        finished = moved.where("done").drop("done")
+        if finished.isEmpty():
             break
-        step = state.select(F.col("item_id").alias("anc"), F.col("anc").alias("anc2"),
-                            F.col("depth").alias("d2"), F.col("done").alias("done2"))
-        moved = (active.join(step, "anc")
-                 .select("item_id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
-                         F.col("done2").alias("done")))
-        state = _cut(state.where(F.col("done")).unionAll(moved))
-        covered *= 2
-    return state.select("item_id", F.col("anc").alias("root_item"), F.col("depth").cast("int").alias("depth"))
+        done, active = done.unionAll(finished), moved.where("not done").drop("done")
+    lost = active.select("item_id", F.lit(None).cast("bigint").alias("anc"), F.lit(None).cast("bigint").alias("depth"))
+    return done.unionAll(lost).select("item_id", F.col("anc").alias("root_item"), F.col("depth").cast("int").alias("depth"))

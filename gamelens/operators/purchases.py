@@ -46,18 +46,11 @@ def price_column_name(price: float) -> str:
     return "price_" + repr(float(price)).replace(".", "_")
 
 
-# Most price columns a spend pivot may have (as for Spark's own pivot).
-MAX_PRICE_COLUMNS = 10_000
-
-
 def distinct_prices(buys: DataFrame) -> list[float]:
-    """The usable prices present, ascending (a distributed distinct; only the
-    list of distinct prices, bounded by MAX_PRICE_COLUMNS, reaches the driver)."""
-    rows = (buys.select(usable_price("price").alias("p")).where(F.col("p").isNotNull())
-            .distinct().orderBy("p").limit(MAX_PRICE_COLUMNS + 1).collect())
-    if len(rows) > MAX_PRICE_COLUMNS:
-        raise ValueError(f"more than {MAX_PRICE_COLUMNS} distinct prices; pass the prices to pivot on")
-    return [r.p for r in rows]
+    """The usable prices present, ascending: a distributed distinct, of which the
+    driver gets one value per column of the pivot."""
+    rows = buys.select(usable_price("price").alias("p")).where(F.col("p").isNotNull()).distinct().collect()
+    return sorted(r.p for r in rows)
 
 
 def spend_by_price(buys: DataFrame, prices=None) -> DataFrame:

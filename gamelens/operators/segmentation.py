@@ -5,8 +5,9 @@ Features are age at sign-up, total spend and ad clicks, for players who have a
 birth date, a purchase and an ad click (inner joins; no zero is filled in).
 The model is a Spark ML pipeline (vector assembly, standard scaling with
 mean and sample deviation, k-means), so it can be saved and reapplied.
-Clusters are renumbered by their centres in sorted order, which makes the
-numbering independent of the initialisation.
+Clusters are numbered by their centres in sorted order, which makes the
+numbering independent of the initialisation. The numbering is the pipeline's
+last stage, so a saved and reloaded model gives the same numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from gamelens.operators.engagement import ad_clicks_per_user
 from gamelens.operators.purchases import spend_by_period, total_spent
 
 FEATURES = ("age", "total_spent", "ad_clicks")
+# K-means runs until its centres stand still, however many iterations that takes.
+UNTIL_CONVERGED = 2 ** 31 - 1
 # Concurrent k-means fits in a sweep; each is a distributed Spark job of its own.
 FIT_THREADS = 8
 
@@ -89,11 +92,10 @@ def scale_features(features: DataFrame, cols=FEATURES) -> DataFrame:
 
 @dataclass
 class Segments:
-    """A fitted segmentation: the pipeline, the feature names and the renumbering."""
+    """A fitted segmentation: the pipeline, which ends with the numbering of clusters, and the feature names."""
 
     model: PipelineModel
     cols: tuple
-    renumber: dict
     spark: object
 
     @property
@@ -106,15 +108,21 @@ class Segments:
 
     def centers(self) -> list[tuple[int, list[float]]]:
         """(cluster, centre in z-scores), in cluster order."""
-        raw = self.kmeans.clusterCenters()
-        return sorted((self.renumber[i], [float(v) for v in c]) for i, c in enumerate(raw))
+        return list(enumerate(sorted([float(v) for v in c] for c in self.kmeans.clusterCenters())))
 
     def assign(self, features: DataFrame) -> DataFrame:
         """The features with their z-scores and ``cluster``."""
-        out = _flatten_scaled(self.model.transform(features), self.cols)
-        mapping = F.create_map(*[F.lit(x) for kv in self.renumber.items() for x in kv])
-        out = out.withColumn("cluster", F.element_at(mapping, F.col("_cluster")).cast("int"))
-        return out.drop("_raw", "_scaled", "_cluster")
+        return _flatten_scaled(self.model.transform(features), self.cols).drop("_raw", "_scaled", "_cluster")
+
+
+def _numbering(model: PipelineModel, cols) -> SQLTransformer:
+    """Adds ``cluster``: the nearest of the sorted centres, the lower number on a tie."""
+    mean, std = model.stages[1].mean.toArray(), model.stages[1].std.toArray()
+    z = [f"(`{c}` - {float(m)!r}D) / {float(s)!r}D" if s else "0D" for c, m, s in zip(cols, mean, std)]
+    away = ", ".join(" + ".join(f"pow({x} - ({float(v)!r}D), 2)" for x, v in zip(z, center))
+                     for center in sorted(c.tolist() for c in model.stages[2].clusterCenters()))
+    return SQLTransformer(statement=f"SELECT *, CAST(array_position(array({away}), array_min(array({away}))) - 1 AS INT)"
+                                    " AS cluster FROM __THIS__")
 
 
 def fit_segments(features: DataFrame, cols=FEATURES, k: int = 3, seed: int = 1) -> Segments:
@@ -124,13 +132,11 @@ def fit_segments(features: DataFrame, cols=FEATURES, k: int = 3, seed: int = 1)
         if cached.isEmpty():
             raise ValueError("no player has all segmentation features")
         pipeline = Pipeline(stages=scaler_pipeline(cols).getStages() + [
-            KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed)])
+            KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed, maxIter=UNTIL_CONVERGED)])
         model = pipeline.fit(cached)
     finally:
         cached.unpersist()
-    raw = model.stages[2].clusterCenters()
-    order = sorted(range(len(raw)), key=lambda i: tuple(float(v) for v in raw[i]))
-    return Segments(model, tuple(cols), {old: new for new, old in enumerate(order)}, features.sparkSession)
+    return Segments(PipelineModel(model.stages + [_numbering(model, cols)]), tuple(cols), features.sparkSession)
 
 
 def segment_users(features: DataFrame, segments: Segments) -> DataFrame:
@@ -237,9 +243,14 @@ def sweep_k(features: DataFrame, ks=(2, 3, 4, 5, 6, 7, 8), cols=FEATURES, seed:
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
 
     def one(k):
-        model = KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed).fit(scaled)
-        silhouette = evaluator.evaluate(model.transform(scaled))
-        return (int(k), float(model.summary.trainingCost), float(silhouette))
+        model = KMeans(featuresCol="_scaled", predictionCol="_cluster", k=k, seed=seed, maxIter=UNTIL_CONVERGED).fit(scaled)
+        assigned = model.transform(scaled)
+        # The cost of the final assignment; the fit reports that before its last step.
+        z = vector_to_array("_scaled")
+        away = [sum((F.pow(z[i] - float(v), 2) for i, v in enumerate(center)), F.lit(0.0))
+                for center in model.clusterCenters()]
+        cost = assigned.agg(F.sum(F.array_min(F.array(*away)))).first()[0]
+        return (int(k), float(cost), float(evaluator.evaluate(assigned)))
 
     try:
         with ThreadPoolExecutor(FIT_THREADS) as pool:

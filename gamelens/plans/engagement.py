@@ -79,7 +79,7 @@ sp AS (SELECT user_session_id, min(platform) AS platform FROM user_sessions
 SELECT sp.platform, lower(trim(a.ad_category)) AS category, count(*) AS ad_clicks,
        count(DISTINCT a.user_id) AS users
 FROM a JOIN sp USING (user_session_id)
-WHERE a.ad_category IS NOT NULL AND trim(a.ad_category) <> ''
+WHERE a.ad_category IS NOT NULL
 GROUP BY 1, 2
 """
 
@@ -105,3 +105,20 @@ SELECT platform, count(*) AS sessions, count(*) FILTER (WHERE ad) AS ad_sessions
          AS purchase_rate_without_ad
 FROM f GROUP BY platform
 """
+
+
+def spend_after_ad_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend within ten minutes after an ad click, against each player's others."""
+    return ops.spend_after_ad_click(read_table(spark, data_dir, "buy_clicks"), read_table(spark, data_dir, "ad_clicks"))
+
+
+SPEND_AFTER_AD_CLICK_SQL = """
+WITH b AS (SELECT DISTINCT ON (tx_id) * FROM buy_clicks), f AS (
+  SELECT user_id, CASE WHEN price IS NULL OR isnan(price) THEN 0 ELSE price END AS price, EXISTS (
+    SELECT 1 FROM ad_clicks a WHERE a.user_id = b.user_id AND a.ts BETWEEN b.ts - INTERVAL 10 MINUTE AND b.ts) AS follows
+  FROM b WHERE user_id IS NOT NULL)
+SELECT user_id, count(*) FILTER (WHERE follows) AS purchases_after_ad,
+       coalesce(sum(price) FILTER (WHERE follows), 0.0) AS spend_after_ad,
+       count(*) FILTER (WHERE NOT follows) AS other_purchases,
+       coalesce(sum(price) FILTER (WHERE NOT follows), 0.0) AS other_spend
+FROM f GROUP BY user_id"""

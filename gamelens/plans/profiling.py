@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gamelens.operators import profiling as ops
 from gamelens.operators.ranking import preview
 from gamelens.plans.sql_parts import complete_condition
-from gamelens.sources import ALL_TABLES, GAME_TABLES, SCHEMAS, read_table, read_tables
+from gamelens.sources import ALL_TABLES, GAME_TABLES, SCHEMAS, read_delivered, read_table
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of all eleven raw tables."""
-    return ops.table_shapes(read_tables(spark, data_dir, ALL_TABLES))
+    return ops.table_shapes(read_delivered(spark, data_dir, ALL_TABLES))
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(
@@ -22,12 +22,12 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 
 def profile_game_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-null count, mean, stddev, min and max of every column of the game tables."""
-    return ops.profile_tables(read_tables(spark, data_dir, GAME_TABLES))
+    return ops.profile_tables(read_delivered(spark, data_dir, GAME_TABLES))
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete rows and rows a drop of incomplete rows would remove, per table."""
-    return ops.completeness_report(read_tables(spark, data_dir, ALL_TABLES))
+    return ops.completeness_report(read_delivered(spark, data_dir, ALL_TABLES))
 
 
 COMPLETENESS_REPORT_SQL = " UNION ALL ".join(

@@ -57,7 +57,7 @@ def stream_ad_clicks_windowed(spark: SparkSession, data_dir: str, work_dir: str
 STREAM_AD_CLICKS_WINDOWED_SQL = f"""WITH {ADS}
 SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, lower(trim(ad_category)) AS category,
        count(*) AS ad_clicks, count(DISTINCT user_id) AS users
-FROM a WHERE ad_category IS NOT NULL AND trim(ad_category) <> '' GROUP BY 1, 2"""
+FROM a WHERE ad_category IS NOT NULL GROUP BY 1, 2"""
 
 
 def stream_chat_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_delivered(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    """Raw tables with the columns they were delivered with, for jobs that check the delivery."""
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+
+
 def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 

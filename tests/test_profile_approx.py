@@ -48,8 +48,7 @@ def test_preview_is_a_sub_multiset(spark, sf_dir):
 
 def test_approx_daily_active_users_within_five_percent(spark, sf_dir, duck):
     got = {r.day: r.active_users for r in activity.approx_daily_active_users(spark, sf_dir).collect()}
-    exact = dict(duck.sql("SELECT CAST(ts AS DATE), count(DISTINCT user_id) FROM game_clicks "
-                          "WHERE user_id IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(duck.sql("SELECT CAST(ts AS DATE), count(DISTINCT user_id) FROM game_clicks GROUP BY 1").fetchall())
     assert got.keys() == exact.keys()
     for day, value in exact.items():
         assert abs(got[day] - value) <= 0.05 * value

@@ -90,7 +90,8 @@ def test_player_segmentation_writes_tables(spark, sf_dir, tmp_path):
     assert sum(r.n_users for r in out) == written.count()
     from pyspark.ml import PipelineModel
     model = PipelineModel.load(str(tmp_path / "seg" / "model"))
-    assert len(model.stages) == 3
+    again = {r.user_id: r.cluster for r in model.transform(written.drop("cluster")).collect()}
+    assert again == {r.user_id: r.cluster for r in written.collect()}
 
 
 def _brute_transitions(assigned_rows):
