@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number of well-spread bits, for multiplicative hashing
+ROWS_AT_A_TIME = 1_000  # rows whose new columns are held in memory together
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +50,11 @@ def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.Record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = begin()
-        for batch in batches:
-            columns = [batch[n] for n in names] + [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        for whole in batches:
+            for start in range(0, len(whole), ROWS_AT_A_TIME):
+                batch = whole.slice(start, ROWS_AT_A_TIME)
+                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)]
+                yield pa.RecordBatch.from_arrays([batch[n] for n in names] + new, names=schema.names)
 
     return df.mapInArrow(run, schema)
 
