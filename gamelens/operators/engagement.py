@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.functions import normalise_category, ratio_half_up, usable_price
@@ -113,3 +113,35 @@ def spend_after_ad_click(buys: DataFrame, ads: DataFrame, minutes: int = 10) ->
             .groupBy("user_id").agg(
                 F.count_if("follows").alias("purchases_after_ad"), spend(F.col("follows")).alias("spend_after_ad"),
                 F.count_if(~F.col("follows")).alias("other_purchases"), spend(~F.col("follows")).alias("other_spend")))
+
+
+def ad_revenue_attribution(buys: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per ad category: its ad clicks, and the purchases and revenue credited to them.
+
+    A purchase goes to the last ad click before it in its session, or at the
+    same time. Sessions are cut into hours: the last click is looked up within
+    the purchase's hour, and else among one row per earlier hour. So a session
+    with very many clicks is spread over tasks.
+    """
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    clicks = dedup.ad_clicks(ads, ["user_session_id", "ts", "ad_category"]).select(
+        "user_session_id", hour, "ts",
+        F.struct("ts", "tx_id", normalise_category("ad_category").alias("category")).alias("ad"),
+        F.lit(None).cast("double").alias("price"))
+    bought = dedup.purchases(buys, ["user_session_id", "ts", "price"]).select(
+        "user_session_id", hour, "ts", F.lit(None).cast(clicks.schema["ad"].dataType).alias("ad"),
+        usable_price("price").alias("price"))
+    events = cut_lineage(clicks.withColumn("is_purchase", F.lit(False)).union(bought.withColumn("is_purchase", F.lit(True))))
+    earlier_hours = Window.partitionBy("user_session_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = cut_lineage(events.groupBy("user_session_id", "hour").agg(F.max("ad").alias("ad"))
+                          .select("user_session_id", "hour", F.max("ad").over(earlier_hours).alias("carried")))
+    # The default frame ends with all rows of the same time.
+    so_far = Window.partitionBy("user_session_id", "hour").orderBy("ts")
+    credited = (events.withColumn("ad", F.max("ad").over(so_far)).where("is_purchase")
+                .join(carried, ["user_session_id", "hour"], "left")
+                .groupBy(F.coalesce("ad", "carried")["category"].alias("category"))
+                .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")))
+    return (events.where("not is_purchase and ad.category is not null").groupBy(F.col("ad.category").alias("category"))
+            .agg(F.count(F.lit(1)).alias("ad_clicks")).join(credited, "category", "left")
+            .select("category", "ad_clicks", F.coalesce("purchases", F.lit(0)).alias("purchases"),
+                    F.coalesce("revenue", F.lit(0.0)).alias("revenue")))

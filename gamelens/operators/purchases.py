@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gamelens.functions import usable_price, utc_date, utc_month_start
 from gamelens.operators import dedup
 from gamelens.operators.ranking import top_n
+from gamelens.session import cut_lineage
 
 
 def player_purchases(buys: DataFrame) -> DataFrame:
@@ -189,3 +190,26 @@ def revenue_by_team_level(buys: DataFrame, sessions: DataFrame) -> DataFrame:
         F.coalesce(F.sum("s"), F.lit(0.0)).alias("revenue"),
         F.count_distinct(F.when(F.col("n").isNotNull(), F.col("user_id"))).alias("buyers"))
     return out.withColumn("revenue_per_session", F.col("revenue") / F.col("sessions"))
+
+
+def items_bought_together(buys: DataFrame) -> DataFrame:
+    """Pairs of items bought by the same players: how many, and how much more often than by chance.
+
+    Players with the same set of items are counted first, so the pairs of a
+    set are listed once, however many players share it.
+    """
+    baskets = cut_lineage(
+        buys.where("user_id is not null and buy_id is not null").groupBy("user_id")
+        .agg(F.array_sort(F.collect_set("buy_id")).alias("items"))
+        .groupBy("items").agg(F.count(F.lit(1)).alias("players")))
+    buyers = cut_lineage(baskets.select(F.explode("items").alias("item"), "players")
+                         .groupBy("item").agg(F.sum("players").alias("buyers")))
+    pairs = (baskets.select(F.posexplode("items").alias("at", "item_a"), "items", "players")
+             .select("item_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("item_b"), "players")
+             .groupBy("item_a", "item_b").agg(F.sum("players").alias("players")))
+    total = baskets.agg(F.sum("players")).scalar()
+    return (pairs.join(buyers.toDF("item_a", "buyers_a"), "item_a").join(buyers.toDF("item_b", "buyers_b"), "item_b")
+            .select("item_a", "item_b", "players", (F.col("players") / total).alias("support"),
+                    (F.col("players") / F.col("buyers_a")).alias("confidence_a_to_b"),
+                    (F.col("players") / F.col("buyers_b")).alias("confidence_b_to_a"),
+                    (F.col("players") / F.col("buyers_a") * total / F.col("buyers_b")).alias("lift")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import graph, paths
+from gamelens.operators import graph, influence, paths
 from gamelens.plans.sql_parts import MESSAGES
 from gamelens.sources import read_table
 
@@ -173,3 +173,8 @@ up(item_id, cur, depth) AS (
 roots AS (SELECT up.item_id, up.cur AS root_item, up.depth FROM up
           WHERE up.cur NOT IN (SELECT item_id FROM par))
 SELECT n.item_id, r.root_item, CAST(r.depth AS INT) AS depth FROM nodes n LEFT JOIN roots r USING (item_id)"""
+
+
+def player_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players ranked by who replies to them, as PageRank of the interaction graph."""
+    return influence.player_influence(_edges(spark, data_dir))

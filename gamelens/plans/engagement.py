@@ -122,3 +122,20 @@ SELECT user_id, count(*) FILTER (WHERE follows) AS purchases_after_ad,
        count(*) FILTER (WHERE NOT follows) AS other_purchases,
        coalesce(sum(price) FILTER (WHERE NOT follows), 0.0) AS other_spend
 FROM f GROUP BY user_id"""
+
+
+def ad_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ad categories bring revenue: purchases credited to the last ad clicked before them in the session."""
+    return ops.ad_revenue_attribution(read_table(spark, data_dir, "buy_clicks"), read_table(spark, data_dir, "ad_clicks"))
+
+
+AD_REVENUE_ATTRIBUTION_SQL = f"""
+WITH {_ADS}, b AS (SELECT DISTINCT ON (tx_id) * FROM buy_clicks),
+latest AS (SELECT DISTINCT ON (user_session_id, ts) * FROM a ORDER BY user_session_id, ts, tx_id DESC),
+credited AS (SELECT lower(trim(ad_category)) AS category, count(*) AS purchases,
+                    sum(CASE WHEN NOT isnan(price) THEN price END) AS revenue
+             FROM b ASOF JOIN latest l ON b.user_session_id = l.user_session_id AND b.ts >= l.ts GROUP BY 1),
+shown AS (SELECT lower(trim(ad_category)) AS category, count(*) AS ad_clicks FROM a
+          WHERE ad_category IS NOT NULL GROUP BY 1)
+SELECT category, ad_clicks, coalesce(purchases, 0) AS purchases, coalesce(revenue, 0.0) AS revenue
+FROM shown LEFT JOIN credited USING (category)"""

@@ -13,15 +13,16 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.functions import complete_row
-from gamelens.operators import graph
+from gamelens.functions import complete_row, utc_date
+from gamelens.operators import graph, references
 from gamelens.operators.merge import merge_batch, merged_table
 from gamelens.plans.sql_parts import complete_condition
-from gamelens.session import scratch_dir
-from gamelens.sources import GAME_TABLES, SCHEMAS, read_table, write_table
+from gamelens.session import cut_lineage, scratch_dir
+from gamelens.sources import (ALL_TABLES, GAME_TABLES, SCHEMAS, read_export, read_table, read_tables,
+                              write_table)
 from gamelens.streaming.runner import table_stream
 
 CLICK_TABLES = (("game_clicks", "click_id"), ("buy_clicks", "tx_id"), ("ad_clicks", "tx_id"))
@@ -129,15 +130,15 @@ UNION ALL SELECT 'interacts_with', (SELECT count(*) FROM chat_responses r
 
 
 def merge_click_stream(spark: SparkSession, data_dir: str, target_path: str, checkpoint_path: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Merge the game-click files not yet merged, batch by batch, into the target.
 
     The stream's checkpoint commits progress per batch; a restart resumes after
     the last committed batch and replays an interrupted one, which the
     per-batch overwrite makes harmless.
     """
-    stream = table_stream(spark, data_dir, "game_clicks", files_per_batch)
-    query = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, target_path, "click_id"))
+    stream = table_stream(spark, data_dir, "game_clicks", files_per_batch=files_per_batch)
+    query = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, target_path, "click_id", utc_date("ts")))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -151,3 +152,47 @@ def incremental_click_merge(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 INCREMENTAL_CLICK_MERGE_SQL = "SELECT DISTINCT ON (click_id) * FROM game_clicks"
+
+
+def load_csv_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the eight CSV exports ``exports_dir/<table>.csv`` into typed tables at ``out_dir/loaded/<table>``.
+
+    A record with a value that doesn't fit its column's type goes whole, as
+    delivered, to ``out_dir/rejected/<table>``. Reports the records of each
+    export, those loaded and rejected, and the non-null values loaded.
+    """
+    out_dir = out_dir or scratch_dir(spark, "exports")
+
+    def load(name):
+        loaded, rejected = (os.path.join(out_dir, kind, name) for kind in ("loaded", "rejected"))
+        good, bad = read_export(spark, os.path.join(exports_dir, f"{name}.csv"), name)
+        write_table(good, loaded)
+        write_table(bad, rejected)
+        values = reduce(Column.__add__, [F.count(c) for c in good.columns])
+        return (spark.read.parquet(loaded).agg(F.count(F.lit(1)).alias("n_loaded"), values.alias("n_values"))
+                .withColumn("n_rejected", spark.read.parquet(rejected).agg(F.count(F.lit(1))).scalar())
+                .select(F.lit(name).alias("table_name"), (F.col("n_loaded") + F.col("n_rejected")).alias("n_records"),
+                        "n_loaded", "n_rejected", "n_values"))
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        return _stack(list(pool.map(load, GAME_TABLES)))
+
+
+def reference_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count ids that point to no row, per table and column, and write the rows that hold one to ``out_dir/<table>``."""
+    out_dir = out_dir or scratch_dir(spark, "orphans")
+    tables = read_tables(spark, data_dir, ALL_TABLES)
+    ids = cut_lineage(references.referred_ids(tables))
+
+    def quarantine(name):
+        write_table(references.rows_with_orphans(tables[name], name, ids), os.path.join(out_dir, name))
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        list(pool.map(quarantine, sorted({source for source, *_ in references.REFERENCES})))
+    return references.orphan_report(ids)
+
+
+REFERENCE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} x WHERE x.{key} = {t}.{c})) AS n_orphans "
+    f"FROM {t}" for t, c, target, key in references.REFERENCES)

@@ -195,3 +195,18 @@ SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, CAST(day(
        count(*) AS purchases
 FROM p GROUP BY 1, 2, 3
 """
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that the same players buy, to plan bundles and offers."""
+    return ops.items_bought_together(read_table(spark, data_dir, "buy_clicks"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT user_id, buy_id FROM buy_clicks WHERE user_id IS NOT NULL AND buy_id IS NOT NULL),
+n AS (SELECT count(DISTINCT user_id) AS n FROM o), i AS (SELECT buy_id, count(*) AS buyers FROM o GROUP BY 1),
+c AS (SELECT a.buy_id AS item_a, b.buy_id AS item_b, count(*) AS players
+      FROM o a JOIN o b ON a.user_id = b.user_id AND a.buy_id < b.buy_id GROUP BY 1, 2)
+SELECT item_a, item_b, players, players / n AS support, players / x.buyers AS confidence_a_to_b,
+       players / y.buyers AS confidence_b_to_a, players * n / (x.buyers * y.buyers) AS lift
+FROM c JOIN i x ON x.buy_id = item_a JOIN i y ON y.buy_id = item_b, n"""

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gamelens.sources.schemas import SCHEMAS
 
@@ -87,3 +87,30 @@ def read_game_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     typed = [F.col(c).cast(known[c]).alias(c) for c in known if c in renamed.columns]
     extra = [F.col(c) for c in renamed.columns if c not in known]
     return renamed.select(*typed, *extra)
+
+
+# Stands for a missing value while an export is read, so that empty text stays
+# apart from it. Unicode keeps this code point out of exchanged text.
+_MISSING = "\uffff"
+
+
+def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of a game table's CSV export, and the records that are damaged.
+
+    Headers are camelCase, in any order; quotes are doubled inside quoted text,
+    which may span lines. A record is damaged when it has too few or too many
+    fields or a value that doesn't fit its column's type. Damaged records keep
+    the delivered column names and text.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue=_MISSING,
+                                columnNameOfCorruptRecord="_record")
+    delivered = reader.csv(path).columns
+    schema = StructType([StructField(c, StringType()) for c in [*delivered, "_record"]])
+    records = reader.schema(schema).csv(path)
+    source = {snake_case(c): F.col(f"`{c}`") for c in delivered}
+    typed = {f.name: source.get(f.name, F.lit(None)).try_cast(f.dataType) for f in SCHEMAS[name].fields}
+    fits = F.col("_record").isNull()
+    for column, value in typed.items():
+        if column in source:
+            fits = fits & (source[column].isNull() | value.isNotNull())
+    return records.where(fits).select(*[v.alias(c) for c, v in typed.items()]), records.where(~fits)

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from gamelens.sources.schemas import SCHEMAS
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30,
+                 files_per_batch: int | None = None) -> DataFrame:
     """A raw table read as a stream of its files, oldest first.
 
     ``data_dir/<name>.parquet`` may be a folder of files (a landing folder)
-    or a single file; a single file is picked out of its folder by name.
+    or a single file; a single file is picked out of its folder by name. A
+    micro-batch takes files up to ``bytes_per_batch``, or ``files_per_batch`` files.
     """
     path = os.path.join(data_dir, f"{name}.parquet")
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit).option("latestFirst", False)
     if os.path.isdir(path) or "://" in path:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
