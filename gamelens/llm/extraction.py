@@ -29,9 +29,14 @@ def match(a: Page, b: Page, x: int = 0, y: int = 0) -> tuple[int, list[tuple[int
     left, right = a.children[x], b.children[y]
     size = 1
     # Equal neighbours at either end match as they are.
-    while left and right and a.symbols[left[0]] == b.symbols[right[0]]:
-        n, below = match(a, b, left[0], right[0])
-        size, pairs, left, right = size + n, pairs + below, left[1:], right[1:]
+    most = min(len(left), len(right))
+    start = next((i for i in range(most) if a.symbols[left[i]] != b.symbols[right[i]]), most)
+    end = next((i for i in range(most - start) if a.symbols[left[-1 - i]] != b.symbols[right[-1 - i]]), most - start)
+    for u, v in [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]:
+        n, below = match(a, b, u, v)
+        size += n
+        pairs += below
+    left, right = left[start:len(left) - end], right[start:len(right) - end]
     if not left or not right:
         return size, pairs
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]

@@ -11,7 +11,10 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+# The attribute "hidden", not the word in another attribute's value, or a style that hides.
+_HIDDEN = re.compile(r"(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?=[\s=/]|$)"
+                     r"|.*?\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none", re.IGNORECASE | re.DOTALL)
+DEEPEST = 200  # elements nested deeper stand beside each other, so that no page is too deep to align
 
 # Elements that stand inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -26,6 +29,8 @@ AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A header of these is part of the article.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 
 class Page:
@@ -37,6 +42,7 @@ class Page:
     def __init__(self, html: str):
         self.symbols, self.parents, self.around = ["#"], [-1], [False]
         self.children: list[list[int]] = [[]]
+        self.depths = [0]
         self.blocks: list[tuple[int, str]] = []
         stack, line, end = [("#", 0)], [], 0
 
@@ -72,20 +78,32 @@ class Page:
     def _element(self, tag: str, attributes: str, parent: int) -> int:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
         symbol = f"{tag} {names}" if names else tag
+        around = self.around[parent] or self._lies_around(tag, names, attributes, parent)
+        if self.depths[parent] == DEEPEST:
+            parent = self.parents[parent]
         siblings = self.children[parent]
-        if siblings and self.symbols[siblings[-1]] == symbol and not self.children[siblings[-1]]:
-            return siblings[-1]
-        in_article = any(self.symbols[x].startswith(("article", "main")) for x in self.above(parent))
-        around = (self.around[parent] or tag in AROUND or (tag == "header" and not in_article)
-                  or bool(names and tag not in ("html", "body") and AROUND_NAMES.intersection(re.split(r"[^a-z]+", names)))
-                  or bool(attributes and _HIDDEN.search(attributes)))
+        if siblings:
+            last = siblings[-1]
+            if self.symbols[last] == symbol and self.around[last] == around and not self.children[last]:
+                return last
         self.symbols.append(symbol)
         self.parents.append(parent)
         self.around.append(around)
         self.children.append([])
+        self.depths.append(self.depths[parent] + 1)
         siblings.append(len(self.symbols) - 1)
         return len(self.symbols) - 1
 
+    def _lies_around(self, tag: str, names: str, attributes: str, parent: int) -> bool:
+        if tag in AROUND or (attributes and _HIDDEN.match(attributes)):
+            return True
+        words = set(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body") else set()
+        found = AROUND_NAMES & words
+        if tag != "header" and not found:
+            return False
+        in_article = words & ARTICLE_NAMES or any(self.symbols[x].startswith(("article", "main")) for x in self.above(parent))
+        return not in_article or bool(found - {"header"})
+
     def above(self, element: int):
         """The element and all that hold it."""
         while element >= 0:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from gamelens.llm import extraction, language_id, url_filter
+from gamelens.llm.markup import Page
 
 PAGE = """<!DOCTYPE html><html lang="{lang}"><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/x">{nav}</a></li></ul></nav><div class="top"><b>Our shop</b></div>
@@ -22,6 +25,19 @@ def test_text_of_pages_without_an_article_element(spark):
     assert (found[10], found[11], found[12], found[13]) == ("", "", "no markup at all", "a\nb")
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p hidden>a</p><p>b</p>", "b"),
+    ("<p>a</p><p style='color: red; display: none'>b</p>", "a"),
+    ("<p title='a hidden gem'>a</p><p class=x hidden>b", "a"),
+    ("<div class='post-header'><h1>a</h1></div><div class='page-header'>b</div>", "a"),
+    ("<article><div class='header'>a</div><div class='header ad'>b</div></article>", "a"),
+    ("<div>" * 9_000 + "a<nav>b</nav>c", "a\nc")], ids=range(6))
+def test_what_lies_around_an_article(html, text):
+    page = Page(html)
+    assert extraction.match(page, page)[0] == len(page.symbols)
+    assert extraction.main_text(page, 0) == text
+
+
 def test_language_from_text_markup_and_host(spark):
     docs = spark.createDataFrame([("the house and the garden " * 30, "en"), ("das haus und der garten " * 30, "de"), (None, "de")],
                                  "text string, lang string")
