@@ -18,6 +18,10 @@ follows from theirs:
    prepends one byte, orders the tuples (byte, rank of the suffix after it) and
    carries the common-prefix lengths along. Runs of ``length`` or more are the
    repeats.
+
+A passage that stands in very many documents, each time among other words, gives
+one opening too many first members for one task. Their strings are told apart by
+digest instead, which is summed up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from gamelens.session import cut_lineage
 OPENING = 32  # bytes that two samples must share before their surroundings are compared
 CHUNK = 1 << 20  # bytes hashed at a time, so that temporary arrays stay small
 ROWS = 50_000  # sorted tuples taken into one induction, more only if they share an opening
+CROWDED = 50_000  # first members of one opening from which their strings are told apart by digest
 
 # Where a sample lies: first string it serves, bytes from there to the sample, strings
 # served after the first, and a tag of the text that tells apart documents of equal id.
@@ -106,9 +111,15 @@ def _sampler(length: int):
             first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
             settled = np.zeros(len(order), bool)
             settled[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+            # Two classes show that an opening is shared; further ones need only meet their own members.
+            shared = np.zeros(len(order), bool)
+            if len(order) > 2:
+                heads = order[new]
+                shared[heads[2:]] = opening[heads[2:]] == opening[heads[:-2]]
             opening[settled] = ((doc ^ place).view(np.uint64) * MIX).view(np.int64)[settled]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (opening, around, doc, place, settled)],
-                                             names=["opening", "around", "doc", "place", "settled"])
+            opening[shared] ^= around[shared]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (opening, around, doc, place, settled, shared)],
+                                             names=["opening", "around", "doc", "place", "settled", "shared"])
     return run
 
 
@@ -247,6 +258,21 @@ def _inducer(length: int):
     return run
 
 
+def _repeats_by_digest(tuples: DataFrame, length: int) -> DataFrame:
+    """The strings of samples that also start earlier, found by digest; no task gets all copies of a string."""
+    place = F.col("place")
+    around = F.concat("before", "suffix")
+    digests = F.transform(F.sequence(F.lit(1), F.length(around) - (length - 1)),
+                          lambda at: F.unhex(F.md5(F.substring(around, at, F.lit(length)))))
+    strings = cut_lineage(
+        tuples.select("doc", place.bitwiseAND((1 << TAG_BITS) - 1).alias("tag"),
+                      F.shiftright(place, LEFT_BITS + SPAN_BITS + TAG_BITS).alias("at"), F.posexplode(digests).alias("step", "digest"))
+        .select("digest", F.struct("doc", "tag", (F.col("at") + F.col("step")).alias("first")).alias("string")))
+    # Written, so that the join can split the rows of a frequent string.
+    earliest = cut_lineage(strings.groupBy("digest").agg(F.min("string").alias("earliest")))
+    return strings.join(earliest, "digest").where("string > earliest").select("string.*", F.lit(0).cast("long").alias("more"))
+
+
 def _cutter(length: int):
     """Cut the strings that start in the given ranges out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,24 +324,36 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << TAG_BITS)).alias("tag"))
     row_type = texts.schema["row"].dataType.simpleString()
     samples = (texts.select("doc", "tag", "text")
-               .mapInArrow(_sampler(length), "opening long, around long, doc long, place long, settled boolean"))
+               .mapInArrow(_sampler(length), "opening long, around long, doc long, place long, settled boolean, shared boolean"))
     same_opening = Window.partitionBy("opening")
     same_class = Window.partitionBy("opening", "around").orderBy("doc", "place")
     repeated = (samples.repartition("opening").sortWithinPartitions("opening", "around", "doc", "place")
                 .withColumn("others", F.min("around").over(same_opening) != F.max("around").over(same_opening))
                 .withColumn("later", F.col("settled") | (F.rank().over(same_class) > 1))
-                .where("later or others"))
+                .where("later or others or shared")
+                .withColumn("opening", F.when(F.col("shared"), F.col("opening").bitwiseXOR(F.col("around")))
+                            .otherwise(F.col("opening")))
+                .select("opening", "doc", "place", "later"))
     repeated = cut_lineage(repeated)
+    first = repeated.where("not later")
+    crowded = cut_lineage(first.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED)
+                          .select("opening"))
 
     by_doc = texts.repartition("doc")
     tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("tag")
-    to_sort = (repeated.where("not later").groupBy("doc", tag)
-               .agg(F.collect_list(F.struct("opening", "place")).alias("samples")))
-    # Both joins read the whole rows, so that the texts are shuffled once.
-    tuples = (by_doc.join(to_sort, ["doc", "tag"])
-              .mapInArrow(_surroundings(length), "opening long, doc long, place long, suffix binary, before binary"))
-    induced = (tuples.repartition("opening").sortWithinPartitions("opening", "suffix")
+
+    def with_surroundings(samples: DataFrame) -> DataFrame:
+        wanted = samples.groupBy("doc", tag).agg(F.collect_list(F.struct("opening", "place")).alias("samples"))
+        # All joins read the whole rows, so that the texts are shuffled once.
+        return (by_doc.join(wanted, ["doc", "tag"])
+                .mapInArrow(_surroundings(length), "opening long, doc long, place long, suffix binary, before binary"))
+
+    induced = (with_surroundings(first.join(crowded, "opening", "left_anti"))
+               .repartition("opening").sortWithinPartitions("opening", "suffix")
                .mapInArrow(_inducer(length), "doc long, tag long, first long, more long"))
+    if not crowded.isEmpty():
+        induced = induced.unionByName(_repeats_by_digest(
+            with_surroundings(first.join(crowded, "opening", "left_semi")), length))
     copied = repeated.where("later").select(
         "doc", tag, F.shiftright("place", LEFT_BITS + SPAN_BITS + TAG_BITS).alias("first"),
         F.shiftright("place", TAG_BITS).bitwiseAND((1 << SPAN_BITS) - 1).alias("more"))

@@ -40,7 +40,9 @@ def without_repeats(docs, length):
     return out
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [suffix_dedup.CROWDED, 3, 0])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     docs = passages(1)
     rows = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, spans string").repartition(5)
     found = suffix_dedup.remove_repeated_strings(rows, 100).collect()
