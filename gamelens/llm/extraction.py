@@ -62,6 +62,8 @@ def content_element(model: Page, varying: dict[int, int]) -> int:
     """The smallest element of a host's model page that holds most of the varying text."""
     held: Counter[int] = Counter()
     for element, size in varying.items():
+        if model.around[element]:
+            continue
         for x in model.above(element):
             held[x] += size
     at = 0
@@ -120,7 +122,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     known, page = _models(cache, host, model), Page(html)
                     old, new = known.texts_by_element(), page.texts_by_element()
                     for x, y in match(known, page)[1]:
-                        if not known.around[x] and y in new and new[y] != old.get(x):
+                        if y in new and new[y] != old.get(x):
                             sums[host, x] += sum(map(len, new[y]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.int64()),
@@ -136,6 +138,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def begin():
         cache: dict[str, Page] = {}
         contents: dict[str, int] = {}
+        holding: dict[str, set[int]] = {}
 
         def work(batch):
             texts = []
@@ -146,8 +149,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 page = Page(html)
                 known = _models(cache, host, model)
                 if host not in contents:
-                    contents[host] = content_element(known, dict(varying or ()))
-                texts.append(main_text(page, dict(match(known, page)[1]).get(contents[host], 0)))
+                    sizes = dict(varying or ())
+                    holding[host] = known.holding_article(sizes) if sizes else set()
+                    if sizes:
+                        known.keep(holding[host])
+                    contents[host] = content_element(known, sizes)
+                same = dict(match(known, page)[1])
+                if varying:
+                    page.keep(page.holding_article({}) | {same[x] for x in holding[host] if x in same})
+                texts.append(main_text(page, same.get(contents[host], 0)))
             return [pa.array(texts, pa.string())]
         return work
     return add_columns(_with(pages, wrappers), "text string", begin).drop("host", "model", "varying")

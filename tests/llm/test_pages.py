@@ -38,6 +38,21 @@ def test_what_lies_around_an_article(html, text):
     assert extraction.main_text(page, 0) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><h1>{title}</h1><p>{text}</p></body></html>",
+    "<head><link rel=x href=y>{title}<p>{text}</p>",
+    "<body><form action='x.aspx'><nav>Home</nav><div><h1>{title}</h1><p>{text}</p></div></form><footer>us</footer></body>",
+    "<article class='post category-social'><h1>{title}</h1><p>{text}</p></article><div class=comments><article class='comment'>"
+    "Nice {title}</article></div>",
+    "<div class='post tag-share'><h1>{title}</h1><p>{text}</p></div><form>Your name</form>",
+    "<main><div class='banner-layout'><h1>{title}</h1><p>{text}</p></div><div class=share>Send</div></main>"], ids=range(6))
+def test_elements_that_hold_the_article_are_no_surroundings(spark, page):
+    pages = [(i, f"http://{'a' if i < 5 else 'b'}.example.com/{i}", page.format(title=f"Title {i}", text=f"Long text {i} " * 20))
+             for i in range(6)]
+    for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect():
+        assert r.text == f"Title {r.page_id}\n" + " ".join([f"Long text {r.page_id}"] * 20)
+
+
 def test_language_from_text_markup_and_host(spark):
     docs = spark.createDataFrame([("the house and the garden " * 30, "en"), ("das haus und der garten " * 30, "de"), (None, "de")],
                                  "text string, lang string")
