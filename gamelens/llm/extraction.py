@@ -3,8 +3,8 @@
 Pages of a host are made from few templates. Each page's element tree is aligned
 with that of one page of its host by simple tree matching. Elements whose text
 stays the same are template; those whose text varies are slots. The smallest
-element that holds most of the varying text is the host's content, and each page
-gives the text of the element that matches it.
+element that holds all varying text, but for menus and the like, is the host's
+content, and each page gives the text of the element that matches it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.llm.buffers import add_columns
-from gamelens.llm.markup import Page
+from gamelens.llm.markup import MOST, Page
 from gamelens.session import cut_lineage
 
-MOST = 0.8  # share of an element's varying text that one child must hold to take its place
 BROADCAST_BYTES = 32 << 20  # wrappers up to this size go to every executor; larger ones are joined by host
 
 
@@ -58,30 +57,48 @@ def match(a: Page, b: Page, x: int = 0, y: int = 0) -> tuple[int, list[tuple[int
     return size + best[len(left)][len(right)], pairs
 
 
+def compare(model: Page, page: Page) -> Counter[int]:
+    """By element of the model, how much text of either page the other doesn't have there.
+
+    Text of elements without a match counts for the nearest element around them
+    that has one. Versions of one page, which share most of their text, tell nothing.
+    """
+    pairs = match(model, page)[1]
+    varying: Counter[int] = Counter()
+    alike = total = 0
+    old, new = model.texts_by_element(), page.texts_by_element()
+    for here, own, other, to in ((page, new, old, {y: x for x, y in pairs}), (model, old, new, dict(pairs))):
+        for element, texts in own.items():
+            known = set(other.get(to[element], ())) if element in to else ()
+            fresh = sum(len(t) for t in texts if t not in known)
+            if not here.around[element]:
+                size = sum(map(len, texts))
+                alike, total = alike + size - fresh, total + size
+            if fresh:
+                at = next(x for x in here.above(element) if x in to)
+                varying[to[at] if here is page else at] += fresh
+    return varying if alike < MOST * total else Counter()
+
+
 def content_element(model: Page, varying: dict[int, int]) -> int:
-    """The smallest element of a host's model page that holds most of the varying text."""
-    held: Counter[int] = Counter()
-    for element, size in varying.items():
-        if model.around[element]:
-            continue
-        for x in model.above(element):
-            held[x] += size
+    """The smallest element of a host's model page that holds all varying text but what lies around the article."""
+    paths = [[*model.above(x)][::-1] for x in varying if not model.around[x]]
     at = 0
-    while True:
-        largest = max(model.children[at], key=held.__getitem__, default=0)
-        if not largest or not held[at] or held[largest] < MOST * held[at] or not model.children[largest]:
-            return at
-        at = largest
+    for level in zip(*paths):
+        if len(set(level)) > 1:
+            break
+        at = level[0]
+    return at
 
 
-def main_text(page: Page, content: int) -> str:
-    """Text blocks of an element, without what lies around an article; for the whole page, of its article if it has one."""
-    if page.symbols[content].split(" ")[0] in ("#", "html", "body"):
-        named = [x for x, s in enumerate(page.symbols) if s.split(" ")[0] in ("article", "main") and not page.around[x]]
-        inside = set(named) or {content}
-    else:
-        inside = {content}
-    return "\n".join(t for x, t in page.blocks if not page.around[x] and not inside.isdisjoint(page.above(x)))
+def own_article(page: Page) -> set[int]:
+    """The article elements of a page, or the whole page if it has none."""
+    return {x for x, s in enumerate(page.symbols) if s.split(" ")[0] in ("article", "main") and not page.around[x]} or {0}
+
+
+def main_text(page: Page, *contents: int) -> str:
+    """Text blocks of the given elements, without what lies around an article."""
+    return "\n".join(t for x, t in page.blocks if not page.around[x] and not set(contents).isdisjoint(page.above(x)))
 
 
 def _models(cache: dict, host, html: str) -> Page:
@@ -101,7 +118,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every page (url, html); blocks are parted by line feeds.
 
     Where a host's pages don't tell content from template - a single page, or
-    copies of one - the page's own article element is taken, or else all text
+    versions of one - the page's own article element is taken, or else all text
     outside menus and the like. A null page has an empty text. Pages without a
     valid address are taken for one host.
     """
@@ -113,21 +130,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def begin_compare():
         cache: dict[str, Page] = {}
 
-        def compare(batches):
+        def run(batches):
             for batch in batches:
                 sums: Counter[tuple[str, int]] = Counter()
                 for host, html, model in zip(*(batch[c].to_pylist() for c in ("host", "html", "model"))):
                     if not html or html == model:
                         continue
-                    known, page = _models(cache, host, model), Page(html)
-                    old, new = known.texts_by_element(), page.texts_by_element()
-                    for x, y in match(known, page)[1]:
-                        if y in new and new[y] != old.get(x):
-                            sums[host, x] += sum(map(len, new[y]))
+                    for element, size in compare(_models(cache, host, model), Page(html)).items():
+                        sums[host, element] += size
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.int64()),
                      pa.array(list(sums.values()), pa.int64())], names=["host", "element", "size"])
-        return compare
+        return run
 
     slots = (_with(pages.select("host", "html"), models)
              .mapInArrow(begin_compare(), "host string, element long, size long")
@@ -154,9 +168,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     if sizes:
                         known.keep(holding[host])
                     contents[host] = content_element(known, sizes)
+                if not varying:
+                    texts.append(main_text(page, *own_article(page)))
+                    continue
                 same = dict(match(known, page)[1])
-                if varying:
-                    page.keep(page.holding_article({}) | {same[x] for x in holding[host] if x in same})
+                page.keep(page.holding_article({}) | {same[x] for x in holding[host] if x in same})
                 texts.append(main_text(page, same.get(contents[host], 0)))
             return [pa.array(texts, pa.string())]
         return work

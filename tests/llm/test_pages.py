@@ -53,6 +53,17 @@ def test_elements_that_hold_the_article_are_no_surroundings(spark, page):
         assert r.text == f"Title {r.page_id}\n" + " ".join([f"Long text {r.page_id}"] * 20)
 
 
+def test_text_beside_the_largest_block_stays(spark):
+    page = "<body><div>Site</div><h2>{0}</h2><article class=n{0}><h1>T{0}</h1><p>lead {0}</p><div class=body><p>{1}</p></div></article>"
+    pages = [(i, "http://a.example.com/", page.format(i, f"text {i} " * (60 if i else 1))) for i in range(6)]
+    versions = [(10 + i, "http://b.example.com/", f"<article><h1>A</h1><p>{'same ' * 30}</p></article><p>day {i}") for i in range(3)]
+    rows = spark.createDataFrame(pages + versions, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.extract_text(rows).collect()}
+    for i, _, _ in pages:
+        assert found[i].split("\n")[-4:] == [str(i), f"T{i}", f"lead {i}", " ".join([f"text {i}"] * (60 if i else 1))]
+    assert {found[i] for i, _, _ in versions} == {"A\n" + " ".join(["same"] * 30)}
+
+
 def test_language_from_text_markup_and_host(spark):
     docs = spark.createDataFrame([("the house and the garden " * 30, "en"), ("das haus und der garten " * 30, "de"), (None, "de")],
                                  "text string, lang string")
