@@ -4,12 +4,14 @@ Pages of a host are made from few templates. Each page's element tree is aligned
 with that of one page of its host by simple tree matching. Elements whose text
 stays the same are template; those whose text varies are slots. The smallest
 element that holds all varying text, but for menus and the like, is the host's
-content, and each page gives the text of the element that matches it.
+content, and each page gives the text of the element that matches it, without
+the elements whose text most pages of the host share.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,14 +59,16 @@ def match(a: Page, b: Page, x: int = 0, y: int = 0) -> tuple[int, list[tuple[int
     return size + best[len(left)][len(right)], pairs
 
 
-def compare(model: Page, page: Page) -> Counter[int]:
-    """By element of the model, how much text of either page the other doesn't have there.
+def compare(model: Page, page: Page) -> Counter[tuple[str, int]]:
+    """By element of the model, how much text "varies": either page has it and the other doesn't, there.
+
+    Also the elements whose text the page "repeats", and a count of "pages".
 
     Text of elements without a match counts for the nearest element around them
     that has one. Versions of one page, which share most of their text, tell nothing.
     """
     pairs = match(model, page)[1]
-    varying: Counter[int] = Counter()
+    found: Counter[tuple[str, int]] = Counter({("pages", 0): 1})
     alike = total = 0
     old, new = model.texts_by_element(), page.texts_by_element()
     for here, own, other, to in ((page, new, old, {y: x for x, y in pairs}), (model, old, new, dict(pairs))):
@@ -76,8 +80,20 @@ def compare(model: Page, page: Page) -> Counter[int]:
                 alike, total = alike + size - fresh, total + size
             if fresh:
                 at = next(x for x in here.above(element) if x in to)
-                varying[to[at] if here is page else at] += fresh
-    return varying if alike < MOST * total else Counter()
+                found["varies", to[at] if here is page else at] += fresh
+    if alike >= MOST * total:
+        return Counter()
+    found.update(("repeats", x) for x, y in pairs if x in old and old[x] == new.get(y))
+    return found
+
+
+def template_texts(model: Page, repeats: dict[int, int], pages: int) -> dict[int, list[str]]:
+    """The model's elements whose text more than half of the compared pages repeat, with that text.
+
+    It takes two of them: a text that only two pages share may be a quotation.
+    """
+    texts = model.texts_by_element()
+    return {x: texts[x] for x, n in repeats.items() if n > max(1, pages / 2)}
 
 
 def content_element(model: Page, varying: dict[int, int]) -> int:
@@ -96,16 +112,18 @@ def own_article(page: Page) -> set[int]:
     return {x for x, s in enumerate(page.symbols) if s.split(" ")[0] in ("article", "main") and not page.around[x]} or {0}
 
 
-def main_text(page: Page, *contents: int) -> str:
-    """Text blocks of the given elements, without what lies around an article."""
-    return "\n".join(t for x, t in page.blocks if not page.around[x] and not set(contents).isdisjoint(page.above(x)))
+def main_text(page: Page, *contents: int, template: Set[int] = frozenset()) -> str:
+    """Text blocks of the given elements, without those of template elements and what lies around an article."""
+    inside = set(contents)
+    return "\n".join(t for x, t in page.blocks
+                     if not page.around[x] and x not in template and not inside.isdisjoint(page.above(x)))
 
 
 def _models(cache: dict, host, html: str) -> Page:
     if host not in cache:
         if len(cache) > 2_000:
             cache.clear()
-        cache[host] = Page(html)
+        cache[host] = Page(html if isinstance(html, str) else html.as_py())
     return cache[host]
 
 
@@ -122,7 +140,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     outside menus and the like. A null page has an empty text. Pages without a
     valid address are taken for one host.
     """
-    pages = pages.drop("host", "model", "varying").withColumn(
+    pages = pages.drop("host", "model", "told").withColumn(
         "host", F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")))
     models = cut_lineage(pages.where("html is not null").groupBy("host").agg(
         F.min_by("html", F.struct(F.xxhash64("html"), "html")).alias("model")))
@@ -132,48 +150,59 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         def run(batches):
             for batch in batches:
-                sums: Counter[tuple[str, int]] = Counter()
+                sums: Counter[tuple[str, str, int]] = Counter()
                 for host, html, model in zip(*(batch[c].to_pylist() for c in ("host", "html", "model"))):
                     if not html or html == model:
                         continue
-                    for element, size in compare(_models(cache, host, model), Page(html)).items():
-                        sums[host, element] += size
+                    for (what, number), amount in compare(_models(cache, host, model), Page(html)).items():
+                        sums[host, what, number] += amount
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.int64()),
-                     pa.array(list(sums.values()), pa.int64())], names=["host", "element", "size"])
+                    [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()),
+                     pa.array([k[2] for k in sums], pa.int64()), pa.array(list(sums.values()), pa.int64())],
+                    names=["host", "what", "number", "amount"])
         return run
 
     slots = (_with(pages.select("host", "html"), models)
-             .mapInArrow(begin_compare(), "host string, element long, size long")
-             .groupBy("host", "element").agg(F.sum("size").alias("size"))
-             .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("element", "size"))).alias("varying")))
+             .mapInArrow(begin_compare(), "host string, what string, number long, amount long")
+             .groupBy("host", "what", "number").agg(F.sum("amount").alias("amount"))
+             .groupBy("host").agg(F.collect_list(F.struct("what", "number", "amount")).alias("told")))
     wrappers = cut_lineage(models.join(slots, "host", "left"))
 
     def begin():
         cache: dict[str, Page] = {}
-        contents: dict[str, int] = {}
-        holding: dict[str, set[int]] = {}
+        wrappers: dict[str, tuple[int, set[int], dict[int, list[str]]] | None] = {}
+
+        def learn(known, told):
+            parts: dict[str, dict[int, int]] = {"varies": {}, "repeats": {}, "pages": {}}
+            for part in told or ():
+                parts[part["what"]][part["number"]] = part["amount"]
+            if not parts["varies"]:
+                return None
+            holding = known.holding_article(parts["varies"])
+            known.keep(holding)
+            return (content_element(known, parts["varies"]), holding,
+                    template_texts(known, parts["repeats"], parts["pages"][0]))
 
         def work(batch):
             texts = []
-            for host, html, model, varying in zip(*(batch[c].to_pylist() for c in ("host", "html", "model", "varying"))):
+            for host, html, model, told in zip(*(batch[c] for c in ("host", "html", "model", "told"))):
+                host, html = host.as_py(), html.as_py()
                 if not html:
                     texts.append("")
                     continue
                 page = Page(html)
                 known = _models(cache, host, model)
-                if host not in contents:
-                    sizes = dict(varying or ())
-                    holding[host] = known.holding_article(sizes) if sizes else set()
-                    if sizes:
-                        known.keep(holding[host])
-                    contents[host] = content_element(known, sizes)
-                if not varying:
+                if host not in wrappers:
+                    wrappers[host] = learn(known, told.as_py())
+                if not wrappers[host]:
                     texts.append(main_text(page, *own_article(page)))
                     continue
+                content, holding, template = wrappers[host]
                 same = dict(match(known, page)[1])
-                page.keep(page.holding_article({}) | {same[x] for x in holding[host] if x in same})
-                texts.append(main_text(page, same.get(contents[host], 0)))
+                page.keep(page.holding_article({}) | {same[x] for x in holding if x in same})
+                own = page.texts_by_element()
+                texts.append(main_text(page, same.get(content, 0),
+                                       template={same[x] for x, t in template.items() if x in same and own.get(same[x]) == t}))
             return [pa.array(texts, pa.string())]
         return work
-    return add_columns(_with(pages, wrappers), "text string", begin).drop("host", "model", "varying")
+    return add_columns(_with(pages, wrappers), "text string", begin).drop("host", "model", "told")

@@ -14,6 +14,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 # The attribute "hidden", not the word in another attribute's value, or a style that hides.
 _HIDDEN = re.compile(r"(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?=[\s=/]|$)"
                      r"|.*?\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none", re.IGNORECASE | re.DOTALL)
+_DIGITS = re.compile(r"\d+")
 DEEPEST = 200  # elements nested deeper stand beside each other, so that no page is too deep to align
 
 # Elements that stand inside a line of text; all others begin and end a block.
@@ -85,7 +86,8 @@ class Page:
 
     def _element(self, tag: str, attributes: str, parent: int) -> int:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        symbol = f"{tag} {names}" if names else tag
+        # Numbers and topics in an article's names differ from page to page.
+        symbol = f"{tag} {_DIGITS.sub('', names)}" if names and tag not in ("article", "main", "body") else tag
         mark = self._mark(tag, names, attributes, parent)
         if self.depths[parent] == DEEPEST:
             mark = max(mark, self.marks[parent])

@@ -64,6 +64,19 @@ def test_text_beside_the_largest_block_stays(spark):
     assert {found[i] for i, _, _ in versions} == {"A\n" + " ".join(["same"] * 30)}
 
 
+def test_what_every_article_of_a_host_repeats_is_template(spark):
+    page = ("<body><div>Site</div><article id=post-{0} class='post topic-{2}'><h1>T{0}</h1><p>{1}</p><div class=box>Get our letter</div>"
+            "<p>{1}!</p><h4>All rights reserved</h4></article></body>")
+    pages = [(i, "http://a.example.com/", page.format(i, f"text {i}", "abcdef"[i])) for i in range(6)]
+    pages += [(10 + i, "http://b.example.com/", f"<h1>T{i}</h1><p>{'own words ' * 3}{i}<h4>a quotation</h4>") for i in range(2)]
+    found = {r.page_id: r.text for r in extraction.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(6):
+        assert found[i] == f"T{i}\ntext {i}\ntext {i}!"
+    for i in range(2):
+        assert found[10 + i] == f"T{i}\nown words own words own words {i}\na quotation"
+
+
 def test_language_from_text_markup_and_host(spark):
     docs = spark.createDataFrame([("the house and the garden " * 30, "en"), ("das haus und der garten " * 30, "de"), (None, "de")],
                                  "text string, lang string")
