@@ -3,8 +3,8 @@
 A gear hash rolls over the bytes and ends a chunk where its upper bits are zero.
 The hash knows only the last 32 bytes, so an insertion shifts the cuts around it
 and no others: a copied passage falls into the same chunks wherever it stands.
-Chunks with equal digests are copies. The first stays; others go where copies in
-a row are long enough not to be a common phrase.
+A chunk is no more than a phrase, so passages are compared: from each chunk on, as
+many in a row as are long enough not to be common. Of equal passages the first stays.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from gamelens.llm.buffers import MIX, SpanHashes, add_columns, texts
 from gamelens.session import cut_lineage
 
 PART = 1 << 20  # bytes hashed at a time; longer texts are also cut here
-SIZE_BITS = 21  # a chunk's place is its first byte and, in the lower bits, its size
+SIZE_BITS = 21  # a passage's place is its first byte and, in the lower bits, its size
 GEAR = (np.arange(1, 257, dtype=np.uint64) * MIX * MIX >> np.uint64(32)).astype(np.uint32)
 
 
@@ -39,22 +39,38 @@ def cut_points(data: np.ndarray, bits: int) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunks(docs: DataFrame, bits: int) -> DataFrame:
-    """digest, doc and place of every chunk, and whether an earlier one of its batch is equal."""
+def passages_of(text: bytes, bits: int, shortest: int, hashes: SpanHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Digest and place of the shortest run of whole chunks, of ``shortest`` bytes at least, from each chunk on."""
+    ends, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(text), PART):
+        data = np.frombuffer(text, np.uint8)[start:start + PART]
+        end = cut_points(data, bits)
+        first = np.append(0, end[:-1])
+        digests.append((hashes.of(data, first, end) ^ (end - first).astype(np.uint64)) * MIX)
+        ends.append(end + start)
+    end, digest = np.concatenate(ends), np.concatenate(digests)
+    first = np.append(0, end)[:-1]
+    last = np.searchsorted(end, first + shortest)
+    last = last[last < len(end)]
+    first, size = first[:len(last)], end[last] - first[:len(last)]
+    if len(end) > PART:
+        hashes = SpanHashes(len(end))
+    sums = np.append(np.uint64(0), np.cumsum(digest * hashes.up[:len(digest)]))
+    joint = (sums[last + 1] - sums[:len(last)]) * hashes.down[:len(last)]
+    return ((joint ^ size.astype(np.uint64)) * MIX).view(np.int64), first << SIZE_BITS | size
+
+
+def passages(docs: DataFrame, bits: int, shortest: int) -> DataFrame:
+    """digest, doc and place of every passage, and whether an earlier one of its batch is equal."""
     def run(batches):
         hashes = SpanHashes(PART)
         for batch in batches:
             found = [[np.zeros(0, np.int64)] * 3]
             for doc, text in zip(batch["doc"].to_pylist(), texts(batch)):
-                for start in range(0, len(text), PART):
-                    data = np.frombuffer(text, np.uint8)[start:start + PART]
-                    end = cut_points(data, bits)
-                    first = np.append(0, end[:-1])
-                    digest = (hashes.of(data, first, end) ^ (end - first).astype(np.uint64)) * MIX
-                    found.append([digest.view(np.int64), np.full(len(end), doc),
-                                  first + start << SIZE_BITS | end - first])
+                digest, place = passages_of(text, bits, shortest, hashes)
+                found.append([digest, np.full(len(digest), doc), place])
             digest, doc, place = (np.concatenate(c) for c in zip(*found))
-            # Copies of an earlier chunk of this batch are settled and dealt out evenly.
+            # Copies of an earlier passage of this batch are settled and dealt out evenly.
             order = np.lexsort((place, doc, digest))
             new = np.append(True, np.diff(digest[order]) != 0)[:len(order)]
             head = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
@@ -69,14 +85,15 @@ def chunks(docs: DataFrame, bits: int) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, bits: int = 4, shortest: int = 100) -> DataFrame:
     """Replace ``text`` by what is left of it, and add n_removed (bytes) for every row.
 
-    Chunks average 2**bits bytes; copies go in runs of ``shortest`` bytes or more.
+    Chunks average 2**bits bytes. Only what stands in an earlier place as one string
+    of ``shortest`` bytes or more goes; less than a chunk may stay at either end of it.
     Documents come in the order of doc_id, a null before all others. A null text
     is empty. Rows that share an id are taken for one document: repeated rows get
     equal results and don't remove each other.
     """
     keyed = docs.withColumns({"text": F.coalesce("text", F.lit("")),
                               "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))})
-    found = chunks(keyed.select("doc", "text"), bits)
+    found = passages(keyed.select("doc", "text"), bits, shortest)
     equal = Window.partitionBy("digest").orderBy("doc", "place")
     copies = (found.withColumn("later", F.col("settled") | (F.rank().over(equal) > 1)).where("later")
               .groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("copies")))
@@ -90,11 +107,11 @@ def remove_repeated_chunks(docs: DataFrame, bits: int = 4, shortest: int = 100)
                 removed.append(0)
                 continue
             place = copied.values.to_numpy()
-            first, size = place >> SIZE_BITS, place & (1 << SIZE_BITS) - 1
-            new = np.append(True, first[1:] != (first + size)[:-1])
-            first, end = first[new], (first + size)[np.append(new[1:], True)]
-            long = end - first >= shortest
-            edges = np.concatenate([[0], np.column_stack([first[long], end[long]]).ravel(), [len(text)]]).tolist()
+            first = place >> SIZE_BITS
+            end = np.maximum.accumulate(first + (place & (1 << SIZE_BITS) - 1))
+            new = np.append(True, first[1:] > end[:-1])
+            first, end = first[new], end[np.append(new[1:], True)]
+            edges = np.concatenate([[0], np.column_stack([first, end]).ravel(), [len(text)]]).tolist()
             rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             kept.append(rest.decode("utf-8", "ignore"))
             removed.append(len(text) - len(rest))

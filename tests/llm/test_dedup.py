@@ -72,6 +72,18 @@ def test_copied_passages_lose_their_chunks_and_others_stay(spark):
     assert found[1].text == docs[0][1] and found[3].text == docs[2][1] and found[4].text == ""
 
 
+def test_new_sentences_of_common_phrases_stay(spark):
+    rnd = random.Random(4)
+    phrases = [" ".join(rnd.choice("the house of our old aunt by sea".split()) for _ in range(9))[:40] + " " for _ in range(7)]
+    docs = list(enumerate(a + b for a in phrases for b in phrases))
+    docs += [(100, "".join(phrases)), (101, "Then " + "".join(phrases)[20:]), (102, "".join(phrases[::-1]))]
+    rows = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.n_removed for r in chunk_dedup.remove_repeated_chunks(rows).collect()}
+    copied = {doc: removed for doc, (_, removed, _) in without_repeats(docs, 100).items()}
+    assert copied[100] == copied[102] == 0 and found[101] > 0.7 * copied[101] > 100
+    assert all(found[doc] <= copied[doc] for doc in copied)
+
+
 def test_gear_hash_is_the_rolling_one():
     data, value, expected = np.frombuffer(b"hello world, " * 9, np.uint8), 0, []
     for byte in data:
