@@ -24,6 +24,14 @@ BLOCK_BYTES = 32 << 20  # text of benchmark items that is broadcast at a time
 CACHED_WORDS = 1 << 18
 SKIPPED = -1
 _NOT_TEXT = re.compile(r"[\W_]+")
+# Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff])")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text, parted by any white space; in scripts without spaces each letter is one."""
+    return (text if text.isascii() else _UNSPACED.sub(r" \1 ", text)).split()
 
 
 class _Numbers(dict):
@@ -33,14 +41,14 @@ class _Numbers(dict):
         super().__init__()
         self.known = known
 
-    def __missing__(self, word: bytes) -> int:
-        plain = _NOT_TEXT.sub("", word.decode("utf-8", "replace").lower())
+    def __missing__(self, word: str) -> int:
+        plain = _NOT_TEXT.sub("", word.lower())
         self[word] = number = self.known.get(plain, 0) if plain else SKIPPED
         return number
 
 
 def _word_numbers(text: bytes, numbers: _Numbers) -> np.ndarray:
-    words = text.split()
+    words = split_words(text.decode("utf-8", "replace"))
     found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     return found[found != SKIPPED]
 
@@ -91,7 +99,7 @@ class Benchmark:
         self.known: dict[str, int] = {}
         ids, lengths, hashes, owners, places = [], [], [], [], []
         for number, (item_id, text) in enumerate(items):
-            words = [w for w in (_NOT_TEXT.sub("", x.lower()) for x in (text or "").split()) if w]
+            words = [w for w in (_NOT_TEXT.sub("", x.lower()) for x in split_words(text or "")) if w]
             own = rolling_hashes(np.array([self.known.setdefault(w, len(self.known) + 1) for w in words]), shortest)
             ids.append(item_id)
             lengths.append(len(words))
@@ -137,7 +145,8 @@ class Benchmark:
 def find_leaks(docs: DataFrame, items: DataFrame, shortest: int = 5, coverage: float = 0.8) -> DataFrame:
     """Add ``leaks``, the benchmark items (item_id, text) found in ``text`` with their covered share.
 
-    Words are compared without case and punctuation. A null or empty text holds
+    Words are compared without case and punctuation; letters stand for words in
+    scripts without spaces. A null or empty text holds
     no item; an item of under ``shortest`` words, or with a null text, is never
     found; items that repeat are each reported. The items are broadcast in blocks
     of bounded size, each of which meets all documents.

@@ -66,6 +66,15 @@ def test_leaks_in_any_order(spark):
     assert {d: sorted(x) for d, x in found.items()} == {1: [1, 4], 2: [1, 4], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_leaks_in_any_script_and_white_space(spark):
+    texts = ["one\u00a0two three\u3000four five six", "日本の首都はどこですか", "เมืองหลวงของไทยคือ"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(texts)] + [(3, "one two three four five six"), (4, "日本の川")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {0: [0], 1: [1], 2: [2], 3: [0], 4: []}
+
+
 def test_leaks_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
     items = spark.createDataFrame([(i, f"item {i} has some words of its own") for i in range(20)], "item_id long, text string")
