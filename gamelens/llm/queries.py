@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import (bpe, chunk_dedup, decontaminate, extraction, language_id, quality_classifier, quality_rules,
-                          simhash, suffix_dedup)
+from gamelens.llm import (alignment, bpe, centroids, chunk_dedup, decontaminate, extraction, language_id, personal_data,
+                          quality_classifier, quality_rules, simhash, suffix_dedup)
 
 GOOD = 0.3  # score from which a text passes for good
 
@@ -18,8 +18,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +95,31 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition figures of every document, and whether it passes."""
     return quality_rules.repetition(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many addresses, card and phone numbers it holds, and where all personal data stand."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("found", lambda s: s.plain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its cluster after five rounds from 40 vectors picked by a hash of their ids."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    picked = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    return centroids.cluster(vectors, picked).drop("embedding")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a word-piece tokenizer fit together."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).drop("text")
