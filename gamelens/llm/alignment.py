@@ -1,9 +1,12 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-Both token streams of a batch of texts are flat Arrow columns. Running sums of token
-sizes give the byte at which each token ends, a hash join on text and end finds the
-places where tokens of both kinds end together, and these places cut a text into
-groups of tokens that cover the same bytes.
+Both token streams of a batch are flat Arrow columns. Running sums of token sizes give
+the byte at which each token ends, a hash join on text and end finds the places where
+tokens of both kinds end together, and these places cut a text into groups of tokens
+that cover the same bytes.
+
+No token of either kind reaches over the start of a space after a visible character.
+So texts are taken apart there, and of equal parts each task aligns one.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 
 from gamelens.llm.bpe import read_tokenizer
 from gamelens.llm.buffers import add_columns
-from gamelens.session import cut_lineage, release
+from gamelens.session import cut_lineage
 
 # How byte-level tokens are cut off from each other before bytes are merged.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CACHED = 16 << 20  # characters of parts that a task remembers
 SEPARATORS = [",", "|", ";", ""]  # after a token: more of its side, the other side, the next group, nothing
+_LOOSE = re.compile(r"^ |\s(?: |\Z)")  # a space that doesn't follow a visible character, or white space at the end
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -57,30 +62,38 @@ class TokenPair:
         self.bytes = (pa.array(own, pa.large_binary()), pa.array(
             [bytes([int(b[1], 16)]) if (b := _BYTE.fullmatch(n)) else n.replace("▁", " ").encode() for n in names],
             pa.large_binary()))
+        self.space = self.second.piece_to_id("▁")
+        # A piece that goes on after a space would tie the parts of a text together.
+        self.parted = not any(re.search("[^▁]▁", n) for n in names)
         self.sizes = tuple(pc.binary_length(b) for b in self.bytes)
         self.text_of = pa.array([f"{i}{s}" for i in range(max(map(len, self.bytes))) for s in SEPARATORS], pa.large_string())
 
-    def encode(self, texts: list[str | None]) -> tuple[pa.ListArray, pa.ListArray]:
-        """Tokens of each text by both; none for a text that is empty or that either doesn't give back byte by byte."""
-        first = _lists([self.first.encode_to_numpy(" " + t) if t else [] for t in texts])
-        second = _lists(self.second.encode([t or "" for t in texts], num_threads=1))
-        whole = [b" " + t.encode() if t else b"" for t in texts]
-        lost = np.zeros(len(texts), bool)
-        for lists, known in zip((first, second), self.bytes):
-            spelled = known.take(lists.flatten())
-            ends = np.append(0, np.cumsum(pc.binary_length(spelled).to_numpy(zero_copy_only=False)))[lists.offsets.to_numpy()]
-            data = memoryview(spelled.buffers()[2] or b"").cast("B")
-            lost |= [data[a:b] != t for a, b, t in zip(ends[:-1].tolist(), ends[1:].tolist(), whole)]
-        if lost.any():
-            keep = pa.array(~lost)
-            first, second = (pc.if_else(keep, x, pa.scalar([], x.type)) for x in (first, second))
-        return first, second
-
-
-def _lists(rows: list) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(r) for r in rows])).astype(np.int32)
-    flat = np.concatenate([np.zeros(0, np.int32), *[np.asarray(r, np.int32) for r in rows]])
-    return pa.ListArray.from_arrays(offsets, flat)
+    def encode(self, parts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+        """Tokens by both of each part, which a space precedes; none if either doesn't give it back byte by byte.
+
+        Parts that end in white space must come last: the others are encoded as one text.
+        """
+        firm = next((i for i, p in enumerate(parts) if not p or p[-1].isspace()), len(parts))
+        found = [self._joined(block) for block in (parts[:firm], *([p] for p in parts[firm:])) if block]
+        return tuple(pa.concat_arrays(x) for x in zip(*found))
+
+    def _joined(self, parts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+        text = " " + " ".join(parts)
+        whole, ends = text.encode(), np.cumsum([len(p.encode()) + 1 for p in parts])
+        found = []
+        # The second puts the space before a text by itself, unless the text is empty.
+        for ids, known, sizes in zip((self.first.encode_to_numpy(text), self.second.encode(text[1:]) or [self.space]),
+                                     self.bytes, self.sizes):
+            ids = pa.array(ids, pa.int32())
+            if known.take(ids).buffers()[2].to_pybytes() != whole:
+                if len(parts) == 1:
+                    return tuple(pa.array([[]], pa.list_(pa.int32())) for _ in self.bytes)
+                half = len(parts) // 2
+                return tuple(map(pa.concat_arrays, zip(self._joined(parts[:half]), self._joined(parts[half:]))))
+            token_ends = np.cumsum(sizes.take(ids).to_numpy(zero_copy_only=False))
+            found.append(pa.ListArray.from_arrays(
+                np.append(0, np.searchsorted(token_ends, ends, side="right")).astype(np.int32), ids))
+        return tuple(found)
 
 
 def token_ends(tokens: pa.ListArray, sizes: pa.Array) -> pa.Table:
@@ -98,13 +111,13 @@ def groups_of(tokens: pa.Table, last: np.ndarray) -> np.ndarray:
     return np.cumsum(ends) - ends
 
 
-def align_batch(pair: TokenPair, texts: list[str | None]) -> list[pa.Array]:
-    """Per text: its tokens by both, groups, linked pairs of ids, and the digest of its groups."""
-    lists = pair.encode(texts)
+def align_parts(pair: TokenPair, parts: list[str]) -> list[tuple[int, int, bytes, bytes]]:
+    """Per part: its tokens by both, its linked pairs of ids, and the ids of its groups as text."""
+    lists = pair.encode(parts)
     a, b = (token_ends(x, sizes) for x, sizes in zip(lists, pair.sizes))
     shared = a.join(b, ["text", "end"], join_type="inner", right_suffix="_b", use_threads=False).sort_by("number")
-    links = (shared["id"].to_numpy().astype(np.int64) * len(pair.bytes[1]) + shared["id_b"].to_numpy())
-    per_text = np.bincount(shared["text"].to_numpy(), minlength=len(texts))
+    links = (shared["id"].to_numpy().astype(np.int64) * len(pair.bytes[1]) + shared["id_b"].to_numpy()).tobytes()
+    link_ends = 8 * np.cumsum(np.bincount(shared["text"].to_numpy(), minlength=len(parts)))
     sizes = [np.diff(x.offsets.to_numpy()) for x in lists]
 
     # All tokens by group, those of the first tokenizer before those of the second.
@@ -118,11 +131,56 @@ def align_batch(pair: TokenPair, texts: list[str | None]) -> list[pa.Array]:
     ends = np.cumsum(sizes[0] + sizes[1])
     after[ends[sizes[0] > 0] - 1] = 3
     written = pair.text_of.take(pa.array(ids * len(SEPARATORS) + after))
-    places = np.frombuffer(written.buffers()[1], np.int64)[np.append(0, ends)].tolist() if len(ids) else [0] * (len(texts) + 1)
-    data = memoryview(written.buffers()[2] or b"").cast("B")
-    digests = [hashlib.sha256(data[x:y]).hexdigest() if y > x else "" for x, y in zip(places, places[1:])]
-    return [*(pa.array(s.astype(np.int64)) for s in sizes), pa.array(per_text),
-            pa.ListArray.from_arrays(np.append(0, np.cumsum(per_text)).astype(np.int32), pa.array(links)), pa.array(digests)]
+    data = (written.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    text_ends = np.append(0, np.cumsum(pc.binary_length(written).to_numpy(zero_copy_only=False)))[ends]
+    return [(n_a, n_b, links[i:j], data[x:y]) for n_a, n_b, i, j, x, y in zip(
+        *(s.tolist() for s in sizes), [0, *link_ends.tolist()], link_ends.tolist(), [0, *text_ends.tolist()], text_ends.tolist())]
+
+
+class Aligner:
+    """Aligns whole texts from their parts, each of which is aligned once as long as it is remembered."""
+
+    def __init__(self, pair: TokenPair):
+        self.pair, self.held = pair, 0
+        self.known: dict[str, tuple[int, int, bytes, bytes]] = {}
+
+    def parts_of(self, text: str) -> list[str]:
+        """The text, without the space before each part."""
+        if not self.pair.parted:
+            return [text]
+        if not _LOOSE.search(text):
+            return text.split(" ")
+        parts, held = [], ""
+        for part in text.split(" "):
+            part = held + part
+            if part and not part[-1].isspace():
+                parts.append(part)
+                held = ""
+            else:
+                held = part + " "
+        return [*parts, held[:-1]] if held else parts
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """Per text: its tokens by both, groups, linked pairs, and the digest of its groups."""
+        if self.held > CACHED:
+            self.known.clear()
+            self.held = 0
+        rows = [self.parts_of(t) if t else [] for t in texts]
+        new = sorted({p for r in rows for p in r}.difference(self.known), key=lambda p: not p or p[-1].isspace())
+        self.held += sum(map(len, new)) + 100 * len(new)
+        self.known.update(zip(new, align_parts(self.pair, new)) if new else ())
+        out: list[tuple] = []
+        for parts in rows:
+            n_a, n_b, links, groups = zip(*map(self.known.__getitem__, parts)) if parts else ((), (), (), ())
+            if all(n_a) and parts:
+                out.append((sum(n_a), sum(n_b), b"".join(links), hashlib.sha256(b";".join(groups)).hexdigest()))
+            else:
+                out.append((0, 0, b"", ""))
+        n_a, n_b, links, digests = zip(*out) if out else ((), (), (), ())
+        n_links = np.array([len(x) // 8 for x in links], np.int64)
+        return [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_links), pa.ListArray.from_arrays(
+            np.append(0, np.cumsum(n_links)).astype(np.int32), pa.array(np.frombuffer(b"".join(links), np.int64))),
+            pa.array(digests, pa.string())]
 
 
 def _count(batches):
@@ -149,11 +207,8 @@ def align(docs: DataFrame, byte_bpe_path: str, pieces_path: str) -> DataFrame:
         shared = spark.sparkContext.broadcast((read_tokenizer(byte_bpe_path), file.read()))
 
     def begin():
-        pair = TokenPair(*shared.value)
-
-        def work(batch):
-            return align_batch(pair, batch["text"].to_pylist())
-        return work
+        aligner = Aligner(TokenPair(*shared.value))
+        return lambda batch: aligner.align(batch["text"].to_pylist())
 
     new = "n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string"
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
