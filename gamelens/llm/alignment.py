@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.llm.bpe import read_tokenizer
-from gamelens.llm.buffers import add_columns
+from gamelens.llm.buffers import add_columns, byte_view
 from gamelens.session import cut_lineage
 
 # How byte-level tokens are cut off from each other before bytes are merged.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 16 << 20  # characters of parts that a task remembers
+ROWS = 250  # texts aligned at a time
+CACHED = 40 << 20  # characters of parts that a task remembers
 SEPARATORS = [",", "|", ";", ""]  # after a token: more of its side, the other side, the next group, nothing
 _LOOSE = re.compile(r"^ |\s(?: |\Z)")  # a space that doesn't follow a visible character, or white space at the end
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -62,6 +63,8 @@ class TokenPair:
         self.bytes = (pa.array(own, pa.large_binary()), pa.array(
             [bytes([int(b[1], 16)]) if (b := _BYTE.fullmatch(n)) else n.replace("▁", " ").encode() for n in names],
             pa.large_binary()))
+        # A pair of ids as one number.
+        self.number = np.uint32 if len(own) * len(names) < 1 << 32 else np.uint64
         self.space = self.second.piece_to_id("▁")
         # A piece that goes on after a space would tie the parts of a text together.
         self.parted = not any(re.search("[^▁]▁", n) for n in names)
@@ -116,8 +119,8 @@ def align_parts(pair: TokenPair, parts: list[str]) -> list[tuple[int, int, bytes
     lists = pair.encode(parts)
     a, b = (token_ends(x, sizes) for x, sizes in zip(lists, pair.sizes))
     shared = a.join(b, ["text", "end"], join_type="inner", right_suffix="_b", use_threads=False).sort_by("number")
-    links = (shared["id"].to_numpy().astype(np.int64) * len(pair.bytes[1]) + shared["id_b"].to_numpy()).tobytes()
-    link_ends = 8 * np.cumsum(np.bincount(shared["text"].to_numpy(), minlength=len(parts)))
+    links = (shared["id"].to_numpy().astype(pair.number) * len(pair.bytes[1]) + shared["id_b"].to_numpy()).astype(pair.number)
+    links, link_ends = links.tobytes(), links.itemsize * np.cumsum(np.bincount(shared["text"].to_numpy(), minlength=len(parts)))
     sizes = [np.diff(x.offsets.to_numpy()) for x in lists]
 
     # All tokens by group, those of the first tokenizer before those of the second.
@@ -161,7 +164,7 @@ class Aligner:
         return [*parts, held[:-1]] if held else parts
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
-        """Per text: its tokens by both, groups, linked pairs, and the digest of its groups."""
+        """Per text: its tokens by both, the bytes of its linked pairs, and the digest of its groups."""
         if self.held > CACHED:
             self.known.clear()
             self.held = 0
@@ -177,17 +180,21 @@ class Aligner:
             else:
                 out.append((0, 0, b"", ""))
         n_a, n_b, links, digests = zip(*out) if out else ((), (), (), ())
-        n_links = np.array([len(x) // 8 for x in links], np.int64)
-        return [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_links), pa.ListArray.from_arrays(
-            np.append(0, np.cumsum(n_links)).astype(np.int32), pa.array(np.frombuffer(b"".join(links), np.int64))),
-            pa.array(digests, pa.string())]
+        return [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(links, pa.binary()), pa.array(digests, pa.string())]
 
 
-def _count(batches):
-    """Partial counts of the linked pairs, one table for each task's few batches."""
-    for batch in batches:
-        found = pa.table({"pair": pc.list_flatten(batch["links"])}).group_by("pair", use_threads=False).aggregate([("pair", "count")])
-        yield from found.select(["pair", "pair_count"]).combine_chunks().to_batches()
+def _pairs(links: pa.Array, number: type) -> np.ndarray:
+    return byte_view(links)[0].view(number)
+
+
+def _count(number: type):
+    """Partial counts of the linked pairs of each batch."""
+    def run(batches):
+        for batch in batches:
+            found = pa.table({"pair": _pairs(batch["links"], number)}).group_by("pair", use_threads=False).aggregate([("pair", "count")])
+            yield pa.RecordBatch.from_arrays([found["pair"].combine_chunks().cast(pa.int64()), found["pair_count"].combine_chunks()],
+                                             names=["pair", "n"])
+    return run
 
 
 def align(docs: DataFrame, byte_bpe_path: str, pieces_path: str) -> DataFrame:
@@ -204,37 +211,39 @@ def align(docs: DataFrame, byte_bpe_path: str, pieces_path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     with open(pieces_path, "rb") as file:
-        shared = spark.sparkContext.broadcast((read_tokenizer(byte_bpe_path), file.read()))
+        files = read_tokenizer(byte_bpe_path), file.read()
+    shared, pair = spark.sparkContext.broadcast(files), TokenPair(*files)
+    number, n_second = pair.number, len(pair.bytes[1])
 
     def begin():
         aligner = Aligner(TokenPair(*shared.value))
         return lambda batch: aligner.align(batch["text"].to_pylist())
 
-    new = "n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string"
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    aligned = cut_lineage(add_columns(rows, new, begin).drop("text"))
-    counts = (aligned.select("links").mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
+    aligned = cut_lineage(add_columns(rows, "n_a long, n_b long, links binary, groups_sha256 string", begin, ROWS).drop("text"))
+    counts = (aligned.select("links").mapInArrow(_count(number), "pair long, n long")
+              .groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
     # Of two tokens that end together, one ends with the other. So the pairs are at most as
     # many as the ends of all tokens, about a million, however many texts there are.
-    pair, n = counts["pair"].to_numpy(), counts["n"].to_numpy()
-    order = np.argsort(pair)
-    pair, n = pair[order], n[order]
-    n_second = sentencepiece.SentencePieceProcessor(model_proto=shared.value[1]).get_piece_size()
+    pairs, n = counts["pair"].to_numpy(), counts["n"].to_numpy()
+    order = np.argsort(pairs)
+    pairs, n = pairs[order], n[order]
     most = np.zeros(n_second, np.int64)
-    np.maximum.at(most, pair % n_second, n)
-    known = spark.sparkContext.broadcast((pair, n, n == most[pair % n_second]))
+    np.maximum.at(most, pairs % n_second, n)
+    known = spark.sparkContext.broadcast((pairs.astype(number), n, n == most[pairs % n_second]))
 
     def judge():
-        pair, n, best = known.value
+        pairs, n, best = known.value
 
         def work(batch):
-            links = batch["links"]
-            at = np.searchsorted(pair, links.flatten().to_numpy())
-            edges = links.offsets.to_numpy() - links.offsets[0].as_py()
-            return [pa.array(np.diff(np.append(0, np.cumsum(x[at]))[edges])) for x in (best.astype(np.int64), n)]
+            at = np.searchsorted(pairs, _pairs(batch["links"], number))
+            n_links = pc.binary_length(batch["links"]).to_numpy(zero_copy_only=False) // pairs.itemsize
+            edges = np.append(0, np.cumsum(n_links))
+            return [pa.array(n_links, pa.int64()), *(pa.array(np.diff(np.append(0, np.cumsum(x[at]))[edges]), pa.int64())
+                                                     for x in (best.astype(np.int64), n))]
         return work
 
-    result = add_columns(aligned, "n_best long, count_sum long", judge)
+    result = add_columns(aligned, "n_links long, n_best long, count_sum long", judge)
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in names]
-    return result.withColumn("n_links", F.size("links").cast("long")).select(*kept, *names)
+    return result.withColumn("n_groups", F.col("n_links")).select(*kept, *names)

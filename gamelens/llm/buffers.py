@@ -36,12 +36,13 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), np.uint64, data, strides=(1,))
 
 
-def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.RecordBatch], list]],
+                rows: int = ROWS_AT_A_TIME) -> DataFrame:
     """Add columns that Python works out from whole Arrow batches, keeping every row and its other columns.
 
     ``begin`` runs once per task and returns the function that turns a batch into
     the new columns, declared in ``new`` as "name type, ...". As with withColumn,
-    a column of the same name is replaced.
+    a column of the same name is replaced. At most ``rows`` rows are worked on together.
     """
     added = StructType.fromDDL(new)
     kept = [f for f in df.schema.fields if f.name.lower() not in {a.name.lower() for a in added}]
@@ -51,8 +52,8 @@ def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = begin()
         for whole in batches:
-            for start in range(0, len(whole), ROWS_AT_A_TIME):
-                batch = whole.slice(start, ROWS_AT_A_TIME)
+            for start in range(0, len(whole), rows):
+                batch = whole.slice(start, rows)
                 new = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)]
                 yield pa.RecordBatch.from_arrays([batch[n] for n in names] + new, names=schema.names)
 
