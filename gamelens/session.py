@@ -75,8 +75,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-# Folders of the cuts that are still in use, by the DataFrame that reads them.
+# Folders of the cuts that are still in use, by the DataFrame that reads them; and all that are not deleted.
 _cuts: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_written: dict[str, SparkSession] = {}
 
 
 def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
@@ -94,6 +95,7 @@ def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     df.write.parquet(path)
     copy = spark.read.schema(df.schema).parquet(path)
     _cuts[copy] = path
+    _written[path] = spark
     atexit.register(_delete, spark, path)
     if replaces is not None:
         release(replaces)
@@ -107,7 +109,25 @@ def release(cut: DataFrame) -> None:
         _delete(cut.sparkSession, path)
 
 
+def cuts_in_use() -> frozenset[str]:
+    """The folders of all lineage cuts that are not deleted."""
+    return frozenset(_written)
+
+
+def settle(df: DataFrame, before: frozenset[str]) -> DataFrame:
+    """Write ``df`` as a lineage cut and delete all others made since ``cuts_in_use`` returned ``before``.
+
+    For the steps of a long job: nothing that led to the written rows is needed any more.
+    """
+    copy = cut_lineage(df)
+    for path in _written.keys() - before - {_cuts[copy]}:
+        _delete(_written[path], path)
+    return copy
+
+
 def _delete(spark: SparkSession, path: str) -> None:
+    if _written.pop(path, None) is None:
+        return
     context = spark.sparkContext
     if context._jsc is None:
         # The session has ended. A local one wrote to this machine; of a cluster's
