@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number of well-spread bits, for multiplicative hashing
@@ -60,6 +61,16 @@ def add_columns(df: DataFrame, new: str, begin: Callable[[], Callable[[pa.Record
     return df.mapInArrow(run, schema)
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """The text, and ``row`` with all other columns, so that a new column can't meet one of the same name."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def together(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of what ``apart`` returned."""
+    return found.select(*[F.col("text" if c == "text" else f"row.`{c}`").alias(c) for c in columns])
+
+
 def texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of a batch; a null is empty."""
     for text in batch["text"].cast(pa.binary()):

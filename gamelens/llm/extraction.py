@@ -10,9 +10,11 @@ the elements whose text most pages of the host share.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Iterator, Sequence, Set
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,39 +26,107 @@ from gamelens.session import cut_lineage
 BROADCAST_BYTES = 32 << 20  # wrappers up to this size go to every executor; larger ones are joined by host
 
 
-def match(a: Page, b: Page, x: int = 0, y: int = 0) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the largest order-preserving match of two elements' trees, and its pairs."""
-    pairs = [(x, y)]
-    left, right = a.children[x], b.children[y]
-    size = 1
-    # Equal neighbours at either end match as they are.
-    most = min(len(left), len(right))
-    start = next((i for i in range(most) if a.symbols[left[i]] != b.symbols[right[i]]), most)
-    end = next((i for i in range(most - start) if a.symbols[left[-1 - i]] != b.symbols[right[-1 - i]]), most - start)
-    for u, v in [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]:
-        n, below = match(a, b, u, v)
-        size += n
-        pairs += below
-    left, right = left[start:len(left) - end], right[start:len(right) - end]
-    if not left or not right:
-        return size, pairs
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    own = {}
-    for i, u in enumerate(left):
-        for j, v in enumerate(right):
-            if a.symbols[u] == b.symbols[v]:
-                own[i, j] = match(a, b, u, v)
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (own[i, j][0] if (i, j) in own else 0))
-    i, j = len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += own[i, j][1]
-    return size + best[len(left)][len(right)], pairs
+class _Shapes:
+    """Numbers for the element trees of two pages, equal for equal trees, and how large their matches are."""
+
+    def __init__(self):
+        self.numbers: dict[tuple, int] = {}
+        self.trees: list[tuple] = []
+        self.sizes: dict[tuple[int, int], int] = {}
+
+    def of(self, page: Page) -> list[int]:
+        found = [0] * len(page.symbols)
+        for x in range(len(found) - 1, -1, -1):  # children come after their parents
+            tree = (page.symbols[x], *(found[c] for c in page.children[x]))
+            if tree not in self.numbers:
+                self.numbers[tree] = len(self.trees)
+                self.trees.append(tree)
+            found[x] = self.numbers[tree]
+        return found
+
+    def size(self, a: int, b: int) -> int:
+        """Elements in the largest order-preserving match of two trees; none if their roots differ."""
+        if self.trees[a][0] != self.trees[b][0]:
+            return 0
+        if (a, b) not in self.sizes:
+            left, right = self.trees[a][1:], self.trees[b][1:]
+            start, end = self.ends(left, right)
+            size = 1 + sum(self.size(u, v) for u, v in [*zip(left[:start], right[:start]),
+                                                        *zip(left[len(left) - end:], right[len(right) - end:])])
+            left, right = left[start:len(left) - end], right[start:len(right) - end]
+            if left and right:
+                best = np.zeros(len(right) + 1, np.int32)
+                for row in self.rows(left, right):
+                    best = _next(best, row)
+                size += int(best[-1])
+            self.sizes[a, b] = size
+        return self.sizes[a, b]
+
+    def ends(self, left: Sequence[int], right: Sequence[int]) -> tuple[int, int]:
+        """How many neighbours at the start, and at the end, have equal roots; these match as they are."""
+        symbols = [[self.trees[t][0] for t in side] for side in (left, right)]
+        most = min(len(left), len(right))
+        start = next((i for i in range(most) if symbols[0][i] != symbols[1][i]), most)
+        return start, next((i for i in range(most - start) if symbols[0][-1 - i] != symbols[1][-1 - i]), most - start)
+
+    def rows(self, left: Sequence[int], right: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each tree on the left, the size of its match with each on the right."""
+        kinds, at = np.unique(np.array(right), return_inverse=True)
+        known: dict[int, np.ndarray] = {}
+        for tree in left:
+            if tree not in known:
+                known[tree] = np.array([self.size(tree, k) for k in kinds.tolist()], np.int32)
+            yield known[tree][at]
+
+
+def _next(best: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Sizes of the best matches with each beginning of the right side, when the left side grows by a tree."""
+    new = best.copy()
+    np.maximum(new[1:], best[:-1] + row, out=new[1:])
+    return np.maximum.accumulate(new)
+
+
+def _align(shapes: _Shapes, left: list[int], right: list[int]) -> list[tuple[int, int]]:
+    """The places of the trees that match each other. Only every so many rows of the table are kept; the others are made again."""
+    step = math.isqrt(len(left)) + 1
+    best, kept = np.zeros(len(right) + 1, np.int32), []
+    for i, row in enumerate(shapes.rows(left, right)):
+        if i % step == 0:
+            kept.append(best)
+        best = _next(best, row)
+    found, j = [], len(right)
+    for block in range(len(kept) - 1, -1, -1):
+        part = left[block * step:(block + 1) * step]
+        table = [kept[block]]
+        for row in shapes.rows(part, right):
+            table.append(_next(table[-1], row))
+        i = len(part)
+        while i and j:
+            if table[i][j] == table[i - 1][j]:
+                i -= 1
+            elif table[i][j] == table[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((block * step + i, j))
+    return found
+
+
+def match(a: Page, b: Page) -> list[tuple[int, int]]:
+    """Simple tree matching: the pairs of elements in the largest order-preserving match of two pages."""
+    shapes = _Shapes()
+    own, other = shapes.of(a), shapes.of(b)
+    pairs, todo = [], [(0, 0)]
+    while todo:
+        x, y = todo.pop()
+        pairs.append((x, y))
+        left, right = a.children[x], b.children[y]
+        start, end = shapes.ends([own[u] for u in left], [other[v] for v in right])
+        todo += [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]
+        left, right = left[start:len(left) - end], right[start:len(right) - end]
+        if left and right:
+            todo += [(left[i], right[j]) for i, j in _align(shapes, [own[u] for u in left], [other[v] for v in right])]
+    return pairs
 
 
 def compare(model: Page, page: Page) -> Counter[tuple[str, int]]:
@@ -67,7 +137,7 @@ def compare(model: Page, page: Page) -> Counter[tuple[str, int]]:
     Text of elements without a match counts for the nearest element around them
     that has one. Versions of one page, which share most of their text, tell nothing.
     """
-    pairs = match(model, page)[1]
+    pairs = match(model, page)
     found: Counter[tuple[str, int]] = Counter({("pages", 0): 1})
     alike = total = 0
     old, new = model.texts_by_element(), page.texts_by_element()
@@ -140,8 +210,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     outside menus and the like. A null page has an empty text. Pages without a
     valid address are taken for one host.
     """
-    pages = pages.drop("host", "model", "told").withColumn(
-        "host", F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")))
+    columns = [c for c in pages.columns if c != "text"]
+    pages = pages.select(F.struct(*[F.col(f"`{c}`") for c in columns if c != "html"]).alias("row"), "html",
+                         F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
     models = cut_lineage(pages.where("html is not null").groupBy("host").agg(
         F.min_by("html", F.struct(F.xxhash64("html"), "html")).alias("model")))
 
@@ -198,11 +269,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     texts.append(main_text(page, *own_article(page)))
                     continue
                 content, holding, template = wrappers[host]
-                same = dict(match(known, page)[1])
+                same = dict(match(known, page))
                 page.keep(page.holding_article({}) | {same[x] for x in holding if x in same})
                 own = page.texts_by_element()
                 texts.append(main_text(page, same.get(content, 0),
                                        template={same[x] for x, t in template.items() if x in same and own.get(same[x]) == t}))
             return [pa.array(texts, pa.string())]
         return work
-    return add_columns(_with(pages, wrappers), "text string", begin).drop("host", "model", "told")
+    found = add_columns(_with(pages, wrappers), "text string", begin)
+    return found.select(*[F.col("html" if c == "html" else f"row.`{c}`").alias(c) for c in columns], "text")

@@ -52,7 +52,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     names = sorted(set(rows["lang"].to_pylist()))
     counts = np.full((len(names), 1 << BITS), 0.5)
     at = {lang: i for i, lang in enumerate(names)}
-    counts[[at[x] for x in rows["lang"].to_pylist()], rows["bucket"].to_numpy()] += rows["n"].to_numpy()
+    counts[np.array([at[x] for x in rows["lang"].to_pylist()], int), rows["bucket"].to_numpy()] += rows["n"].to_numpy()
     return names, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -61,8 +61,11 @@ def identify(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame
 
     ``table`` is what ``learn_languages`` returns with ``names``. A page without
     text or declaration gets the likeliest language of its host; on a tie the
-    first by name. A null or odd address counts as one host.
+    first by name. A null or odd address counts as one host. Without any known
+    language, both are null.
     """
+    if not names:
+        return pages.drop("html").withColumns({"language": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")})
     shared = pages.sparkSession.sparkContext.broadcast(table.astype(np.float32))
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
 
@@ -88,7 +91,7 @@ def identify(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame
     each = range(len(names))
 
     def mix(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.array(*[F.sum(F.col("_own")[i]) for i in each]).alias("sums"))
+        return rows.groupBy(*keys).agg(F.array(*[F.sum(F.col("_own")[i]) for i in each]).alias("_sums"))
 
     def smoothed(sums, prior):
         """Shares of the summed languages, starting from a wider prior."""
@@ -96,16 +99,16 @@ def identify(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame
         return F.zip_with(sums, prior, lambda n, p: (n + SMOOTHING * p) / total)
 
     hosts = cut_lineage(mix(own, "_host", "_suffix"))
-    suffixes = hosts.groupBy("_suffix").agg(F.array(*[F.sum(F.col("sums")[i]) for i in each]).alias("suffix_sums"))
-    everywhere = suffixes.agg(F.array(*[F.coalesce(F.sum(F.col("suffix_sums")[i]), F.lit(0.0)) for i in each])).first()[0]
+    suffixes = hosts.groupBy("_suffix").agg(F.array(*[F.sum(F.col("_sums")[i]) for i in each]).alias("_suffix_sums"))
+    everywhere = suffixes.agg(F.array(*[F.coalesce(F.sum(F.col("_suffix_sums")[i]), F.lit(0.0)) for i in each])).first()[0]
     even = F.array(*[F.lit((n + 1) / (sum(everywhere) + len(names))) for n in everywhere])
     priors = cut_lineage(hosts.join(suffixes, "_suffix").select(
-        "_host", "sums", smoothed(F.col("suffix_sums"), even).alias("wider")))
+        "_host", "_sums", smoothed(F.col("_suffix_sums"), even).alias("_wider")))
     # A page's own evidence is taken out of its host's prior, so that it counts once.
-    others = F.zip_with("sums", "_own", lambda n, x: F.greatest(n - x, F.lit(0.0)))
-    fused = F.zip_with("_own", smoothed(others, F.col("wider")), lambda x, p: x * p)
+    others = F.zip_with("_sums", "_own", lambda n, x: F.greatest(n - x, F.lit(0.0)))
+    fused = F.zip_with("_own", smoothed(others, F.col("_wider")), lambda x, p: x * p)
     best = F.array_max("_fused")
     return (own.join(priors, "_host").withColumn("_fused", fused)
             .withColumn("language", F.array(*map(F.lit, names))[(F.array_position("_fused", best) - 1).cast("int")])
             .withColumn("probability", best / F.aggregate("_fused", F.lit(0.0), lambda a, x: a + x))
-            .drop("_host", "_suffix", "_own", "sums", "wider", "_fused"))
+            .drop("_host", "_suffix", "_own", "_sums", "_wider", "_fused"))

@@ -1,7 +1,7 @@
 """Rules on repetition: how much of a text lies in repeated n-grams and lines.
 
 N-grams of several lengths are compared by rolling hashes of word numbers. A
-text fails when the bytes of its words that repeated n-grams or lines cover
+text fails when the characters of its words that repeated n-grams or lines cover
 exceed a share that depends on the length.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from gamelens.llm.buffers import MIX, add_columns, texts
 
-# Greatest share of a text's word bytes inside repeated n-grams, by n.
+# Greatest share of a text's word characters inside repeated n-grams, by n.
 MOST_REPEATED = {5: 0.40, 7: 0.36, 10: 0.30}
 MOST_REPEATED_LINES = 0.40  # the same for lines that equal an earlier one
 SYMBOLS = b"#*$%&|<>"
@@ -39,14 +39,15 @@ def measure(text: bytes) -> tuple:
     words = text.split()
     seen: dict[bytes, int] = {}
     numbers = np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words))
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    length = len if text.isascii() else lambda word: len(word.decode("utf-8", "replace"))
+    sizes = np.fromiter(map(length, words), np.int64, len(words))
     total = int(sizes.sum())
     lines: set[bytes] = set()
-    n_lines = line_bytes = 0
+    n_lines = in_lines = 0
     for line in text.split(b"\n"):
         if line in lines:
             n_lines += 1
-            line_bytes += sum(map(len, line.split()))
+            in_lines += sum(map(length, line.split()))
         elif line and not line.isspace():
             lines.add(line)
     # Numbers of word pairs, and from these of three words, are exact.
@@ -59,24 +60,24 @@ def measure(text: bytes) -> tuple:
             size += 1
         shares.append(int(sizes[covered(rolling, n, len(words))].sum()) / total if len(rolling) else 0.0)
     base_failed = len(words) < FEWEST_WORDS or 100 * n_repeat > 50 * len(words)
-    kept = not base_failed and line_bytes <= MOST_REPEATED_LINES * total and all(
+    kept = not base_failed and in_lines <= MOST_REPEATED_LINES * total and all(
         share <= most for share, most in zip(shares, MOST_REPEATED.values()))
-    return (len(words), len(b"".join(words).decode("utf-8", "replace")), len(text) - len(text.translate(None, SYMBOLS)),
-            n_lines, n_repeat, base_failed, line_bytes / total if total else 0.0, max(shares), kept)
+    return (len(words), total, len(text) - len(text.translate(None, SYMBOLS)),
+            n_lines, n_repeat, base_failed, kept, in_lines / total if total else 0.0, max(shares))
 
 
 def repetition(docs: DataFrame) -> DataFrame:
-    """Add the figures of each whole ``text`` and the verdict ``kept``; one row per input row.
+    """Add the figures of each whole ``text`` and the verdict; one row per input row.
 
     n_words; word_chars, the characters in words; n_symbols; n_dup_lines, lines
     equal to an earlier one; n_repeat_words, words in runs of three that occur
     twice or more; base_failed, for under 50 words or over half of them in such
-    runs; line_share and ngram_share, the largest covered shares. A null or empty
-    text has no words and is not kept.
+    runs; kept; line_share and ngram_share, the largest covered shares. A null or
+    empty text has no words and is not kept.
     """
     new = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "base_failed boolean, line_share double, ngram_share double, kept boolean")
-    kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
+           "base_failed boolean, kept boolean, line_share double, ngram_share double")
+    kinds = [pa.int64()] * 5 + [pa.bool_(), pa.bool_(), pa.float64(), pa.float64()]
 
     def work(batch):
         rows = [measure(t) for t in texts(batch)]

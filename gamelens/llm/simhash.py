@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +24,7 @@ from gamelens.session import cut_lineage
 
 BITS = 64
 SEED = 42
-NULL_ID = -(1 << 63)  # stands for a null doc_id while documents are linked
+NULL_ID = -(1 << 63)  # stands for a null doc_id while the smallest is sought
 LANES = np.uint64(0x0101010101010101)
 ROWS = 200_000  # fingerprints searched at a time, more only if they share a bucket
 
@@ -60,7 +60,7 @@ def majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the 64-bit fingerprint of each text, one row per input row.
+    """doc_id, a hash of the text and its 64-bit fingerprint, one row per input row.
 
     Words are cut at ASCII white space and A-Z lower-cased. A text of fewer words
     than a shingle is one shingle; one without words, or null, has fingerprint 0.
@@ -70,8 +70,13 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         hashes = np.concatenate([np.zeros(0, np.uint64), *found])
         return [majority(hashes, np.array([len(x) for x in found], np.int64)).view(np.int64)]
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return add_columns(rows, "fingerprint long", lambda: work).select("doc_id", "fingerprint")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_hash().alias("text_hash"))
+    return add_columns(rows, "fingerprint long", lambda: work).drop("text")
+
+
+def text_hash() -> Column:
+    """Tells apart the texts of documents that share an id; a null text counts as an empty one."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,12 +145,12 @@ def group_buckets(bucket: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarr
 
 def _bucket_linker(radius: int):
     def links(table: pa.Table) -> pa.RecordBatch:
-        bucket, bits, doc = (table[c].to_numpy() for c in ("bucket", "fingerprint", "doc"))
+        bucket, bits = table["bucket"].to_numpy(), table["fingerprint"].to_numpy()
         alone = np.append(True, bucket[1:] != bucket[:-1]) & np.append(bucket[1:] != bucket[:-1], True)
-        bucket, bits, doc = bucket[~alone], bits[~alone].view(np.uint64), doc[~alone]
-        label = group_buckets(bucket, bits, radius) if len(bits) else np.zeros(0, np.int64)
+        bucket, bits = bucket[~alone], bits[~alone]
+        label = group_buckets(bucket, bits.view(np.uint64), radius) if len(bits) else np.zeros(0, np.int64)
         linked = label != np.arange(len(label))
-        return pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[label[linked]])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(bits[linked]), pa.array(bits[label[linked]])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -179,21 +184,38 @@ def _buckets(radius: int) -> list:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """doc_id, fingerprint and component_id of every row.
+    """doc_id, text_hash, fingerprint, group and component_id of every row.
 
-    Documents whose fingerprints differ in at most ``radius`` bits are linked;
-    component_id is the smallest doc_id reached over any number of links. Equal
-    fingerprints are one, so exact copies add no work. A null id counts as the
-    smallest, and the component of such a document is null.
+    Fingerprints that differ in at most ``radius`` bits are linked; component_id is
+    the smallest doc_id reached over any number of links. Equal fingerprints are one,
+    so exact copies add no work. Rows that share an id are linked only by their
+    texts. A null id counts as the smallest, and the component of its group is null;
+    ``group``, a fingerprint of the group, tells apart the groups with such documents.
     """
     marked = cut_lineage(fingerprints(docs, shingle))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(
         F.min(F.coalesce("doc_id", F.lit(NULL_ID))).alias("doc")))
-    dealt = distinct.select(F.explode(F.array(*_buckets(radius))).alias("bucket"), "fingerprint", "doc")
+    dealt = distinct.select(F.explode(F.array(*_buckets(radius))).alias("bucket"), "fingerprint")
     links = (dealt.repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_bucket_linker(radius), "a long, b long"))
     groups = connected_components(links)
-    classes = cut_lineage(distinct.join(groups, distinct["doc"] == groups["vertex"], "left")
-                          .select("fingerprint", F.coalesce("component", "doc").alias("component_id")))
-    return marked.join(classes, "fingerprint").select(
-        "doc_id", "fingerprint", F.nullif("component_id", F.lit(NULL_ID)).alias("component_id"))
+    classes = cut_lineage(distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left")
+                          .select("fingerprint", "doc", F.coalesce("component", "fingerprint").alias("group")))
+    # Written, so that a group of very many fingerprints can be split over tasks.
+    first = cut_lineage(classes.groupBy("group").agg(F.min("doc").alias("component_id")))
+    named = cut_lineage(classes.join(first, "group").select("fingerprint", "group", "component_id"))
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "group", F.nullif("component_id", F.lit(NULL_ID)).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near copies: one row stays of each group, that of the smallest id.
+
+    Of rows that share this id the smallest text hash decides, and of repeated rows
+    one stays. A null id counts as the smallest.
+    """
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc")
+    first = (near_duplicates(docs, shingle, radius).groupBy("group").agg(F.min(F.struct(doc, "text_hash")).alias("first"))
+             .select("first.*"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), doc, text_hash().alias("text_hash"))
+    return keyed.join(first, ["doc", "text_hash"], "left_semi").dropDuplicates(["doc", "text_hash"]).select("row.*")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.session import cut_lineage
+
 
 def validity(entries: DataFrame) -> DataFrame:
     """pattern, since and until (null: still listed) of every time a pattern was listed.
@@ -48,10 +50,13 @@ def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     day = F.to_date("fetched_at")
     pairs = captures.select(F.col("url").alias("address"), day.alias("on")).where(
         "address is not null and on is not null").distinct()
+    # Both sides of the joins are written, so that Spark can split a very common domain or address over tasks.
+    listed = cut_lineage(validity(entries))
     found = (pairs.withColumn("key", F.explode(address_keys(F.col("address")))).alias("c")
-             .join(validity(entries).alias("e"), (F.col("c.key") == F.col("e.pattern")) & (F.col("on") >= F.col("since"))
+             .join(listed.alias("e"), (F.col("c.key") == F.col("e.pattern")) & (F.col("on") >= F.col("since"))
                    & (F.col("until").isNull() | (F.col("on") < F.col("until"))))
              .groupBy("address", "on").agg(F.max(F.struct(F.length("key").alias("n"), "key")).alias("hit")))
+    found = cut_lineage(found)
     rest = captures.drop("blocked", "pattern")
     return (rest.join(found, (rest["url"] == found["address"]) & (F.to_date(rest["fetched_at"]) == found["on"]), "left")
             .select(*[rest[c] for c in rest.columns], F.col("hit").isNotNull().alias("blocked"), F.col("hit.key").alias("pattern")))

@@ -122,3 +122,39 @@ def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(50, 51), (51, 52), (52, 50), (60, 60)]
     found = {r.vertex: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {51: 50, 52: 50}
+
+
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
+    rnd = random.Random(6)
+    make = lambda n: " ".join("".join(rnd.choice("abcdefghij") for _ in range(rnd.randint(2, 9))) for _ in range(n))
+    passage, own, alone = make(80), make(150), make(150)
+    docs = [(1, passage), (7, make(9) + " " + passage), (7, own), (None, make(9) + " " + passage + "x"), (None, alone), (None, alone)]
+    rows = spark.createDataFrame([(d, t, 1, 2) for d, t in docs], "doc_id long, text string, copies int, doc int")
+    found = chunk_dedup.remove_repeated_chunks(rows)
+    assert found.columns == ["doc_id", "copies", "doc", "text", "n_removed"]
+    left = [r.text for r in found.collect()]
+    assert left.count(own) == 1 and left.count(alone) == 2
+    assert sum(r.n_removed > 300 for r in found.collect()) == 2
+
+    words = passage.split()
+    near = " ".join(words[:70] + ["new"] + words[71:])
+    docs = [(1, passage), (9, near), (9, own), (None, alone), (None, alone), (None, own + " more"), (3, None), (4, "")]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(rows, radius=12).select("doc_id", "component_id").collect()}
+    assert (9, 1) in found and {c for d, c in found if d == 9} == {1, None} and (4, 3) in found
+    kept = simhash.one_of_each_group(rows, radius=12)
+    assert sorted(kept.collect(), key=repr) == sorted(rows.where("doc_id is not null and doc_id not in (4, 9)").union(
+        spark.createDataFrame([docs[3], docs[5]], rows.schema)).collect(), key=repr)
+
+
+def test_long_texts_leave_no_trace_of_their_parts(spark, monkeypatch):
+    rnd = random.Random(7)
+    make = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    passage = make(3_000)
+    hashes = chunk_dedup.SpanHashes(1 << 20)
+    whole = [chunk_dedup.passages_of(t.encode(), 4, 100, hashes) for t in (passage, make(500) + passage)]
+    monkeypatch.setattr(chunk_dedup, "PART", 700)
+    for text, expected in zip((passage,), whole):
+        digest, place = chunk_dedup.passages_of(text.encode(), 4, 100, hashes)
+        assert (digest == expected[0]).all() and (place == expected[1]).all()
+    assert len(set(whole[0][0]) & set(whole[1][0])) > 0.95 * len(whole[0][0])

@@ -34,7 +34,7 @@ def test_text_of_pages_without_an_article_element(spark):
     ("<div>" * 9_000 + "a<nav>b</nav>c", "a\nc")], ids=range(6))
 def test_what_lies_around_an_article(html, text):
     page = Page(html)
-    assert extraction.match(page, page)[0] == len(page.symbols)
+    assert len(extraction.match(page, page)) == len(page.symbols)
     assert extraction.main_text(page, 0) == text
 
 
@@ -105,3 +105,55 @@ def test_captures_meet_the_entries_of_their_day(spark):
     plain = url_filter.judge(spark.createDataFrame(captures, "url string, fetched_at timestamp, expected boolean"), entries)
     assert found.count() == len(captures)
     assert all(r.blocked == r.expected for r in plain.collect())
+
+
+def plain_match(a, b, x=0, y=0):
+    """Size of the largest match of two element trees whose equal neighbours at the ends match as they are."""
+    left, right, size = a.children[x], b.children[y], 1
+    while left and right and a.symbols[left[0]] == b.symbols[right[0]]:
+        size, left, right = size + plain_match(a, b, left[0], right[0]), left[1:], right[1:]
+    while left and right and a.symbols[left[-1]] == b.symbols[right[-1]]:
+        size, left, right = size + plain_match(a, b, left[-1], right[-1]), left[:-1], right[:-1]
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, u in enumerate(left):
+        for j, v in enumerate(right):
+            same = plain_match(a, b, u, v) if a.symbols[u] == b.symbols[v] else 0
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + same)
+    return size + best[-1][-1]
+
+
+def test_alignment_matches_brute_force():
+    import random
+    rnd = random.Random(1)
+
+    def make(depth):
+        return "".join(f"<{t}>x{make(depth - 1) if depth else ''}</{t}>" for t in rnd.choices(["div", "ul", "h2", "table"], k=rnd.randint(0, 5)))
+
+    for _ in range(150):
+        a, b = Page(make(2)), Page(make(2))
+        pairs = extraction.match(a, b)
+        assert len(pairs) == plain_match(a, b)
+        assert all(a.symbols[x] == b.symbols[y] for x, y in pairs) and len({x for x, _ in pairs}) == len({y for _, y in pairs}) == len(pairs)
+        assert all((a.parents[x], b.parents[y]) in set(pairs) for x, y in pairs if x)
+
+
+def test_long_shifted_pages_align():
+    tags = ["p", "h2", "ul", "table", "pre"]
+    a, b = (Page("".join(f"<{tags[(i + k) % 5]}>t</{tags[(i + k) % 5]}>" for i in range(8_000))) for k in (0, 2))
+    assert len(extraction.match(a, b)) == 7_999
+
+
+def test_no_documents_no_language(spark):
+    docs = spark.createDataFrame([], "text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.b/", "<p>x</p>")], "page_id long, url string, html string")
+    found = language_id.identify(pages, *language_id.learn_languages(docs)).collect()
+    assert [(r.page_id, r.language, r.probability) for r in found] == [(1, None, None)]
+
+
+def test_added_columns_may_have_any_name(spark):
+    pages = spark.createDataFrame([(1, "http://a.b/", "<p>x</p>", "h", 2, 3, 4)],
+                                  "page_id long, url string, html string, host string, model int, told int, sums int")
+    found = extraction.extract_text(pages)
+    assert found.columns == [*pages.columns, "text"] and tuple(found.first())[3:] == ("h", 2, 3, 4, "x")
+    docs = spark.createDataFrame([("the house", "en"), ("das haus", "de")], "text string, lang string")
+    assert language_id.identify(pages, *language_id.learn_languages(docs)).first().sums == 2 + 2
