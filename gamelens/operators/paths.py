@@ -160,9 +160,10 @@ def thread_roots(items: DataFrame, responses: DataFrame) -> DataFrame:
     a round that finishes none leaves only messages whose parents run into a
     cycle. These get a null root and depth.
     """
-    parent = cut_lineage(responses.groupBy("item_id").agg(F.min("parent_item_id").alias("anc")))
-    roots = cut_lineage(items.select("item_id").unionAll(responses.select(F.col("parent_item_id").alias("item_id")))
-                        .distinct().join(parent, "item_id", "left_anti")
+    parent = cut_lineage(responses.where("item_id is not null and parent_item_id is not null")
+                         .groupBy("item_id").agg(F.min("parent_item_id").alias("anc")))
+    roots = cut_lineage(items.select("item_id").unionAll(responses.select(F.explode(F.array("item_id", "parent_item_id"))))
+                        .where("item_id is not null").distinct().join(parent, "item_id", "left_anti")
                         .select("item_id", F.col("item_id").alias("anc"), F.lit(0).cast("bigint").alias("depth")))
     done, active = roots, cut_lineage(parent.withColumn("depth", F.lit(1).cast("bigint")))
     while True:

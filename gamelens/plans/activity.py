@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import approx, kpis, sessions, teams
+from gamelens.operators import approx, kpis, sessions, teams, tenure
 from gamelens.plans.sql_parts import ADS, AGE, CLICKS, MESSAGES, PURCHASES, USABLE, USERS, seconds_between
 from gamelens.sources import read_table
 
@@ -226,3 +226,33 @@ SELECT t.team_id, t.strength, coalesce(d.levels_started, 0) AS levels_started,
        coalesce(d.levels_finished, 0) AS levels_finished, d.median_level_seconds
 FROM (SELECT DISTINCT ON (team_id) team_id, strength FROM teams) t LEFT JOIN d USING (team_id)
 """
+
+
+def player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of players who still play N days after their first session."""
+    return tenure.player_survival(_t(spark, data_dir, "user_sessions"))
+
+
+PLAYER_SURVIVAL_SQL = """WITH p AS (SELECT epoch_us(min(ts)) AS first, epoch_us(max(ts)) AS last FROM user_sessions
+  WHERE session_type = 'start' AND user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT (last - first) // 86400000000 AS tenure, last < (SELECT max(last) FROM p) - 14 * 86400000000 AS gone FROM p),
+d AS (SELECT unnest(range((SELECT max(tenure) + 1 FROM t))) AS day),
+r AS (SELECT day, (SELECT count(*) FROM t WHERE tenure >= day) AS at_risk,
+             (SELECT count(*) FROM t WHERE tenure = day AND gone) AS stopped FROM d)
+SELECT CAST(day AS INT) AS day, at_risk, stopped, product(1 - stopped / at_risk) OVER (ORDER BY day) AS survival FROM r"""
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions open at once on each day, and when."""
+    return tenure.peak_concurrency(_t(spark, data_dir, "user_sessions"))
+
+
+PEAK_CONCURRENCY_SQL = """WITH s AS (
+  SELECT min(ts) FILTER (WHERE session_type = 'start') AS a, min(ts) FILTER (WHERE session_type = 'end') AS b
+  FROM user_sessions GROUP BY user_session_id HAVING a < b),
+d AS (SELECT unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day, a, b FROM s),
+e AS (SELECT day, greatest(a, day) AS ts, 1 AS n FROM d
+      UNION ALL SELECT day, b, -1 FROM d WHERE b < day + INTERVAL 1 DAY),
+c AS (SELECT day, ts, sum(sum(n)) OVER (PARTITION BY day ORDER BY ts) AS level FROM e GROUP BY day, ts)
+SELECT CAST(day AS DATE) AS day, CAST(max(level) AS BIGINT) AS peak_sessions, arg_max(ts, (level, -epoch_us(ts))) AS peak_ts
+FROM c GROUP BY 1"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import graph, influence, paths
+from gamelens.operators import communities, graph, influence, paths
 from gamelens.plans.sql_parts import MESSAGES
 from gamelens.sources import read_table
 
@@ -162,9 +162,9 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLY_THREAD_ROOTS_SQL = """WITH RECURSIVE
-par AS (SELECT item_id, min(parent_item_id) AS parent FROM chat_responses GROUP BY 1),
-nodes AS (SELECT item_id FROM chat_items UNION SELECT item_id FROM chat_responses
-          UNION SELECT parent_item_id FROM chat_responses),
+par AS (SELECT item_id, min(parent_item_id) AS parent FROM chat_responses WHERE parent_item_id IS NOT NULL GROUP BY 1),
+nodes AS (SELECT item_id FROM (SELECT item_id FROM chat_items UNION SELECT item_id FROM chat_responses
+          UNION SELECT parent_item_id FROM chat_responses) WHERE item_id IS NOT NULL),
 up(item_id, cur, depth) AS (
   SELECT item_id, item_id, 0 FROM nodes
   UNION ALL
@@ -178,3 +178,13 @@ SELECT n.item_id, r.root_item, CAST(r.depth AS INT) AS depth FROM nodes n LEFT J
 def player_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by who replies to them, as PageRank of the interaction graph."""
     return influence.player_influence(_edges(spark, data_dir))
+
+
+def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of players who mostly reply to each other."""
+    return communities.chat_communities(_edges(spark, data_dir))
+
+
+def chat_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the chat graph each player sits."""
+    return communities.chat_cores(_edges(spark, data_dir))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamelens.operators import engagement as ops
-from gamelens.sources import read_table
+from gamelens.operators import recommendations, sequences
+from gamelens.session import cut_lineage, scratch_dir
+from gamelens.sources import read_table, write_table
 
 _ADS = "a AS (SELECT DISTINCT ON (tx_id) * FROM ad_clicks)"
 _CLICKS = "g AS (SELECT DISTINCT ON (click_id) * FROM game_clicks)"
@@ -139,3 +145,35 @@ shown AS (SELECT lower(trim(ad_category)) AS category, count(*) AS ad_clicks FRO
           WHERE ad_category IS NOT NULL GROUP BY 1)
 SELECT category, ad_clicks, coalesce(purchases, 0) AS purchases, coalesce(revenue, 0.0) AS revenue
 FROM shown LEFT JOIN credited USING (category)"""
+
+
+CUT = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)  # recommendations are learnt from clicks before it
+
+
+def ad_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: dt.datetime = CUT) -> DataFrame:
+    """The ten ads each player is likeliest to click, learnt from the clicks before ``cut``.
+
+    Writes to ``out_dir``: ``recommendations``; ``model``, the fitted factors, for
+    reuse; and ``report``, how many recommended ads were clicked from the cut on.
+    """
+    out_dir = out_dir or scratch_dir(spark, "ad_recommendations")
+    ads = read_table(spark, data_dir, "ad_clicks")
+    at = F.unix_micros("ts")
+    limit = int(cut.timestamp()) * 1_000_000
+    clicks = cut_lineage(recommendations.click_counts(ads.where(at < limit)))
+    path = os.path.join(out_dir, "recommendations")
+    if clicks.isEmpty():
+        write_table(spark.createDataFrame([], "user_id bigint, rank int, ad_id bigint, score double"), path)
+    else:
+        model = recommendations.fit_preferences(clicks)
+        model.write().overwrite().save(os.path.join(out_dir, "model"))
+        write_table(recommendations.recommend_ads(model, clicks), path)
+    found = spark.read.parquet(path)
+    write_table(recommendations.clicked_later(found, ads.where(at >= limit)), os.path.join(out_dir, "report"))
+    return found
+
+
+def paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of levels, ads and earlier purchases that lead to a purchase in the same session."""
+    return sequences.paths_to_purchase(sequences.session_steps(
+        *(read_table(spark, data_dir, name) for name in ("user_sessions", "ad_clicks", "buy_clicks"))))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from gamelens.session import cut_lineage
 from gamelens.sources.schemas import SCHEMAS
 
 
@@ -89,6 +90,41 @@ def read_game_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return renamed.select(*typed, *extra)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text, ``record``, without the headers; line breaks inside quotes stay.
+
+    Each block of a file is read by a task of its own. A line goes on the record before
+    it if an odd number of quotes stands before it in the file. These are counted within
+    each block and then over the blocks, so no task needs to see a whole file. Only the
+    lines of records over several lines are brought together.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
+        (F.length("value") - F.length(F.translate("value", '"', ""))).alias("quotes"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def earlier_blocks(rows: DataFrame, column: str) -> DataFrame:
+        sums = rows.groupBy("file", "block").agg(F.sum(column).alias("n"))
+        return sums.select("file", "block", before("n", Window.partitionBy("file").orderBy("block")).alias("earlier"))
+
+    goes_on = (F.col("earlier") + before("quotes", in_block)) % 2 == 1
+    marked = (lines.join(earlier_blocks(lines, "quotes"), ["file", "block"])
+              .select("file", "block", "line", "text", "quotes", goes_on.alias("goes_on"), F.row_number().over(in_block).alias("number"))
+              .where((F.col("block") > 0) | (F.col("number") > 1))
+              .withColumn("open", (F.col("goes_on").cast("int") + F.col("quotes")) % 2 == 1))
+    parts = marked.where("goes_on or open").withColumn("starts", (~F.col("goes_on")).cast("int"))
+    record = F.col("earlier") + F.sum("starts").over(in_block)
+    joined = (parts.join(earlier_blocks(parts, "starts"), ["file", "block"]).withColumn("record", record)
+              .groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
+              .select(F.array_join("lines.text", "\n").alias("record")))
+    whole = marked.where("not goes_on and not open").select(F.col("text").alias("record"))
+    return whole.union(joined).select(F.regexp_replace("record", "\r$", "").alias("record")).where("trim(record) <> ''")
+
+
 # Stands for a missing value while an export is read, so that empty text stays
 # apart from it. Unicode keeps this code point out of exchanged text.
 _MISSING = "\uffff"
@@ -100,13 +136,12 @@ def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, D
     Headers are camelCase, in any order; quotes are doubled inside quoted text,
     which may span lines. A record is damaged when it has too few or too many
     fields or a value that doesn't fit its column's type. Damaged records keep
-    the delivered column names and text.
+    the delivered column names and text. A large file is read by many tasks.
     """
-    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue=_MISSING,
-                                columnNameOfCorruptRecord="_record")
-    delivered = reader.csv(path).columns
-    schema = StructType([StructField(c, StringType()) for c in [*delivered, "_record"]])
-    records = reader.schema(schema).csv(path)
+    delivered = spark.read.options(header=True, escape='"').csv(path).columns
+    schema = ", ".join(f"`{c}` string" for c in [*delivered, "_record"])
+    options = {"escape": '"', "nullValue": _MISSING, "columnNameOfCorruptRecord": "_record"}
+    records = cut_lineage(read_records(spark, path)).select(F.from_csv("record", schema, options).alias("fields")).select("fields.*")
     source = {snake_case(c): F.col(f"`{c}`") for c in delivered}
     typed = {f.name: source.get(f.name, F.lit(None)).try_cast(f.dataType) for f in SCHEMAS[name].fields}
     fits = F.col("_record").isNull()
