@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import churn, player_days
+from gamelens.operators import churn, periods, player_days
 from gamelens.operators.classification import split_train_test
 from gamelens.plans.sql_parts import ADS, CLICKS, MESSAGES, PURCHASES, USABLE
 from gamelens.session import scratch_dir
@@ -60,3 +60,19 @@ def churn_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     write_table(churn.score_churn(model, players.where("split = 'test'")), os.path.join(out_dir, "scores"))
     return spark.read.parquet(os.path.join(out_dir, "scores"))
+
+
+def active_players_any_period(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Players active in any period of days, estimated from the daily summaries under ``work_dir``.
+
+    Game clicks that have arrived since the last run, late ones too, are first merged
+    into the summaries of their days; older clicks are not read again.
+    """
+    base = work_dir or scratch_dir(spark, "active_players")
+    summaries = os.path.join(base, "summaries")
+    stream = table_stream(spark, data_dir, "game_clicks", files_per_batch=files_per_batch)
+    (stream.writeStream.foreachBatch(lambda batch, number: periods.merge_clicks(batch, number, summaries))
+     .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    stored = periods.stored_summaries(spark, summaries)
+    return periods.active_players(spark.createDataFrame([], "day date, players binary") if stored is None else stored)

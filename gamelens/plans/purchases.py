@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamelens.operators import change_points
 from gamelens.operators import purchases as ops
 from gamelens.sources import read_table
 
@@ -210,3 +211,8 @@ c AS (SELECT a.buy_id AS item_a, b.buy_id AS item_b, count(*) AS players
 SELECT item_a, item_b, players, players / n AS support, players / x.buyers AS confidence_a_to_b,
        players / y.buyers AS confidence_b_to_a, players * n / (x.buyers * y.buyers) AS lift
 FROM c JOIN i x ON x.buy_id = item_a JOIN i y ON y.buy_id = item_b, n"""
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a team's daily revenue moves to a new level."""
+    return change_points.revenue_change_points(read_table(spark, data_dir, "buy_clicks"))

@@ -8,13 +8,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamelens.operators import communities, recommendations, sequences, tenure
-from gamelens.plans import activity, chat, engagement
+from gamelens.operators import change_points, communities, recommendations, sequences, tenure
+from gamelens.plans import activity, chat, engagement, player_days, purchases
 from gamelens.sources.tables import read_records
 from tests.conftest import assert_matches_sql
+from tests.test_streams_ingest import land_in_pieces
 
 WITH_SQL = [(activity.player_survival, activity.PLAYER_SURVIVAL_SQL), (activity.peak_concurrency, activity.PEAK_CONCURRENCY_SQL),
             (chat.reply_thread_roots, chat.REPLY_THREAD_ROOTS_SQL)]
@@ -167,3 +169,41 @@ def test_one_export_is_read_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(next(csv.reader(io.StringIO(r.record, newline=""))) for r in found) == sorted(rows)
+
+
+def test_players_of_any_period_within_five_percent(spark, sf_dir, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    land_in_pieces(sf_dir, "game_clicks", landing, 3, first=1)
+    player_days.active_players_any_period(spark, landing, work)
+    land_in_pieces(sf_dir, "game_clicks", landing, 3)
+    found = player_days.active_players_any_period(spark, landing, work, files_per_batch=1).collect()
+    clicks = spark.read.parquet(f"{landing}/game_clicks.parquet").where("user_id is not null")
+    players = {r.day: set(r.players) for r in clicks.groupBy(F.to_date("ts").alias("day")).agg(F.collect_set("user_id").alias("players")).collect()}
+    days = sorted(players)
+    assert len(found) == len({(r.first_day, r.last_day) for r in found}) == len(days) * (len(days) + 1) // 2
+    for r in found:
+        exact = len(set().union(*(players[d] for d in days if r.first_day <= d <= r.last_day)))
+        assert r.first_day <= r.last_day and abs(r.active_players - exact) <= 0.05 * exact
+
+
+def test_levels_match_all_divisions():
+    rnd = np.random.default_rng(6)
+    for _ in range(60):
+        n = int(rnd.integers(1, 13))
+        series = rnd.integers(0, 4, n) + 5.0 * (np.arange(n) > rnd.integers(0, 13))
+        options = []
+        for k in range(n // 2):
+            for cuts in combinations(range(1, n), k):
+                levels = np.split(series, cuts)
+                if min(map(len, levels)) >= 2:
+                    cost = sum(((x - x.mean()) ** 2).sum() for x in levels) + 2 * k * (series.var(ddof=1) * np.log(n) if k else 0)
+                    options.append((round(cost, 7), k, cuts))
+        assert change_points.level_changes(series, 2) == list(min(options)[2] if options else [])
+
+
+def test_revenue_levels_of_teams(spark, sf_dir):
+    start = dt.datetime(2025, 5, 1, 12)
+    rows = [(i, start + dt.timedelta(days=i), 1, 10.0 if i < 15 else 40.0) for i in range(30)] + [(99, start, 2, 5.0), (99, start, 2, 5.0)]
+    found = change_points.revenue_change_points(spark.createDataFrame(rows, "tx_id long, ts timestamp, team_id long, price double"))
+    assert [tuple(r) for r in found.collect()] == [(1, dt.date(2025, 5, 16), 10.0, 40.0)]
+    assert purchases.revenue_change_points(spark, sf_dir).select("team_id", "day").distinct().count() > 0
