@@ -87,3 +87,19 @@ STREAM_SESSION_DURATIONS_SQL = f"""WITH b AS (
   FROM user_sessions GROUP BY 1)
 SELECT user_session_id, user_id, platform, start_ts, end_ts,
        {seconds_between('start_ts', 'end_ts')} AS duration_seconds FROM b"""
+
+
+def stream_idle_players(spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Players who started or ended no session for a week, each silence reported once."""
+    changes, checkpoint = _paths(spark, work_dir, "stream_idle_players")
+    stream = table_stream(spark, data_dir, "user_sessions", files_per_batch=files_per_batch)
+    run_stream(metrics.idle_players(stream), changes, checkpoint, output_mode="append")
+    return metrics.idle_players_result(spark, changes)
+
+
+STREAM_IDLE_PLAYERS_SQL = """WITH s AS (
+  SELECT user_id, ts, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS following
+  FROM (SELECT DISTINCT user_id, ts FROM user_sessions WHERE user_id IS NOT NULL))
+SELECT user_id, ts AS last_seen, ts + INTERVAL 168 HOUR AS silent_at FROM s
+WHERE (following IS NULL OR following > ts + INTERVAL 168 HOUR)
+  AND ts + INTERVAL 168 HOUR < (SELECT max(ts) FROM user_sessions) - INTERVAL 3 DAY"""

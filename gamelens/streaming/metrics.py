@@ -115,3 +115,24 @@ def session_durations_result(spark: SparkSession, changes: str) -> DataFrame:
         F.min("start_ts").alias("start_ts"), F.min("end_ts").alias("end_ts"))
     return out.withColumn("duration_seconds", F.floor(
         (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / 1_000_000).cast("bigint"))
+
+
+# A marker up to and including seven days after the one before it belongs to the same spell of activity.
+SILENCE = "7 days 1 microsecond"
+
+
+def idle_players(sessions: DataFrame) -> DataFrame:
+    """Players who fall silent: last_seen, and silent_at seven days later, once no earlier activity can arrive any more.
+
+    A player's markers form a session window that closes after a week without one. Only
+    the open spell of each player is kept in state; repeated markers fall into their spell.
+    """
+    marked = sessions.where("user_id is not null").withWatermark("ts", LATENESS)
+    spells = marked.groupBy("user_id", F.session_window("ts", SILENCE)).agg(F.max("ts").alias("last_seen"))
+    return spells.select("user_id", "last_seen", (F.col("last_seen") + F.expr("interval 168 hours")).alias("silent_at"))
+
+
+def idle_players_result(spark: SparkSession, changes: str) -> DataFrame:
+    """All reports; each was written once, by the batch in which its spell closed."""
+    return latest_rows(spark, changes, ["user_id", "last_seen"], ["silent_at"],
+                       "user_id bigint, last_seen timestamp, silent_at timestamp")

@@ -1,9 +1,11 @@
 """Streams, loading jobs and the incremental merge: results against SQL, and
 the laws on batch cuts, stops and reruns."""
 
+import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +18,7 @@ STREAMS = [
     (streams.stream_ad_clicks_windowed, streams.STREAM_AD_CLICKS_WINDOWED_SQL),
     (streams.stream_chat_activity, streams.STREAM_CHAT_ACTIVITY_SQL),
     (streams.stream_session_durations, streams.STREAM_SESSION_DURATIONS_SQL),
+    (streams.stream_idle_players, streams.STREAM_IDLE_PLAYERS_SQL),
 ]
 
 
@@ -48,7 +51,9 @@ def land_in_pieces(src_dir, table, dst_dir, pieces, first=None):
     (streams.stream_revenue_by_item, streams.STREAM_REVENUE_BY_ITEM_SQL, "buy_clicks"),
     (streams.stream_session_durations, streams.STREAM_SESSION_DURATIONS_SQL, "user_sessions"),
     (streams.stream_ad_clicks_windowed, streams.STREAM_AD_CLICKS_WINDOWED_SQL, "ad_clicks"),
-], ids=["revenue_by_item", "session_durations", "ad_clicks_windowed"])
+    (streams.stream_hit_ratio, streams.STREAM_HIT_RATIO_SQL, "game_clicks"),
+    (streams.stream_idle_players, streams.STREAM_IDLE_PLAYERS_SQL, "user_sessions"),
+], ids=["revenue_by_item", "session_durations", "ad_clicks_windowed", "hit_ratio", "idle_players"])
 def test_stream_survives_stop_and_restart(spark, sf_dir, duck, tmp_path, query, sql, table):
     landing = str(tmp_path / "landing")
     work = str(tmp_path / "work")
@@ -60,6 +65,23 @@ def test_stream_survives_stop_and_restart(spark, sf_dir, duck, tmp_path, query,
     assert_matches_sql(again, duck, sql)
 
 
+def test_each_silence_is_written_once(spark, tmp_path):
+    start = dt.datetime(2025, 5, 1)
+    seen = [(1, 0), (2, 0), (3, 0), (1, 7), (2, 7.001), (1, 7), (3, 9), (9, 20), (2, 7.001), (3, 30), (9, 41), (9, 52)]
+    rows = [(user, start + dt.timedelta(days=day)) for user, day in seen]
+    for i in range(0, len(rows), 3):
+        path = tmp_path / "landing" / "user_sessions.parquet" / f"part-{i:02d}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"user_id": [r[0] for r in rows[i:i + 3]], "ts": pa.array([r[1] for r in rows[i:i + 3]], pa.timestamp("us", "UTC"))}), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i == 3:
+            streams.stream_idle_players(spark, str(tmp_path / "landing"), str(tmp_path / "work"), files_per_batch=1)
+    found = streams.stream_idle_players(spark, str(tmp_path / "landing"), str(tmp_path / "work"), files_per_batch=1)
+    days = sorted((r.user_id, round((r.last_seen - start) / dt.timedelta(days=1), 3)) for r in found.collect())
+    assert days == [(1, 7), (2, 0), (2, 7.001), (3, 0), (3, 9), (3, 30), (9, 20), (9, 41)]
+    assert spark.read.parquet(str(tmp_path / "work" / "changes")).count() == len(days)
+
+
 def test_incremental_merge_ignores_batch_cuts_and_reruns(spark, sf_dir, duck, tmp_path):
     expected = duck.sql(ingest.INCREMENTAL_CLICK_MERGE_SQL).fetchall()
     for pieces in (1, 4):
