@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import approx, kpis, sessions, teams, tenure
+from gamelens.operators import approx, kpis, outliers, sessions, teams, tenure
 from gamelens.plans.sql_parts import ADS, AGE, CLICKS, MESSAGES, PURCHASES, USABLE, USERS, seconds_between
 from gamelens.sources import read_table
 
@@ -256,3 +256,9 @@ e AS (SELECT day, greatest(a, day) AS ts, 1 AS n FROM d
 c AS (SELECT day, ts, sum(sum(n)) OVER (PARTITION BY day ORDER BY ts) AS level FROM e GROUP BY day, ts)
 SELECT CAST(day AS DATE) AS day, CAST(max(level) AS BIGINT) AS peak_sessions, arg_max(ts, (level, -epoch_us(ts))) AS peak_ts
 FROM c GROUP BY 1"""
+
+
+def unusual_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each player's behaviour is, to find likely bots."""
+    return outliers.unusual_players(outliers.player_figures(
+        *(_t(spark, data_dir, name) for name in ("user_sessions", "game_clicks", "buy_clicks", "ad_clicks", "chat_items"))))

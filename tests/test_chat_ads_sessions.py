@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamelens.operators import change_points, communities, recommendations, sequences, tenure
+from gamelens.operators import change_points, communities, outliers, recommendations, sequences, tenure
 from gamelens.plans import activity, chat, engagement, player_days, purchases
 from gamelens.sources.tables import read_records
 from tests.conftest import assert_matches_sql
@@ -207,3 +207,20 @@ def test_revenue_levels_of_teams(spark, sf_dir):
     found = change_points.revenue_change_points(spark.createDataFrame(rows, "tx_id long, ts timestamp, team_id long, price double"))
     assert [tuple(r) for r in found.collect()] == [(1, dt.date(2025, 5, 16), 10.0, 40.0)]
     assert purchases.revenue_change_points(spark, sf_dir).select("team_id", "day").distinct().count() > 0
+
+
+def test_the_busiest_player_stands_apart(spark, sf_dir):
+    found = {r.user_id: r.score for r in activity.unusual_players(spark, sf_dir).collect()}
+    clicks = spark.read.parquet(f"{sf_dir}/game_clicks.parquet").where("user_id is not null").groupBy("user_id").count()
+    busiest = clicks.orderBy(F.desc("count")).first().user_id
+    assert len(found) == clicks.count() >= 500 and all(0 <= s <= 1 for s in found.values())
+    assert sum(s >= found[busiest] for s in found.values()) <= len(found) / 20
+
+
+def test_equal_and_few_players_have_scores(spark):
+    rows = [(i, 1, 5, 2, 0, 0, 0) for i in range(40)] + [(99, 30, 9_000, 9_000, 0, 0, 50)]
+    figures = spark.createDataFrame(rows, ["user_id", *outliers.FIGURES])
+    found = {r.user_id: r.score for r in outliers.unusual_players(figures).collect()}
+    assert len({found[i] for i in range(40)}) == 1 and found[99] > found[0]
+    for n in (0, 1):
+        assert outliers.unusual_players(figures.limit(n)).count() == n
