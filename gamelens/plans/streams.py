@@ -1,8 +1,9 @@
 """Streaming queries run over a table's files until the input is consumed.
 
-Each function starts (or resumes) the stream with its checkpoint and change
+Each function starts (or resumes) the stream with its checkpoint and result
 table under ``work_dir`` (default: a new folder under the session's
-checkpoint folder) and returns the current result. Late rows within the
+checkpoint folder) and returns the result so far: every closed window, and those
+still open when the input ended. Late rows within the
 three-day watermark are counted, so over a whole input the result equals the
 batch answer stated by the SQL beside each query.
 """
@@ -22,13 +23,13 @@ from gamelens.streaming.runner import run_stream, table_stream
 
 def _paths(spark: SparkSession, work_dir: str | None, name: str) -> tuple[str, str]:
     base = work_dir or scratch_dir(spark, name)
-    return os.path.join(base, "changes"), os.path.join(base, "checkpoint")
+    return os.path.join(base, "windows"), os.path.join(base, "checkpoint")
 
 
 def stream_revenue_by_item(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    changes, checkpoint = _paths(spark, work_dir, "stream_revenue_by_item")
-    run_stream(metrics.revenue_by_item(table_stream(spark, data_dir, "buy_clicks")), changes, checkpoint)
-    return metrics.revenue_by_item_result(spark, changes)
+    table, checkpoint = _paths(spark, work_dir, "stream_revenue_by_item")
+    stream = metrics.revenue_by_item(table_stream(spark, data_dir, "buy_clicks"))
+    return run_stream(stream, table, checkpoint, metrics.revenue_by_item_result)
 
 
 STREAM_REVENUE_BY_ITEM_SQL = f"""WITH {PURCHASES}
@@ -37,9 +38,9 @@ SELECT date_trunc('hour', ts) AS window_start, buy_id, count(*) AS purchases,
 
 
 def stream_hit_ratio(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    changes, checkpoint = _paths(spark, work_dir, "stream_hit_ratio")
-    run_stream(metrics.hit_ratio(table_stream(spark, data_dir, "game_clicks")), changes, checkpoint)
-    return metrics.hit_ratio_result(spark, changes)
+    table, checkpoint = _paths(spark, work_dir, "stream_hit_ratio")
+    stream = metrics.hit_ratio(table_stream(spark, data_dir, "game_clicks"))
+    return run_stream(stream, table, checkpoint, metrics.hit_ratio_result)
 
 
 STREAM_HIT_RATIO_SQL = f"""WITH {CLICKS},
@@ -49,9 +50,9 @@ SELECT user_id, day, clicks, hits, ((20000 * hits + clicks) // (2 * clicks)) / 1
 
 
 def stream_ad_clicks_windowed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    changes, checkpoint = _paths(spark, work_dir, "stream_ad_clicks_windowed")
-    run_stream(metrics.ad_clicks_windowed(table_stream(spark, data_dir, "ad_clicks")), changes, checkpoint)
-    return metrics.ad_clicks_windowed_result(spark, changes)
+    table, checkpoint = _paths(spark, work_dir, "stream_ad_clicks_windowed")
+    stream = metrics.ad_clicks_windowed(table_stream(spark, data_dir, "ad_clicks"))
+    return run_stream(stream, table, checkpoint, metrics.ad_clicks_windowed_result)
 
 
 STREAM_AD_CLICKS_WINDOWED_SQL = f"""WITH {ADS}
@@ -61,11 +62,10 @@ FROM a WHERE ad_category IS NOT NULL GROUP BY 1, 2"""
 
 
 def stream_chat_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    changes, checkpoint = _paths(spark, work_dir, "stream_chat_activity")
+    table, checkpoint = _paths(spark, work_dir, "stream_chat_activity")
     stream = metrics.chat_activity(table_stream(spark, data_dir, "chat_items"),
                                    read_table(spark, data_dir, "chat_sessions"))
-    run_stream(stream, changes, checkpoint)
-    return metrics.chat_activity_result(spark, changes)
+    return run_stream(stream, table, checkpoint, metrics.chat_activity_result)
 
 
 STREAM_CHAT_ACTIVITY_SQL = f"""WITH {MESSAGES}
@@ -75,9 +75,9 @@ FROM m JOIN chat_sessions cs USING (session_id) GROUP BY 1, 2"""
 
 
 def stream_session_durations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    changes, checkpoint = _paths(spark, work_dir, "stream_session_durations")
-    run_stream(metrics.session_durations(table_stream(spark, data_dir, "user_sessions")), changes, checkpoint)
-    return metrics.session_durations_result(spark, changes)
+    table, checkpoint = _paths(spark, work_dir, "stream_session_durations")
+    stream = metrics.session_durations(table_stream(spark, data_dir, "user_sessions"))
+    return metrics.session_durations_result(run_stream(stream, table, checkpoint))
 
 
 STREAM_SESSION_DURATIONS_SQL = f"""WITH b AS (
@@ -91,10 +91,9 @@ SELECT user_session_id, user_id, platform, start_ts, end_ts,
 
 def stream_idle_players(spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Players who started or ended no session for a week, each silence reported once."""
-    changes, checkpoint = _paths(spark, work_dir, "stream_idle_players")
+    table, checkpoint = _paths(spark, work_dir, "stream_idle_players")
     stream = table_stream(spark, data_dir, "user_sessions", files_per_batch=files_per_batch)
-    run_stream(metrics.idle_players(stream), changes, checkpoint, output_mode="append")
-    return metrics.idle_players_result(spark, changes)
+    return run_stream(metrics.idle_players(stream), table, checkpoint, add_open=False)
 
 
 STREAM_IDLE_PLAYERS_SQL = """WITH s AS (

@@ -1,14 +1,13 @@
 """Structured Streaming versions of the incremental metrics.
 
-Every stream reads a landing folder of Parquet files in arrival order, uses
-an event-time watermark of three days, and writes through ``foreachBatch``
-into a change table: each micro-batch's updated result rows go to their own
-``_batch=<id>`` folder, written in overwrite mode. A micro-batch that is
-replayed after a failure rewrites exactly its own folder, so a restart from
-the checkpoint neither loses nor double counts a row. The current result is
-the latest row per key over all batches (``latest_rows``).
+Every stream reads a landing folder of Parquet files in arrival order and
+uses an event-time watermark of three days. A window's result is written once,
+through ``foreachBatch``, by the micro-batch in which the window closes; the
+windows still open when the stream ends are read from its state and added. A
+micro-batch replayed after a failure rewrites exactly its own folder, so a
+restart from the checkpoint neither loses nor double counts a row.
 """
 
-from gamelens.streaming.runner import latest_rows, run_stream, table_stream
+from gamelens.streaming.runner import open_windows, run_stream, table_stream
 
-__all__ = ["latest_rows", "run_stream", "table_stream"]
+__all__ = ["open_windows", "run_stream", "table_stream"]

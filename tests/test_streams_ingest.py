@@ -53,16 +53,20 @@ def land_in_pieces(src_dir, table, dst_dir, pieces, first=None):
     (streams.stream_ad_clicks_windowed, streams.STREAM_AD_CLICKS_WINDOWED_SQL, "ad_clicks"),
     (streams.stream_hit_ratio, streams.STREAM_HIT_RATIO_SQL, "game_clicks"),
     (streams.stream_idle_players, streams.STREAM_IDLE_PLAYERS_SQL, "user_sessions"),
-], ids=["revenue_by_item", "session_durations", "ad_clicks_windowed", "hit_ratio", "idle_players"])
+    (streams.stream_chat_activity, streams.STREAM_CHAT_ACTIVITY_SQL, "chat_items"),
+], ids=["revenue_by_item", "session_durations", "ad_clicks_windowed", "hit_ratio", "idle_players", "chat_activity"])
 def test_stream_survives_stop_and_restart(spark, sf_dir, duck, tmp_path, query, sql, table):
     landing = str(tmp_path / "landing")
     work = str(tmp_path / "work")
     land_in_pieces(sf_dir, table, landing, 5, first=2)
+    land_in_pieces(sf_dir, "chat_sessions", landing, 1)
     query(spark, landing, work)
     land_in_pieces(sf_dir, table, landing, 5)
     query(spark, landing, work)
     again = query(spark, landing, work)
     assert_matches_sql(again, duck, sql)
+    windows = spark.read.parquet(f"{work}/windows").drop("_batch")
+    assert windows.count() == windows.distinct().count()
 
 
 def test_each_silence_is_written_once(spark, tmp_path):
@@ -79,7 +83,7 @@ def test_each_silence_is_written_once(spark, tmp_path):
     found = streams.stream_idle_players(spark, str(tmp_path / "landing"), str(tmp_path / "work"), files_per_batch=1)
     days = sorted((r.user_id, round((r.last_seen - start) / dt.timedelta(days=1), 3)) for r in found.collect())
     assert days == [(1, 7), (2, 0), (2, 7.001), (3, 0), (3, 9), (3, 30), (9, 20), (9, 41)]
-    assert spark.read.parquet(str(tmp_path / "work" / "changes")).count() == len(days)
+    assert spark.read.parquet(str(tmp_path / "work" / "windows")).count() == len(days)
 
 
 def test_incremental_merge_ignores_batch_cuts_and_reruns(spark, sf_dir, duck, tmp_path):
