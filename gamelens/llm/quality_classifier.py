@@ -1,8 +1,8 @@
 """A text quality classifier: logistic regression on hashed word n-grams.
 
 A word counts in two ways: as it is written, and as its outline (``Aa,`` for
-"House,"), in which a word equal to the one before it reads ``=``. N-grams of
-both are hashed into a fixed number of buckets. The weights are learnt with
+"House,"), in which a word equal to the one before it reads ``=``. N-grams of one
+to three of both are hashed into a fixed number of buckets. The weights are learnt with
 follow-the-regularised-leader updates, which keep most of them at zero, so a
 score is a sparse dot product.
 """
@@ -39,7 +39,7 @@ class _Words(dict):
 
 
 def ngrams(text: bytes, words: _Words) -> np.ndarray:
-    """The bucket of every n-gram of a text: single words, and one to three outlines."""
+    """The bucket of every n-gram of a text: one to three words, and one to three outlines."""
     found = text.split()
     if not found:
         return np.zeros(1, np.int64)
@@ -48,9 +48,12 @@ def ngrams(text: bytes, words: _Words) -> np.ndarray:
     both = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
     lexical, outline = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     outline[1:][lexical[1:] == lexical[:-1]] = _SAME
-    two = outline[:-1] * np.uint64(3) + outline[1:]
-    three = two[:-1] * np.uint64(5) + outline[2:]
-    grams = np.concatenate([lexical, outline + np.uint64(1 << 40), two + np.uint64(2 << 40), three + np.uint64(3 << 40)])
+    grams = []
+    for kind, one in enumerate((lexical, outline)):
+        two = one[:-1] * np.uint64(3) + one[1:]
+        three = two[:-1] * np.uint64(5) + one[2:]
+        grams += [some + np.uint64(3 * kind + n << 40) for n, some in enumerate((one, two, three))]
+    grams = np.concatenate(grams)
     return (grams * MIX >> np.uint64(46)).astype(np.int64)
 
 
@@ -65,8 +68,8 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 3, alpha: float = 20.0,
-                      beta: float = 1.0, l1: float = 0.05, l2: float = 0.001) -> np.ndarray:
+def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 3, alpha: float = 30.0,
+                      beta: float = 1.0, l1: float = 0.033, l2: float = 0.001) -> np.ndarray:
     """Weights of a logistic regression, learnt one example at a time.
 
     Each weight has its own learning rate, and stays zero until its summed

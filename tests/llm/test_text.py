@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from gamelens.llm import bpe, decontaminate, quality_classifier, quality_rules
 
@@ -56,6 +57,31 @@ def test_classifier_tells_held_out_junk(spark):
     assert sum(right) >= 195
 
 
+def test_ngrams_match_brute_force():
+    text, plain = b"The old old House, 42 steps off", []
+    words = text.split()
+    shapes = [b"Aa", b"a", b"=", b"Aa,", b"0", b"a", b"a"]
+    numbers = [[xxh32_intdigest(w.lower()) for w in words], [61 if x == b"=" else xxh32_intdigest(x) for x in shapes]]
+    for kind, own in enumerate(numbers):
+        for size in (1, 2, 3):
+            for i in range(len(own) - size + 1):
+                value = own[i]
+                for factor, following in zip((3, 5), own[i + 1:i + size]):
+                    value = value * factor + following
+                plain.append(((value + (3 * kind + size - 1 << 40)) * int(quality_classifier.MIX) % 2 ** 64) >> 46)
+    assert sorted(quality_classifier.ngrams(text, quality_classifier._Words()).tolist()) == sorted(plain)
+
+
+def test_classifier_sees_the_order_of_words():
+    rnd, words, rows = random.Random(3), quality_classifier._Words(), []
+    for i in range(600):
+        pairs = [rnd.sample(["red fox", "old oak", "sea air"], 3) for _ in range(10)]
+        text = " ".join(pair if i % 2 else " ".join(pair.split()[::-1]) for some in pairs for pair in some)
+        rows.append((*quality_classifier.features(text.encode(), words), i % 2))
+    weights = quality_classifier.follow_the_leader(rows[:400])
+    assert all((weights[at] @ share > 0) == label for at, share, label in rows[400:])
+
+
 def test_leaks_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, item)], "item_id long, text string")
