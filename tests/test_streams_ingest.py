@@ -69,6 +69,14 @@ def test_stream_survives_stop_and_restart(spark, sf_dir, duck, tmp_path, query,
     assert windows.count() == windows.distinct().count()
 
 
+def test_stream_of_an_empty_table(spark, sf_dir, tmp_path):
+    folder = tmp_path / "landing" / "ad_clicks.parquet"
+    folder.mkdir(parents=True)
+    for _ in range(2):
+        assert streams.stream_ad_clicks_windowed(spark, str(tmp_path / "landing"), str(tmp_path / "work")).isEmpty()
+        pq.write_table(pq.read_table(os.path.join(sf_dir, "ad_clicks.parquet")).slice(0, 0), folder / "part-0.parquet")
+
+
 def test_each_silence_is_written_once(spark, tmp_path):
     start = dt.datetime(2025, 5, 1)
     seen = [(1, 0), (2, 0), (3, 0), (1, 7), (2, 7.001), (1, 7), (3, 9), (9, 20), (2, 7.001), (3, 30), (9, 41), (9, 52)]
