@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import communities, graph, influence, paths
+from gamelens.operators import communities, contagion, graph, influence, paths
 from gamelens.plans.sql_parts import MESSAGES
 from gamelens.sources import read_table
 
@@ -188,3 +188,22 @@ def chat_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the chat graph each player sits."""
     return communities.chat_cores(_edges(spark, data_dir))
+
+
+def buying_through_chat(spark: SparkSession, data_dir: str, cut: str = "2025-06-02 00:00:00") -> DataFrame:
+    """Whether players start to buy when their chat partners buy."""
+    return contagion.buying_through_chat(_responses(spark, data_dir), _items(spark, data_dir),
+                                         read_table(spark, data_dir, "buy_clicks"), cut)
+
+
+BUYING_THROUGH_CHAT_SQL = f"""WITH {_AUTHORS},
+e AS (SELECT a.user_id AS u, b.user_id AS v FROM chat_responses r JOIN au a ON a.item_id = r.item_id
+      JOIN au b ON b.item_id = r.parent_item_id WHERE a.user_id <> b.user_id AND r.ts < '2025-06-02 00:00:00Z'),
+l AS (SELECT u, v FROM e UNION SELECT v, u FROM e),
+early AS (SELECT DISTINCT user_id FROM buy_clicks WHERE user_id IS NOT NULL AND ts < '2025-06-02 00:00:00Z'),
+late AS (SELECT DISTINCT user_id FROM buy_clicks WHERE user_id IS NOT NULL AND ts >= '2025-06-02 00:00:00Z'),
+p AS (SELECT u, count(*) AS partners, count(*) FILTER (WHERE v IN (SELECT user_id FROM early)) AS buying_partners
+      FROM l WHERE u NOT IN (SELECT user_id FROM early) GROUP BY u)
+SELECT partners, buying_partners, count(*) AS players, count(*) FILTER (WHERE u IN (SELECT user_id FROM late)) AS new_buyers,
+       count(*) FILTER (WHERE u IN (SELECT user_id FROM late)) / count(*) AS share
+FROM p GROUP BY 1, 2"""

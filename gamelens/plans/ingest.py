@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions import complete_row, utc_date
-from gamelens.operators import graph, references
+from gamelens.operators import erasure, graph, references
 from gamelens.operators.merge import merge_batch, merged_table
 from gamelens.plans.sql_parts import complete_condition
 from gamelens.session import cut_lineage, scratch_dir
-from gamelens.sources import (ALL_TABLES, GAME_TABLES, SCHEMAS, read_export, read_table, read_tables,
-                              write_table)
+from gamelens.sources import (ALL_TABLES, GAME_TABLES, SCHEMAS, read_delivered, read_export, read_table, read_tables,
+                              table_path, write_table)
 from gamelens.streaming.runner import table_stream
 
 CLICK_TABLES = (("game_clicks", "click_id"), ("buy_clicks", "tx_id"), ("ad_clicks", "tx_id"))
@@ -196,3 +196,35 @@ REFERENCE_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} x WHERE x.{key} = {t}.{c})) AS n_orphans "
     f"FROM {t}" for t, c, target, key in references.REFERENCES)
+
+
+def erase_players(spark: SparkSession, data_dir: str, players: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the tables to ``out_dir/<table>.parquet`` without the players whose ``user_id`` is in ``players``.
+
+    Reports, per table, the rows before, those deleted, those whose player was
+    cleared, and the rows left. Stops with an error if a written table still holds
+    one of the players. The raw tables are only read, and each written table is
+    replaced as a whole, so the job can be run again after a stop.
+    """
+    out_dir = out_dir or scratch_dir(spark, "erased")
+    tables = read_delivered(spark, data_dir, erasure.ERASED_TABLES)
+    players = cut_lineage(players.select("user_id"))
+    rows = F.count(F.lit(1))
+
+    def erase(item):
+        name, left = item
+        path = table_path(out_dir, name)
+        write_table(left, path)
+        written = spark.read.schema(left.schema).parquet(path)
+        if "user_id" in written.columns and not written.join(players, "user_id", "left_semi").isEmpty():
+            raise RuntimeError(f"{path} still holds players who are to be erased")
+        known = F.count("user_id") if name == "chat_sessions" else F.lit(0)
+        before = tables[name].agg(rows.alias("n_rows"), known.alias("known"))
+        return before.select(
+            F.lit(name).alias("table_name"), "n_rows", "known", written.agg(rows).scalar().alias("n_left"),
+            written.agg(known).scalar().alias("known_left")).select(
+            "table_name", "n_rows", (F.col("n_rows") - F.col("n_left")).alias("n_deleted"),
+            (F.col("known") - F.col("known_left")).cast("bigint").alias("n_cleared"), "n_left")
+
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        return _stack(list(pool.map(erase, erasure.erase_players(tables, players).items())))

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelens.operators import churn, periods, player_days
+from gamelens.operators import churn, forecast, periods, player_days
 from gamelens.operators.classification import split_train_test
 from gamelens.plans.sql_parts import ADS, CLICKS, MESSAGES, PURCHASES, USABLE
 from gamelens.session import scratch_dir
@@ -76,3 +76,30 @@ def active_players_any_period(spark: SparkSession, data_dir: str, work_dir: str
      .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
     stored = periods.stored_summaries(spark, summaries)
     return periods.active_players(spark.createDataFrame([], "day date, players binary") if stored is None else stored)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: str = "2025-06-02") -> DataFrame:
+    """Learn from activity before ``cut`` (UTC) how much players spend afterwards, and predict it for the held-out ones.
+
+    Writes the players with their predictors (``out_dir/players``), the fitted model
+    (``out_dir/model``) and the predictions (``out_dir/predictions``).
+    """
+    out_dir = out_dir or scratch_dir(spark, "spend")
+    rows = reduce(DataFrame.union, [player_days.activity_rows(name, read_table(spark, data_dir, name))
+                                    for name in player_days.ACTIVITY_TABLES])
+    table = forecast.spend_table(read_table(spark, data_dir, "user_sessions"), player_days.player_days(rows),
+                                 read_table(spark, data_dir, "buy_clicks"), cut)
+    path = os.path.join(out_dir, "players")
+    write_table(split_train_test(table), path)
+    players = spark.read.parquet(path)
+    model = forecast.fit_spend(players.where("split = 'train'").drop("split"))
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    write_table(forecast.predict_spend(model, players.where("split = 'test'")), os.path.join(out_dir, "predictions"))
+    return spark.read.parquet(os.path.join(out_dir, "predictions"))
+
+
+# The players and what each pays after the default cut.
+SPEND_AFTER_SQL = f"""WITH {PURCHASES},
+s AS (SELECT DISTINCT user_id FROM user_sessions WHERE session_type = 'start' AND user_id IS NOT NULL AND ts < '2025-06-02 00:00:00Z'),
+later AS (SELECT user_id, sum({USABLE}) AS paid FROM p WHERE ts >= '2025-06-02 00:00:00Z' GROUP BY 1)
+SELECT user_id, coalesce(paid, 0.0) AS spend_after FROM s LEFT JOIN later USING (user_id)"""
