@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Two fingerprints are linked when few of their bits differ. With five blocks of
-bits and at most three differing bits, linked fingerprints agree on at least two
-whole blocks, so every pair of blocks deals the distinct fingerprints to
+Two fingerprints are linked when few of their bits differ. With six blocks of
+bits and at most three differing bits, linked fingerprints agree on at least three
+whole blocks, so every choice of three blocks deals the distinct fingerprints to
 buckets, and a BK-tree per bucket finds the links. Only the links that connect a
 bucket leave it, never all pairs.
 """
@@ -23,6 +23,7 @@ from gamelens.operators.components import connected_components
 from gamelens.session import cut_lineage
 
 BITS = 64
+SHARED = 3  # blocks that the fingerprints of a bucket agree on: half of all bits at a radius of three
 SEED = 42
 NULL_ID = -(1 << 63)  # stands for a null doc_id while the smallest is sought
 LANES = np.uint64(0x0101010101010101)
@@ -173,11 +174,11 @@ def _bucket_linker(radius: int):
 
 def _buckets(radius: int) -> list:
     """One key per choice of blocks that a linked pair is sure to share."""
-    blocks = radius + 2
+    blocks = radius + SHARED
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     keys = []
-    for number, pair in enumerate(combinations(range(blocks), 2)):
-        mask = sum((1 << edges[b + 1]) - (1 << edges[b]) for b in pair)
+    for number, chosen in enumerate(combinations(range(blocks), SHARED)):
+        mask = sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen)
         mask = mask - (1 << BITS) if mask >> BITS - 1 else mask
         keys.append(F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask))))
     return keys
