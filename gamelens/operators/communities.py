@@ -1,4 +1,8 @@
-"""Groups of players in the chat graph: communities by modularity, and cores by numbers of partners."""
+"""Groups of players in the chat graph: communities by modularity, and cores by numbers of partners.
+
+Both take many steps, and each step joins tables that grow with the players. These
+joins are by merging: a broadcast would pass the players through the driver in every step.
+"""
 
 from __future__ import annotations
 
@@ -100,8 +104,8 @@ def chat_cores(interactions: DataFrame) -> DataFrame:
                         .select("node", "partners", F.col("partners").alias("core"), F.lit(True).alias("fell")))
     falling = Window.partitionBy("node").orderBy(F.desc("at_least"))
     while True:
-        counts = (edges.join(cores.select(F.col("node").alias("other"), F.col("core").alias("its_core")), "other")
-                  .join(cores, "node").groupBy("node", "partners", "core", F.least("its_core", "core").alias("at_least"))
+        counts = (edges.join(cores.select(F.col("node").alias("other"), F.col("core").alias("its_core")).hint("merge"), "other")
+                  .join(cores.hint("merge"), "node").groupBy("node", "partners", "core", F.least("its_core", "core").alias("at_least"))
                   .agg(F.count(F.lit(1)).alias("n")))
         reached = counts.withColumn("h", F.least("at_least", F.sum("n").over(falling)))
         new = (reached.groupBy("node", "partners", "core").agg(F.max("h").alias("h"))

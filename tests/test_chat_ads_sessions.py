@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamelens.operators import change_points, communities, outliers, recommendations, sequences, tenure
+from gamelens.operators import change_points, communities, components, outliers, recommendations, sequences, tenure
 from gamelens.plans import activity, chat, engagement, player_days, purchases
+from gamelens.session import cut_lineage
 from gamelens.sources.tables import read_records
 from tests.conftest import assert_matches_sql
 from tests.test_streams_ingest import land_in_pieces
@@ -224,3 +225,17 @@ def test_equal_and_few_players_have_scores(spark):
     assert len({found[i] for i in range(40)}) == 1 and found[99] > found[0]
     for n in (0, 1):
         assert outliers.unusual_players(figures.limit(n)).count() == n
+
+
+@pytest.mark.parametrize("find", [communities.chat_cores])
+def test_steps_over_the_chat_graph_broadcast_nothing(spark, monkeypatch, find):
+    plans = []
+
+    def cut(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df, *args, **kwargs)
+
+    monkeypatch.setattr(communities, "cut_lineage", cut)
+    monkeypatch.setattr(components, "cut_lineage", cut)
+    find(spark.createDataFrame(random_links(3, 8, 12), "src long, dst long")).collect()
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
