@@ -16,6 +16,7 @@ from gamelens.functions import usable_price, utc_date
 
 # The tables that show a player's activity, and the column that identifies a row.
 ACTIVITY_TABLES = {"game_clicks": "click_id", "buy_clicks": "tx_id", "ad_clicks": "tx_id", "chat_items": "item_id"}
+ROWS_PER_TASK = 500_000  # rows that a task sorts or sums up together
 _ROWS = "kind string, id bigint, user_id bigint, is_hit boolean, price double, day date"
 _DAYS = ("user_id bigint, game_clicks bigint, hits bigint, purchases bigint, revenue double, ad_clicks bigint, "
          "chat_messages bigint, day date")
@@ -30,10 +31,15 @@ def activity_rows(name: str, table: DataFrame) -> DataFrame:
         utc_date("ts").alias("day"))
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Into how many tasks rows are dealt, so that the memory of one doesn't grow with the table."""
+    return 1 + rows.count() // ROWS_PER_TASK
+
+
 def player_days(rows: DataFrame) -> DataFrame:
     """What each player did on each day; every row counts once."""
     of = lambda kind: F.count_if(F.col("kind") == kind)
-    return rows.distinct().groupBy("user_id", "day").agg(
+    return rows.repartition(_tasks(rows), "user_id", "day").distinct().groupBy("user_id", "day").agg(
         of("game_clicks").alias("game_clicks"), F.count_if("is_hit").alias("hits"),
         of("buy_clicks").alias("purchases"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
         of("ad_clicks").alias("ad_clicks"), of("chat_items").alias("chat_messages"))
@@ -43,7 +49,7 @@ def refresh(batch: DataFrame, batch_id: int, folder: str) -> None:
     """File the batch's rows by day, then replace the days it touches in the stored table."""
     spark = batch.sparkSession
     arrived = f"{folder}/rows/batch={batch_id}"
-    batch.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(arrived)
+    batch.repartitionByRange(_tasks(batch), "day", "id").write.mode("overwrite").partitionBy("day").parquet(arrived)
     # One value per calendar day in the batch.
     days = [r.day for r in spark.read.schema(_ROWS).parquet(arrived).select("day").distinct().collect()]
     filed = (spark.read.schema(f"{_ROWS}, batch bigint").parquet(f"{folder}/rows")

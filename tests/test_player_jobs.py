@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelens.operators import engagement as ads_ops
+from gamelens.operators import player_days as days
 from gamelens.operators.influence import player_influence
 from gamelens.operators.merge import merge_batch, merged_table
 from gamelens.plans import engagement, ingest, player_days, purchases, segmentation
@@ -116,3 +117,14 @@ def test_export_keeps_text_and_sets_damaged_records_apart(spark, tmp_path):
     assert {r.team_id: r.name for r in good.collect()} == {1: ' a, "b" \\\nc ', 2: "", 3: None}
     assert good.where("team_id = 1").first().created_ts.microsecond == 1
     assert sorted(r.teamId for r in bad.collect()) == ["4", "5", "6"]
+
+
+def test_long_tables_of_activity_are_dealt_to_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 20)
+    rows = spark.range(400).selectExpr("'ad_clicks' kind", "id", "id % 50 user_id", "cast(null as boolean) is_hit",
+                                       "cast(null as double) price", "date_add(date'2025-05-05', int(id % 2)) day")
+    found = days.player_days(rows)
+    assert found.rdd.getNumPartitions() == 21 and {r.ad_clicks for r in found.collect()} == {8}
+    days.refresh(rows, 0, str(tmp_path))
+    sizes = spark.read.parquet(f"{tmp_path}/rows").groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 10 and sum(r["count"] for r in sizes) == 400
