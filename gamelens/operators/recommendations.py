@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.operators import dedup
+from gamelens.session import cut_lineage
+
+SHORT = (-(1 << 31), (1 << 31) - 1)  # the ids that a model can hold
 
 
 def click_counts(ads: DataFrame) -> DataFrame:
@@ -16,10 +19,43 @@ def click_counts(ads: DataFrame) -> DataFrame:
     return dedup.ad_clicks(ads, ["user_id", "ad_id"]).groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def _places(ids: DataFrame) -> DataFrame:
+    """id and number: the place of each distinct id in their order, from 0."""
+    rows = cut_lineage(ids.orderBy("id").select("id", F.monotonically_increasing_id().alias("at")))
+    # The upper bits of ``at`` name the part of the sorted table, the lower 33 the row in it.
+    rows = rows.select("id", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("row"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(parts, "part").select("id", (F.col("before") + F.col("row")).alias("number"))
+
+
+def shorten_ids(clicks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The clicks with ids that fit 32 bits, and per renumbered column the table of its ids and numbers.
+
+    A column whose ids all fit stays as it is.
+    """
+    numbers = {}
+    for column in ("user_id", "ad_id"):
+        if not clicks.where(~F.col(column).between(*SHORT)).isEmpty():
+            numbers[column] = cut_lineage(_places(clicks.select(F.col(column).alias("id")).distinct()))
+            clicks = (clicks.join(numbers[column].withColumnRenamed("id", column), column)
+                      .withColumn(column, F.col("number")).drop("number"))
+    return (cut_lineage(clicks) if numbers else clicks), numbers
+
+
+def restore_ids(found: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """Rows with the ids that ``shorten_ids`` numbered in place of their numbers."""
+    columns = found.columns
+    for column, ids in numbers.items():
+        found = found.join(ids.withColumnRenamed("number", column), column).withColumn(column, F.col("id")).drop("id")
+    return found.select(*columns)
+
+
 def fit_preferences(clicks: DataFrame, rank: int = 16, seed: int = 1) -> ALSModel:
     """Factors of players and ads by alternating least squares on implicit feedback.
 
-    A click is a sign of interest, its number of repeats how sure that is. Ids must fit 32 bits.
+    A click is a sign of interest, its number of repeats how sure that is. Ids must fit 32 bits (see ``shorten_ids``).
     """
     return ALS(userCol="user_id", itemCol="ad_id", ratingCol="clicks", implicitPrefs=True, rank=rank, regParam=0.1,
                alpha=5.0, seed=seed, coldStartStrategy="drop").fit(clicks)

@@ -155,6 +155,8 @@ def ad_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes to ``out_dir``: ``recommendations``; ``model``, the fitted factors, for
     reuse; and ``report``, how many recommended ads were clicked from the cut on.
+    The model numbers players or ads whose ids exceed 32 bits; ``numbers/user_id``
+    and ``numbers/ad_id`` then say which id each number stands for.
     """
     out_dir = out_dir or scratch_dir(spark, "ad_recommendations")
     ads = read_table(spark, data_dir, "ad_clicks")
@@ -165,9 +167,12 @@ def ad_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None =
     if clicks.isEmpty():
         write_table(spark.createDataFrame([], "user_id bigint, rank int, ad_id bigint, score double"), path)
     else:
+        clicks, numbers = recommendations.shorten_ids(clicks)
+        for column, ids in numbers.items():
+            write_table(ids, os.path.join(out_dir, "numbers", column))
         model = recommendations.fit_preferences(clicks)
         model.write().overwrite().save(os.path.join(out_dir, "model"))
-        write_table(recommendations.recommend_ads(model, clicks), path)
+        write_table(recommendations.restore_ids(recommendations.recommend_ads(model, clicks), numbers), path)
     found = spark.read.parquet(path)
     write_table(recommendations.clicked_later(found, ads.where(at >= limit)), os.path.join(out_dir, "report"))
     return found

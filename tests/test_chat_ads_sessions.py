@@ -239,3 +239,21 @@ def test_steps_over_the_chat_graph_broadcast_nothing(spark, monkeypatch, find):
     monkeypatch.setattr(components, "cut_lineage", cut)
     find(spark.createDataFrame(random_links(3, 8, 12), "src long, dst long")).collect()
     assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_ads_are_recommended_to_players_with_long_ids(spark, tmp_path):
+    rnd = random.Random(7)
+    far = 1 << 40
+    rows = [(tx, at(1), far * rnd.randrange(-20, 20), far + rnd.randrange(15)) for tx in range(200)]
+    clicks = spark.createDataFrame(rows, "tx_id long, ts timestamp, user_id long, ad_id long")
+    clicks.write.parquet(str(tmp_path / "ad_clicks.parquet"))
+    seen, ads = defaultdict(set), {r[3] for r in rows}
+    for _, _, user, ad in rows:
+        seen[user].add(ad)
+    found = defaultdict(set)
+    for r in engagement.ad_recommendations(spark, str(tmp_path), str(tmp_path / "out")).collect():
+        found[r.user_id].add(r.ad_id)
+    assert {u: len(a) for u, a in found.items()} == {u: min(10, len(ads - a)) for u, a in seen.items()}
+    assert all(a <= ads - seen[u] for u, a in found.items())
+    numbers = spark.read.parquet(str(tmp_path / "out/numbers/user_id")).orderBy("id").collect()
+    assert [tuple(r) for r in numbers] == [(u, n) for n, u in enumerate(sorted(seen))]
