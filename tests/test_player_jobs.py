@@ -128,3 +128,10 @@ def test_long_tables_of_activity_are_dealt_to_more_tasks(spark, monkeypatch, tmp
     days.refresh(rows, 0, str(tmp_path))
     sizes = spark.read.parquet(f"{tmp_path}/rows").groupBy(F.input_file_name()).count().collect()
     assert len(sizes) > 10 and sum(r["count"] for r in sizes) == 400
+
+
+def test_records_of_an_export_are_parsed_once(spark, tmp_path):
+    (tmp_path / "teams.csv").write_text("teamId,name\n1,a\nx,b\n")
+    good, bad = read_export(spark, str(tmp_path / "teams.csv"), "teams")
+    assert not any("from_csv" in df._jdf.queryExecution().optimizedPlan().toString() for df in (good, bad))
+    assert (good.count(), bad.count()) == (1, 1)
