@@ -33,7 +33,7 @@ def _move(edges: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     nodes can't change places for ever, and few meet where they didn't expect it.
     """
     where = nodes.select(F.col("node").alias("other"), "community")
-    links = (edges.join(where, "other").select("node", "community", "links")
+    links = (edges.join(where.hint("merge"), "other").select("node", "community", "links")
              .union(nodes.select("node", "community", F.lit(0).cast("bigint")))
              .groupBy("node", "community").agg(F.sum("links").alias("links")))
     totals = nodes.groupBy("community").agg(F.sum("ends").alias("total"))
@@ -41,7 +41,7 @@ def _move(edges: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     stays = F.col("community") == F.col("own")
     gain = F.col("links") - F.col("ends") * (F.col("total") - F.when(stays, F.col("ends")).otherwise(0)) / F.col("all_ends")
     choice = F.struct(F.round(gain, 9).alias("gain"), stays.alias("stays"), (-F.col("community")).alias("number"))
-    best = (links.join(totals, "community").join(own, "node")
+    best = (links.join(totals.hint("merge"), "community").join(own.hint("merge"), "node")
             .groupBy("node", "own", "ends", "all_ends").agg(F.max(choice).alias("best")))
     goes = ~F.col("best.stays") & (F.xxhash64("node", F.lit(turn)) % 2 == 0)
     return best.select("node", F.when(goes, -F.col("best.number")).otherwise(F.col("own")).alias("community"), "ends", "all_ends",
@@ -60,11 +60,11 @@ def chat_communities(interactions: DataFrame) -> DataFrame:
     links = cut_lineage(partners(interactions))
     edges = cut_lineage(_both_ways(links))
     parts = connected_components(links).toDF("node", "part")
-    ends = edges.groupBy("node").agg(F.sum("links").alias("ends")).join(parts, "node", "left").select(
+    ends = edges.groupBy("node").agg(F.sum("links").alias("ends")).join(parts.hint("merge"), "node", "left").select(
         "node", "ends", F.coalesce("part", "node").alias("part"))
     ends = cut_lineage(ends)
     in_part = cut_lineage(ends.groupBy("part").agg(F.sum("ends").alias("all_ends")))
-    nodes = cut_lineage(ends.join(in_part, "part").select("node", F.col("node").alias("community"), "ends", "all_ends"))
+    nodes = cut_lineage(ends.join(in_part.hint("merge"), "part").select("node", F.col("node").alias("community"), "ends", "all_ends"))
     players = cut_lineage(nodes.select(F.col("node").alias("user_id"), "node"))
     turn, count = 0, nodes.count()
     while True:
@@ -72,10 +72,10 @@ def chat_communities(interactions: DataFrame) -> DataFrame:
         while gaining > SETTLED * count:
             nodes = cut_lineage(_move(edges, nodes, turn), replaces=nodes)
             gaining, turn = nodes.where("gains").count(), turn + 1
-        players = cut_lineage(players.join(nodes, "node").select("user_id", F.col("community").alias("node")), replaces=players)
+        players = cut_lineage(players.join(nodes.hint("merge"), "node").select("user_id", F.col("community").alias("node")), replaces=players)
         where = nodes.select("node", "community")
-        shrunk = (edges.join(where, "node").withColumnRenamed("community", "from")
-                  .join(where.toDF("other", "to"), "other").where("from <> to")
+        shrunk = (edges.join(where.hint("merge"), "node").withColumnRenamed("community", "from")
+                  .join(where.toDF("other", "to").hint("merge"), "other").where("from <> to")
                   .groupBy(F.col("from").alias("node"), F.col("to").alias("other")).agg(F.sum("links").alias("links")))
         edges = cut_lineage(shrunk, replaces=edges)
         nodes = cut_lineage(nodes.groupBy("community").agg(F.sum("ends").alias("ends"), F.max("all_ends").alias("all_ends"))
@@ -83,12 +83,12 @@ def chat_communities(interactions: DataFrame) -> DataFrame:
         before, count = count, nodes.count()
         if count == before:
             break
-    inner = (links.join(players.toDF("a", "of_a"), "a").join(players.toDF("b", "of_b"), "b").where("of_a = of_b"))
+    inner = (links.join(players.toDF("a", "of_a").hint("merge"), "a").join(players.toDF("b", "of_b").hint("merge"), "b").where("of_a = of_b"))
     whole = connected_components(inner).toDF("user_id", "community")
-    found = cut_lineage(players.select("user_id").join(whole, "user_id", "left")
+    found = cut_lineage(players.select("user_id").join(whole.hint("merge"), "user_id", "left")
                         .select("user_id", F.coalesce("community", "user_id").alias("community")))
     sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
-    return found.join(sizes, "community").select("user_id", "community", "members")
+    return found.join(sizes.hint("merge"), "community").select("user_id", "community", "members")
 
 
 def chat_cores(interactions: DataFrame) -> DataFrame:

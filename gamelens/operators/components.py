@@ -17,7 +17,7 @@ def _relink(links: DataFrame, both_ways: bool) -> DataFrame:
     near = links.union(links.select("b", "a")).toDF("v", "n") if both_ways else links.toDF("v", "n")
     near = cut_lineage(near)
     least = cut_lineage(near.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("m")))
-    moved = near.join(least, "v").where("n > v" if both_ways else "n != m").select(F.col("n").alias("a"), F.col("m").alias("b"))
+    moved = near.join(least.hint("merge"), "v").where("n > v" if both_ways else "n != m").select(F.col("n").alias("a"), F.col("m").alias("b"))
     if not both_ways:
         moved = moved.union(least.select("v", "m"))
     new = cut_lineage(moved.where("a != b").distinct())
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates between moving larger and smaller neighbours to the smallest
     vertex in reach, until each component is a star. Links stay in tables; a
-    vertex with many links is summed up before it is shuffled.
+    vertex with many links is summed up before it is shuffled. Joins are by merging,
+    as a broadcast in every round would pass the vertices through the driver each time.
     """
     links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a != b").distinct())
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         release(halfway)
         # In stars no centre hangs from another vertex, and every vertex hangs from one centre.
         unfinished = (new.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
-                      .union(new.select("b").join(new.select("a"), F.col("b") == F.col("a"), "left_semi")))
+                      .union(new.select("b").join(new.select("a").hint("merge"), F.col("b") == F.col("a"), "left_semi")))
         release(links)
         links = new
         if unfinished.isEmpty():

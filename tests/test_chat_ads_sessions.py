@@ -227,7 +227,7 @@ def test_equal_and_few_players_have_scores(spark):
         assert outliers.unusual_players(figures.limit(n)).count() == n
 
 
-@pytest.mark.parametrize("find", [communities.chat_cores])
+@pytest.mark.parametrize("find", [communities.chat_cores, communities.chat_communities])
 def test_steps_over_the_chat_graph_broadcast_nothing(spark, monkeypatch, find):
     plans = []
 
