@@ -37,8 +37,8 @@ from gamelens.llm.buffers import MIX, SpanHashes, byte_view, words_at
 from gamelens.session import cut_lineage
 
 OPENING = 32  # bytes that two samples must share before their surroundings are compared
-CHUNK = 1 << 20  # bytes hashed at a time, so that temporary arrays stay small
-ROWS = 50_000  # sorted tuples taken into one induction, more only if they share an opening
+CHUNK = 1 << 18  # bytes hashed at a time, so that temporary arrays stay small
+ROWS = 20_000  # sorted tuples taken into one induction, more only if they share an opening
 CROWDED = 50_000  # first members of one opening from which their strings are told apart by digest
 
 # Where a sample lies: first string it serves, bytes from there to the sample, strings

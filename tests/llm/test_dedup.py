@@ -1,6 +1,7 @@
 """Deduplication against brute force, on small texts made up for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -158,3 +159,12 @@ def test_long_texts_leave_no_trace_of_their_parts(spark, monkeypatch):
         digest, place = chunk_dedup.passages_of(text.encode(), 4, 100, hashes)
         assert (digest == expected[0]).all() and (place == expected[1]).all()
     assert len(set(whole[0][0]) & set(whole[1][0])) > 0.95 * len(whole[0][0])
+
+
+def test_memory_of_sampling_stays_small_on_long_texts():
+    data = np.random.default_rng(1).integers(0, 256, 3 << 20, np.uint8)
+    tracemalloc.start()
+    suffix_dedup.sample_suffixes(data, np.array([0, len(data)]), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
