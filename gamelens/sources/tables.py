load_csv_exports: sort only lines near records over several lines

Symptom: loading a large CSV export shuffled and sorted every line of it, whole blocks at a time, and spilled to disk.
Evidence: a 675 MB export of game clicks with 6 cores and a 2 GB heap spilled 509 MB to disk, shuffled 322 MB and took 444 CPU seconds; the largest operator held 219 MB.
Fix: lines are written once, and odd quotes are counted per piece of 4,096 lines. Only pieces with a header or a part of a record over several lines are sorted; elsewhere each line is a record.
Effect: at 1 GB of input CPU 1751 -> 1150 s, shuffle 1.81 -> 0.02 GB, spill 0.45 -> 0.00 GB, read 12.91 -> 8.86 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 671 -> 36 MB; at 6 GB of input CPU 7858 -> 4797 s, shuffle 10.91 -> 0.03 GB, spill 4.79 -> 0.00 GB, read 81.27 -> 54.79 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 940 -> 36 MB; with hot keys, at 1 GB of input CPU 1596 -> 1161 s, shuffle 1.93 -> 0.02 GB, spill 0.60 -> 0.00 GB, read 12.68 -> 8.90 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 805 -> 36 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,39 +90,50 @@ def read_game_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return renamed.select(*typed, *extra)
 
 
+# Lines that are sorted together where records go over several lines.
+LINES_PER_PIECE = 1 << 12
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files as text, ``record``, without the headers; line breaks inside quotes stay.
 
-    Each block of a file is read by a task of its own. A line goes on the record before
-    it if an odd number of quotes stands before it in the file. These are counted within
-    each block and then over the blocks, so no task needs to see a whole file. Only the
-    lines of records over several lines are brought together.
+    Each block of a file is read by a task of its own. A line with an odd number of quotes
+    begins or ends a record over several lines. These lines are counted in each piece of a
+    few thousand lines, then over the pieces, so no task needs to see a whole file. Only
+    pieces that hold a header or a part of such a record are sorted; in all others, each
+    line is a record.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
         (F.length("value") - F.length(F.translate("value", '"', ""))).alias("quotes"))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-
-    def before(column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    def earlier_blocks(rows: DataFrame, column: str) -> DataFrame:
-        sums = rows.groupBy("file", "block").agg(F.sum(column).alias("n"))
-        return sums.select("file", "block", before("n", Window.partitionBy("file").orderBy("block")).alias("earlier"))
-
-    goes_on = (F.col("earlier") + before("quotes", in_block)) % 2 == 1
-    marked = (lines.join(earlier_blocks(lines, "quotes"), ["file", "block"])
-              .select("file", "block", "line", "text", "quotes", goes_on.alias("goes_on"), F.row_number().over(in_block).alias("number"))
-              .where((F.col("block") > 0) | (F.col("number") > 1))
-              .withColumn("open", (F.col("goes_on").cast("int") + F.col("quotes")) % 2 == 1))
-    parts = marked.where("goes_on or open").withColumn("starts", (~F.col("goes_on")).cast("int"))
-    record = F.col("earlier") + F.sum("starts").over(in_block)
-    joined = (parts.join(earlier_blocks(parts, "starts"), ["file", "block"]).withColumn("record", record)
-              .groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
+    # Written, as another read may cut the files into other blocks and number the lines differently.
+    lines = cut_lineage(lines.select(
+        F.xxhash64("file").alias("file"), "block", F.expr(f"line div {LINES_PER_PIECE}").alias("piece"), "line", "text",
+        (F.col("quotes") % 2).alias("odd")))
+    piece = ["file", "block", "piece"]
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
+    mixed = cut_lineage(
+        lines.groupBy(piece).agg(F.sum("odd").alias("odd"))
+        .select(*piece, "odd", (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"),
+                (F.row_number().over(in_file) == 1).alias("has_header"))
+        .where("has_header or odd > 0 or earlier % 2 = 1").drop("odd"))
+
+    in_piece = Window.partitionBy(piece).orderBy("line")
+    marked = (lines.join(mixed, piece)
+              .select("file", "block", "line", "text", "odd",
+                      (F.col("earlier") + F.sum("odd").over(in_piece) - F.col("odd")).alias("earlier"),
+                      (F.col("has_header") & (F.row_number().over(in_piece) == 1)).alias("is_header"))
+              .where("not is_header").withColumn("goes_on", F.col("earlier") % 2 == 1))
+    # All lines of a record have the same number of odd lines up to its first one.
+    joined = (marked.where("goes_on or odd = 1")
+              .groupBy("file", (F.col("earlier") + (~F.col("goes_on")).cast("int")).alias("record"))
+              .agg(F.array_sort(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
               .select(F.array_join("lines.text", "\n").alias("record")))
-    whole = marked.where("not goes_on and not open").select(F.col("text").alias("record"))
-    return whole.union(joined).select(F.regexp_replace("record", "\r$", "").alias("record")).where("trim(record) <> ''")
+    alone = marked.where("not goes_on and odd = 0").select(F.col("text").alias("record"))
+    whole = lines.join(mixed, piece, "left_anti").select(F.col("text").alias("record"))
+    return (whole.union(alone).union(joined)
+            .select(F.regexp_replace("record", "\r$", "").alias("record")).where("trim(record) <> ''"))
 
 
 # Stands for a missing value while an export is read, so that empty text stays

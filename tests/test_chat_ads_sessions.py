@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gamelens.operators import change_points, communities, components, outliers, recommendations, sequences, tenure
 from gamelens.plans import activity, chat, engagement, player_days, purchases
 from gamelens.session import cut_lineage
+from gamelens.sources import tables
 from gamelens.sources.tables import read_records
 from tests.conftest import assert_matches_sql
 from tests.test_streams_ingest import land_in_pieces
@@ -172,6 +173,20 @@ def test_one_export_is_read_by_several_tasks(spark, tmp_path):
     assert sorted(next(csv.reader(io.StringIO(r.record, newline=""))) for r in found) == sorted(rows)
 
 
+def test_only_lines_near_records_over_several_lines_are_sorted(spark, tmp_path, monkeypatch):
+    # Records made up for the test: blank lines, a Windows line end and a quote that is never closed.
+    monkeypatch.setattr(tables, "LINES_PER_PIECE", 3)
+    (tmp_path / "a.csv").write_text('id,text\n1,a\n2,b\n\n3,"c\n\n4,d\n5,e\n6,f"\n7,g\r\n8,"h ""\n"\n9,i\n', newline="")
+    (tmp_path / "b.csv").write_text("id,text\n1,a\n1,a\n  \n" + "2,b\n" * 9 + '3,"c\n4,d\n', newline="")
+    found = read_records(spark, str(tmp_path))
+    assert Counter(r.record for r in found.collect()) == Counter(
+        ["1,a", "2,b", '3,"c\n\n4,d\n5,e\n6,f"', "7,g", '8,"h ""\n"', "9,i", "1,a", "1,a", *["2,b"] * 9, '3,"c\n4,d'])
+    plan = found._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Union":
+        plan = plan.children().head()
+    assert "Window" not in plan.children().head().toString()
+
+
 def test_players_of_any_period_within_five_percent(spark, sf_dir, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     land_in_pieces(sf_dir, "game_clicks", landing, 3, first=1)
