@@ -60,10 +60,16 @@ def ad_clicks_windowed_result(rows: DataFrame) -> DataFrame:
 
 def chat_activity(items: DataFrame, chat_sessions: DataFrame) -> DataFrame:
     """Hourly messages per team and author (author may be null), from the
-    message stream joined with the static room table."""
+    message stream joined with the static room table.
+
+    Only the hour of a message goes into the join: it takes less room in a shuffle
+    than the exact time.
+    """
     once = items.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["item_id"])
     rooms = chat_sessions.select("session_id", "team_id")
-    joined = once.join(rooms, "session_id")
+    hourly = (once.select("session_id", "user_id", F.window("ts", "1 hour"))
+              .select("session_id", "user_id", F.window_time("window").alias("ts")))
+    joined = hourly.join(rooms, "session_id")
     return (joined.groupBy(F.window("ts", "1 hour"), "team_id", "user_id")
             .agg(F.count(F.lit(1)).alias("messages")))
 

@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from gamelens.plans import ingest, streams
+from gamelens.sources import SCHEMAS, read_table
+from gamelens.streaming import metrics
+from gamelens.streaming.runner import table_stream
 from tests.conftest import assert_matches_sql, assert_rows_equal
 
 STREAMS = [
@@ -77,6 +80,24 @@ def test_stream_of_an_empty_table(spark, sf_dir, tmp_path):
         pq.write_table(pq.read_table(os.path.join(sf_dir, "ad_clicks.parquet")).slice(0, 0), folder / "part-0.parquet")
 
 
+def test_chat_activity_joins_rooms_by_the_hour(spark, tmp_path):
+    # Made-up messages: repeated ones, some without an author, and one in a room that isn't known.
+    hour = dt.datetime(2025, 5, 1, 10)
+    rows = [(1, 7, 1, 0), (1, 7, 1, 0), (2, 7, 1, 59.99), (3, 8, 2, 5), (4, 8, None, 5), (5, 9, 1, 5), (6, 7, None, 60), (7, 6, 1, 5)]
+    items = [(i, room, user, hour + dt.timedelta(minutes=m)) for i, room, user, m in rows]
+    folder = str(tmp_path / "landing")
+    spark.createDataFrame(items, SCHEMAS["chat_items"]).write.parquet(f"{folder}/chat_items.parquet")
+    rooms = [(7, 1, 1, hour, None), (8, 1, 1, hour, None), (9, 2, 1, hour, None)]
+    spark.createDataFrame(rooms, SCHEMAS["chat_sessions"]).write.parquet(f"{folder}/chat_sessions.parquet")
+    found = streams.stream_chat_activity(spark, folder, str(tmp_path / "work"))
+    assert sorted(map(tuple, found.collect())) == [(hour, 1, 4, 2), (hour, 2, 1, 1), (hour + dt.timedelta(hours=1), 1, 1, 0)]
+    plan = metrics.chat_activity(table_stream(spark, folder, "chat_items"), read_table(spark, folder, "chat_sessions"))
+    plan = plan._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "window_time" in plan.children().head().toString()
+
+
 def test_each_silence_is_written_once(spark, tmp_path):
     start = dt.datetime(2025, 5, 1)
     seen = [(1, 0), (2, 0), (3, 0), (1, 7), (2, 7.001), (1, 7), (3, 9), (9, 20), (2, 7.001), (3, 30), (9, 41), (9, 52)]
