@@ -21,7 +21,7 @@ from gamelens.llm.buffers import add_columns, texts
 
 BUCKETS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 1 << 18  # distinct words kept per task before the cache starts anew
+CACHED_WORDS = 1 << 18  # distinct words and shapes kept per task before the cache starts anew
 # The outline of a word: letters, capitals and digits as a, A and 0, runs of one character as one.
 _KINDS = bytes(97 if chr(b).islower() or b > 127 else 65 if chr(b).isupper() else 48 if chr(b).isdigit() else b
                for b in range(256))
@@ -29,12 +29,26 @@ _RUN = re.compile(rb"(.)\1+", re.DOTALL)
 _SAME = np.uint64(61)  # stands for the outline of a word that repeats the one before
 
 
+class _Shapes(dict):
+    """Number of the outline of each shape, a word whose characters all read as their kinds."""
+
+    def __missing__(self, shape: bytes) -> int:
+        self[shape] = value = xxh32_intdigest(_RUN.sub(rb"\1", shape)[:16])
+        return value
+
+
 class _Words(dict):
-    """Numbers of a word (upper half) and of its outline (lower half), worked out once per word."""
+    """Numbers of a word (upper half) and of its outline (lower half), worked out once per word.
+
+    Outlines are worked out once per shape, as most words share theirs with many others.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.shapes = _Shapes()
 
     def __missing__(self, word: bytes) -> int:
-        outline = _RUN.sub(rb"\1", word.translate(_KINDS))[:16]
-        self[word] = value = xxh32_intdigest(word.lower()) << 32 | xxh32_intdigest(outline)
+        self[word] = value = xxh32_intdigest(word.lower()) << 32 | self.shapes[word.translate(_KINDS)]
         return value
 
 
@@ -43,8 +57,9 @@ def ngrams(text: bytes, words: _Words) -> np.ndarray:
     found = text.split()
     if not found:
         return np.zeros(1, np.int64)
-    if len(words) > CACHED_WORDS:
+    if len(words) + len(words.shapes) > CACHED_WORDS:
         words.clear()
+        words.shapes.clear()
     both = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
     lexical, outline = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     outline[1:][lexical[1:] == lexical[:-1]] = _SAME

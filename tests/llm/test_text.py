@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,18 @@ def test_ngrams_match_brute_force():
     assert sorted(quality_classifier.ngrams(text, quality_classifier._Words()).tolist()) == sorted(plain)
 
 
+def test_outlines_are_worked_out_once_per_shape(monkeypatch):
+    found, run = [], quality_classifier._RUN
+    monkeypatch.setattr(quality_classifier, "_RUN", SimpleNamespace(sub=lambda to, shape: found.append(shape) or run.sub(to, shape)))
+    texts = [b"House mouse Mouse, horse", b"", b"  ", b"Horse horse a1", b"\xff\xc3 b2 House"]
+    words = quality_classifier._Words()
+    whole = [quality_classifier.ngrams(t, words).tolist() for t in texts]
+    assert sorted(found) == sorted([b"Aaaaa", b"aaaaa", b"Aaaaa,", b"a0", b"aa"])
+    monkeypatch.setattr(quality_classifier, "CACHED_WORDS", 2)
+    assert [quality_classifier.ngrams(t, words).tolist() for t in texts] == whole
+    assert len(words) + len(words.shapes) <= 6
+
+
 def test_classifier_sees_the_order_of_words():
     rnd, words, rows = random.Random(3), quality_classifier._Words(), []
     for i in range(600):
